@@ -1,0 +1,73 @@
+"""Score smaller forests from one large one.
+
+Trees are grown greedily and independently of each other, so the first 100 trees of a forest are a forest of 100, and
+its top three levels are a forest of depth 3. One MLlib fit thus serves all settings that differ only in size.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+
+from lapwright.runtime import workspace
+
+_NODE = """id INT, impurityStats ARRAY<DOUBLE>, leftChild INT, rightChild INT,
+    split STRUCT<featureIndex INT, leftCategoriesOrThreshold ARRAY<DOUBLE>>"""
+
+
+class Size(NamedTuple):
+    """The part of a forest to use."""
+
+    trees: int
+    depth: int
+
+
+def with_probabilities(encoded: DataFrame, model: Model, sizes: Sequence[Size], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` with ``probabilities``: the win probability under each size of a fitted tree or forest."""
+    tree, node_id, left, right, feature, threshold, win_share = _nodes(encoded.sparkSession, model)
+    roots = np.flatnonzero(node_id == 0)
+    is_leaf, left, right = left < 0, roots[tree] + left, roots[tree] + right
+    cuts = [tuple(size) for size in sizes]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Move every row down every tree a level at a time, and read off the sizes that end on that level."""
+        for batch in filter(len, batches):
+            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            at = np.tile(roots, len(batch))
+            moving = np.arange(len(at))
+            found = np.empty((len(batch), len(cuts)))
+            for level in range(1, max(depth for _, depth in cuts) + 1):
+                moving = moving[~is_leaf[at[moving]]]
+                node = at[moving]
+                goes_left = features[moving // len(roots), feature[node]] <= threshold[node]
+                at[moving] = np.where(goes_left, left[node], right[node])
+                for column, (trees, depth) in enumerate(cuts):
+                    if depth == level:
+                        found[:, column] = win_share[at.reshape(len(batch), -1)[:, :trees]].mean(axis=1)
+            offsets = np.arange(0, found.size + 1, len(cuts), dtype=np.int32)
+            yield batch.select(keep).append_column("probabilities", pa.ListArray.from_arrays(offsets, found.ravel()))
+
+    schema = encoded.selectExpr(*keep, "array(double(NULL)) AS probabilities").schema
+    return encoded.select(*keep, vector_to_array("features").alias("features")).mapInArrow(score, schema)
+
+
+def _nodes(spark: SparkSession, model: Model) -> list[np.ndarray]:
+    """The model's nodes as parallel arrays, by tree and id. MLlib shows them to Python only in a saved model."""
+    path = workspace(spark, "trees")
+    model.save(path)
+    if hasattr(model, "numTrees"):
+        saved = spark.read.schema(f"treeID INT, nodeData STRUCT<{_NODE}>").parquet(f"{path}/data")
+        saved = saved.selectExpr("treeID", "nodeData.*")
+    else:
+        saved = spark.read.schema(_NODE).parquet(f"{path}/data").selectExpr("0 AS treeID", "*")
+    nodes = saved.selectExpr(
+        *("treeID", "id", "leftChild", "rightChild"),
+        "split.featureIndex",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS win_share",
+    ).toArrow()
+    return [column.to_numpy() for column in nodes.sort_by([("treeID", "ascending"), ("id", "ascending")]).columns]
