@@ -71,7 +71,9 @@ def representative_pace(summary: DataFrame, results: DataFrame) -> DataFrame:
 def comparability_summary(context: DataFrame) -> DataFrame:
     """Lap times and deltas by each flag and by season: what the exclusions remove, and whether seasons compare."""
     cell = ["season", "pit_stop", "collective_event", "comparable"]
-    both = one_row_each([{"is_delta": "false", "value": "lap_time_seconds"}, {"is_delta": "true", "value": "lap_delta_pct"}])
+    both = one_row_each(
+        [{"is_delta": "false", "value": "lap_time_seconds"}, {"is_delta": "true", "value": "lap_delta_pct"}]
+    )
     groupings = one_row_each({"grouped_by": literal(column), "group_value": f"string({column})"} for column in cell)
     counts = histogram(context.selectExpr(*cell, both), [*cell, "is_delta"]).selectExpr("*", groupings)
 
@@ -79,7 +81,7 @@ def comparability_summary(context: DataFrame) -> DataFrame:
     percentiles = {name: name for name in map(percentile_column, _DELTA_POINTS)}
     of_delta = {"mean": "mean_value", "std": "std_dev", "min": "min_value", **percentiles, "max": "max_value"}
     return (
-        describe(counts, ["grouped_by", "group_value", "is_delta"], _DELTA_POINTS)
+        describe(counts, ["grouped_by", "group_value", "is_delta"], _DELTA_POINTS, fixed_groups=True)
         .groupBy("grouped_by", "group_value")
         .agg(
             *named(
@@ -131,16 +133,16 @@ def trimmed_summary(laps: DataFrame, pit_stops: DataFrame, context: DataFrame) -
     )
     counts = materialise(histogram(values.where("value IS NOT NULL"), ["measure", "season"]))
     limits = materialise(
-        describe(counts, ["measure"], (1, 99)).selectExpr(
+        describe(counts, ["measure"], (1, 99), fixed_groups=True).selectExpr(
             "measure", "if(measure = 'pace_delta', p01, NULL) AS lower_limit", "p99 AS upper_limit"
         )
     )
     value, lower, upper = map(at_nine_decimals, ("value", "lower_limit", "upper_limit"))
     group = ["measure", "season", "lower_limit", "upper_limit"]
-    trimmed = counts.join(limits, "measure").selectExpr(
+    trimmed = counts.join(limits.hint("broadcast"), "measure").selectExpr(
         *group, f"if({value} < {lower} OR {value} > {upper}, NULL, value) AS value", "weight"
     )
-    return describe(trimmed, group).selectExpr(
+    return describe(trimmed, group, fixed_groups=True).selectExpr(
         *group,
         "n AS kept",
         "null_rows AS trimmed",

@@ -16,7 +16,7 @@ def durations_by_season(pit_stops: DataFrame, limit_seconds: float = STOP_LIMIT_
     """Stop durations per circuit and season, extreme ones included."""
     group = ["circuit_id", "season"]
     counts = named(stops="count(*)", extreme_stops=f"count_if(duration > {limit_seconds})")
-    durations = describe(histogram(pit_stops, group, "duration"), group).selectExpr(
+    durations = describe(histogram(pit_stops, group, "duration"), group, fixed_groups=True).selectExpr(
         *group,
         "mean_value AS mean_seconds",
         "p50 AS median_seconds",

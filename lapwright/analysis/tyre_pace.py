@@ -34,7 +34,7 @@ def tyre_laps_with_pace(
     paced = context.where("comparable").selectExpr(*ENTRY, "lap AS lap_number", f"{delta} AS delta")
     return (
         race_rows_by_driver(tyres, crosswalk)
-        .join(paced, [*ENTRY, "lap_number"], "left")
+        .join(paced.hint("merge"), [*ENTRY, "lap_number"], "left")
         .selectExpr(*ENTRY, "lap_number", "stint", "compound", "tyre_life", "delta")
     )
 

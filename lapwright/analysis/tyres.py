@@ -98,19 +98,14 @@ def strategies(tyres: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each entry's compounds in the order driven; one that wasn't recorded reads 'nan'."""
     in_order = "sort_array(collect_list(struct(stint, isnull(compound), coalesce(compound, 'nan') AS name))).name"
     return (
-        driver_masks(tyres, crosswalk)
-        .repartition(*ENTRY)
-        .groupBy(*ENTRY, "stint", "compound", "lap_block")
-        .agg(*named(laps="bit_count(bit_or(lap_mask))"))
-        .groupBy(*ENTRY, "stint", "compound")
-        .agg(*named(laps="sum(laps)"))
+        merge_masks(driver_masks(tyres, crosswalk), [*ENTRY, "stint", "compound"])
         .groupBy(*ENTRY)
         .agg(
             *named(
                 compound_sequence=f"array_join({in_order}, ' → ')",
                 stint_count="bigint(size(collect_set(stint)))",
                 compound_count="bigint(size(collect_set(compound)))",
-                observed_laps="sum(laps)",
+                observed_laps="sum(observed_laps)",
             )
         )
     )

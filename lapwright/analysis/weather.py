@@ -55,7 +55,8 @@ def distribution(weather: DataFrame) -> DataFrame:
     """Nulls, distinct values, moments and exact percentiles of each of the ``MEASURES``."""
     measures = literal_rows(weather.sparkSession, zip(MEASURES), "measure STRING")
     counts = histogram(melt(weather, [], MEASURES, "measure"), ["measure"])
-    return describe(counts, ["measure"], _POINTS, measures).selectExpr("* EXCEPT (max_value)", "max_value")
+    described = describe(counts, ["measure"], _POINTS, measures, fixed_groups=True)
+    return described.selectExpr("* EXCEPT (max_value)", "max_value")
 
 
 def temperature_correlation(weather: DataFrame) -> DataFrame:

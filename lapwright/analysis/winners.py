@@ -66,14 +66,15 @@ def versus_race_winner(dataset: DataFrame, name_contains: str | None = None) ->
 def versus_winner_profile(dataset: DataFrame) -> DataFrame:
     """One row per entry and profile metric: where it lies among all winners, and the driver's own usual value."""
     values = melt(dataset, [*ENTRY_KEYS, "int(won) AS winners"], PROFILE_METRICS, "metric").where("value IS NOT NULL")
-    profile = describe(histogram(values.where("winners = 1"), ["metric"]), ["metric"], (25, 50, 75)).selectExpr(
+    of_winners = histogram(values.where("winners = 1"), ["metric"])
+    profile = describe(of_winners, ["metric"], (25, 50, 75), fixed_groups=True).selectExpr(
         "metric", "p25 AS winner_p25", "p50 AS winner_median", "p75 AS winner_p75"
     )
     own = ["driver_key", "metric"]
     usual = describe(histogram(values, own), own).selectExpr(*own, "mean_value AS driver_mean", "p50 AS driver_median")
     return (
         with_running_totals(values, ["metric"], at_nine_decimals("-value"), ["winners"], ENTRY_KEYS)
-        .join(profile, "metric")
+        .join(profile.hint("broadcast"), "metric")
         .join(usual, own)
         .selectExpr(
             *ENTRY_KEYS,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lapwright.domain import RACE
 from lapwright.functions.sql import named, nulls_last, struct
 from lapwright.operators.numbering import number_rows
+from lapwright.runtime import materialise
 
 RACE_ATTRIBUTES = [
     "race_name",
@@ -35,7 +36,7 @@ def races(calendar: DataFrame) -> DataFrame:
 
 def dim_race(calendar: DataFrame) -> DataFrame:
     """One row per race. Listings are numbered before repeats are dropped, so repeats leave gaps in ``race_key``."""
-    return (
+    return materialise(
         number_rows(calendar.selectExpr(*RACE, *RACE_ATTRIBUTES), RACE, "listing_number")
         .groupBy(*RACE)
         .agg(*named(race_key="min(listing_number)", listing=_PREFERRED_LISTING))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.domain import ENTRY_KEYS, STOP_LIMIT_SECONDS
 from lapwright.functions.sql import literal
-from lapwright.gold.star import TABLES, Star
+from lapwright.gold.star import DIMENSIONS, TABLES, Star
 from lapwright.operators.checks import Check, foreign_key, never, require, unique
 from lapwright.operators.frames import union_all
-from lapwright.runtime import cached, concurrently
+from lapwright.runtime import concurrently
 from lapwright.sources.files import write_table
-from lapwright.sources.tables import table_path
+from lapwright.sources.tables import Silver, table_path
 
 # Real stints are sometimes recorded on two compounds. That deserves a look, but shouldn't hold up publication.
 USUAL_WARNINGS = ("stint_consistency",)
@@ -51,18 +51,23 @@ def publish(star: Star, folder: str, warnings: Collection[str] = ()) -> dict[str
 
     A failed check that isn't among ``warnings`` raises ``CheckFailed`` before anything is written.
     """
-    with cached(star.paced_laps):
-        tables = star.tables()
-        with cached(tables["fact_driver_race"]):
-            require(star_checks(tables, star.stints), warnings)
-            return write_tables(tables, folder)
+    tables = star.build(*TABLES)
+    require(star_checks(tables, star.stints), warnings)
+    writes = [partial(write_table, rows, gold_path(folder, name)) for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(star.silver.spark, writes)))
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write tables of the star schema without checking them, and return them as stored."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_table, rows, gold_path(folder, name)) for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(spark, writes)))
+def write_unchecked(silver: Silver, folder: str, names: Collection[str]) -> dict[str, DataFrame]:
+    """Write some tables straight into ``folder``, with the facts that they are derived from; return them as stored."""
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, gold_path(folder, name))
+
+    def stored(name: str) -> DataFrame:
+        return write(name, getattr(star, name)) if name in DIMENSIONS else getattr(star, name)
+
+    star = Star(silver, keep=write)
+    return dict(zip(names, concurrently(silver.spark, (partial(stored, name) for name in names))))
 
 
 def read_tables(spark: SparkSession, folder: str, names: Collection[str] = TABLES) -> dict[str, DataFrame]:

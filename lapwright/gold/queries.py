@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.domain import ENTRY_KEYS, RACE
 from lapwright.gold import audit, measures, publishing, stints
-from lapwright.gold.star import Star
+from lapwright.gold.star import TABLES, Star, central_fact
 from lapwright.operators.checks import run_checks
-from lapwright.runtime import cached, materialise, workspace
+from lapwright.runtime import workspace
 from lapwright.sources.tables import Silver
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(Silver.open(spark, data_dir))
+    """A single fact is read once, so it stays a plan."""
+    return Star(Silver.open(spark, data_dir), keep=lambda name, rows: rows)
 
 
 def stored_tables(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
     """Write some tables of the star schema to a new workspace, and return them as stored."""
-    return publishing.write_tables(_star(spark, data_dir).tables(names), workspace(spark, "gold"))
+    return publishing.write_unchecked(Silver.open(spark, data_dir), workspace(spark, "gold"), names)
 
 
 def gold_dim_race(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,42 +39,39 @@ def gold_dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_driver_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central fact: each driver's result, pace, stops and stints in a race."""
-    return _star(spark, data_dir).table("fact_driver_race")
+    return central_fact(Silver.open(spark, data_dir))
 
 
 def gold_fact_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap fact: each lap's pace against the field, with pit and stoppage flags."""
-    return _star(spark, data_dir).table("fact_laps")
+    return _star(spark, data_dir).fact_laps
 
 
 def gold_fact_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pit-stop fact: every stop, classed as conventional or extreme."""
-    return _star(spark, data_dir).table("fact_pit_stops")
+    return _star(spark, data_dir).fact_pit_stops
 
 
 def gold_fact_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stint fact: each set of tyres that a driver used in a race."""
-    return _star(spark, data_dir).table("fact_stints")
+    return _star(spark, data_dir).fact_stints
 
 
 def gold_fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather fact: every reading, tied to its race."""
-    return _star(spark, data_dir).table("fact_weather")
+    return _star(spark, data_dir).fact_weather
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each of the star schema's checks."""
-    star = _star(spark, data_dir)
-    with cached(star.paced_laps):
-        tables = star.tables()
-        with cached(tables["fact_driver_race"]):
-            return materialise(run_checks(publishing.star_checks(tables, star.stints)))
+    star = Star(Silver.open(spark, data_dir))
+    return run_checks(publishing.star_checks(star.build(*TABLES), star.stints))
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and publish the star schema, and list the tables written."""
-    published = publishing.publish(_star(spark, data_dir), workspace(spark, "gold"), publishing.USUAL_WARNINGS)
-    return publishing.inventory(published)
+    star = Star(Silver.open(spark, data_dir))
+    return publishing.inventory(publishing.publish(star, workspace(spark, "gold"), publishing.USUAL_WARNINGS))
 
 
 def gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:

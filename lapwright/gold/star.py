@@ -1,6 +1,6 @@
 """Build the star schema's tables from silver."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from lapwright.domain import ENTRY, ENTRY_KEYS, RACE
 from lapwright.gold import dimensions, measures, pace
 from lapwright.gold.stints import race_stints
 from lapwright.operators.numbering import number_rows
-from lapwright.runtime import concurrently, materialise, shared_property
+from lapwright.runtime import concurrently, materialise, shared_property, stage
 from lapwright.silver import crosswalk as crosswalks
 from lapwright.sources.tables import Silver
 
@@ -32,7 +32,15 @@ FACT_COLUMNS = {
         "stint_count",
         "compound_count",
     ],
-    "fact_laps": [*ENTRY_KEYS, "lap", "lap_time_seconds", "pace_delta_pct", "pit_stop", "collective_event", "comparable"],
+    "fact_laps": [
+        *ENTRY_KEYS,
+        "lap",
+        "lap_time_seconds",
+        "pace_delta_pct",
+        "pit_stop",
+        "collective_event",
+        "comparable",
+    ],
     "fact_pit_stops": [*ENTRY_KEYS, "stop", "lap", "duration_seconds", "conventional", "extreme"],
     "fact_stints": [*ENTRY_KEYS, "stint", "compound", "observed_laps", "first_tyre_life", "last_tyre_life"],
     "fact_weather": [
@@ -52,15 +60,6 @@ TABLES = [*DIMENSIONS, *FACT_COLUMNS]
 
 _WEATHER_ORDER = ["season", "weather_time_seconds", "event_date", "session_code", "round"]
 
-# The parts that each table is put together from. They don't depend on one another.
-_PARTS = {name: [name] for name in DIMENSIONS} | {
-    "fact_driver_race": ["paced_laps", "stints", "entries", *DIMENSIONS],
-    "fact_laps": ["paced_laps", "dim_race", "dim_driver"],
-    "fact_pit_stops": ["dim_race", "dim_driver"],
-    "fact_stints": ["stints", "dim_race", "dim_driver"],
-    "fact_weather": ["numbered_weather", "dim_race"],
-}
-
 
 def listed(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows whose race is in the calendar; the star schema holds no others."""
@@ -78,35 +77,38 @@ def measured_results(silver: Silver) -> DataFrame:
     )
 
 
+def _in_shared_folder(name: str, rows: DataFrame) -> DataFrame:
+    return stage(rows) if name == "fact_laps" else materialise(rows)
+
+
 class Star:
-    """The tables of the star schema. Parts that several of them share are built once, and side by side.
+    """The tables of the star schema, each a property that is built once when it is first used.
 
-    Measures are computed under the natural keys, on which the silver tables can be joined without any lookup.
-    Surrogate keys are attached last.
+    Details are worked out under the natural keys, on which the silver tables join without any lookup, and get their
+    surrogate keys last. ``keep(name, rows)`` decides where a finished fact is held: by default in the shared folder.
     """
 
-    def __init__(self, silver: Silver, crosswalk: DataFrame | None = None):
+    def __init__(
+        self,
+        silver: Silver,
+        crosswalk: DataFrame | None = None,
+        keep: Callable[[str, DataFrame], DataFrame] = _in_shared_folder,
+    ):
         self.silver = silver
         self._crosswalk = crosswalk
+        self._keep = keep
 
-    def table(self, name: str) -> DataFrame:
-        """One of ``TABLES``."""
-        return self.tables([name])[name]
-
-    def tables(self, names: Collection[str] = TABLES) -> dict[str, DataFrame]:
-        """Several of ``TABLES``, by name."""
-        self.prepare(part for name in names for part in _PARTS[name])
-        return {name: self._assemble(name) for name in names}
+    def build(self, *names: str) -> dict[str, DataFrame]:
+        """Several of the properties by name, built side by side."""
+        return dict(zip(names, concurrently(self.silver.spark, (partial(getattr, self, name) for name in names))))
 
     def with_keys(self, build_rows: Callable[[], DataFrame]) -> DataFrame:
         """Rows that describe entries, with their four surrogate keys and the names of their race, driver and team.
 
         The rows are computed while the keys are being numbered.
         """
-        rows, _ = concurrently(
-            self.silver.spark, [lambda: materialise(build_rows()), lambda: self.prepare(["entries", *DIMENSIONS])]
-        )
-        return self._with_all_keys(rows.join(self.entries.select(*ENTRY, "driver_race_key", "constructor_id"), ENTRY))
+        rows, entries = concurrently(self.silver.spark, [lambda: materialise(build_rows()), lambda: self.keyed_entries])
+        return entries.drop(*measures.RESULT_COLUMNS).join(rows, ENTRY)
 
     @shared_property
     def dim_race(self) -> DataFrame:
@@ -120,6 +122,28 @@ class Star:
     def dim_team(self) -> DataFrame:
         return dimensions.dim_team(self.silver.results)
 
+    @shared_property
+    def fact_driver_race(self) -> DataFrame:
+        sources = self.build("keyed_entries", "fact_laps", "fact_pit_stops", "fact_stints")
+        return self._fact("fact_driver_race", measures.entry_measures(*sources.values(), ENTRY_KEYS))
+
+    @shared_property
+    def fact_laps(self) -> DataFrame:
+        return self._detail_fact("fact_laps", "paced_laps")
+
+    @shared_property
+    def fact_pit_stops(self) -> DataFrame:
+        return self._detail_fact("fact_pit_stops", "classified_stops")
+
+    @shared_property
+    def fact_stints(self) -> DataFrame:
+        return self._detail_fact("fact_stints", "stints")
+
+    @shared_property
+    def fact_weather(self) -> DataFrame:
+        weather, races = self.build("numbered_weather", "dim_race").values()
+        return self._fact("fact_weather", weather.join(races.select(*RACE, "race_key"), RACE, "left"))
+
     @shared_property
     def entries(self) -> DataFrame:
         """Numbered results. Race and driver keys rise with the natural keys, so these give the same order."""
@@ -128,10 +152,23 @@ class Star:
             results.selectExpr(*ENTRY, "constructor_id", *measures.RESULT_COLUMNS), ENTRY, "driver_race_key"
         )
 
+    @shared_property
+    def keyed_entries(self) -> DataFrame:
+        entries, races, drivers, teams = self.build("entries", *DIMENSIONS).values()
+        return (
+            entries.join(races.select(*RACE, "race_key", "race_name"), RACE, "left")
+            .join(drivers.select("driver_id", "driver_key", "full_name"), "driver_id", "left")
+            .join(teams.select("constructor_id", "team_key", "constructor_name"), "constructor_id", "left")
+        )
+
     @shared_property
     def paced_laps(self) -> DataFrame:
         return pace.lap_pace(pace.lap_baselines(self.silver.laps, self.silver.pit_stops))
 
+    @shared_property
+    def classified_stops(self) -> DataFrame:
+        return measures.classified_stops(self.silver.pit_stops)
+
     @shared_property
     def stints(self) -> DataFrame:
         """The stints of all races, listed in the calendar or not."""
@@ -145,35 +182,16 @@ class Star:
         weather = listed(self.silver.weather, self.silver.calendar).selectExpr(*RACE, *readings)
         return number_rows(weather, list(dict.fromkeys(_WEATHER_ORDER + readings)), "weather_key")
 
-    def prepare(self, parts: Iterable[str]) -> None:
-        """Build some of the properties above side by side, rather than one by one as they are used."""
-        concurrently(self.silver.spark, (partial(getattr, self, part) for part in dict.fromkeys(parts)))
-
-    def _assemble(self, name: str) -> DataFrame:
-        match name:
-            case "fact_driver_race":
-                stops = measures.classified_stops(self.silver.pit_stops)
-                measured = measures.entry_measures(self.entries, self.paced_laps, stops, self.stints, ENTRY)
-                rows = self._with_all_keys(measured)
-            case "fact_laps":
-                rows = self._with_entry_keys(self.paced_laps)
-            case "fact_pit_stops":
-                rows = self._with_entry_keys(measures.classified_stops(self.silver.pit_stops))
-            case "fact_stints":
-                rows = self._with_entry_keys(self.stints)
-            case "fact_weather":
-                rows = self.numbered_weather.join(self.dim_race.select(*RACE, "race_key"), RACE)
-            case _:
-                return getattr(self, name)
-        return rows.selectExpr(*FACT_COLUMNS[name])
-
-    def _with_entry_keys(self, rows: DataFrame) -> DataFrame:
-        races, drivers = self.dim_race.select(*RACE, "race_key"), self.dim_driver.select("driver_id", "driver_key")
-        return rows.join(races, RACE).join(drivers, "driver_id")
-
-    def _with_all_keys(self, entries: DataFrame) -> DataFrame:
-        return (
-            entries.join(self.dim_race.select(*RACE, "race_key", "race_name"), RACE, "left")
-            .join(self.dim_driver.select("driver_id", "driver_key", "full_name"), "driver_id", "left")
-            .join(self.dim_team.select("constructor_id", "team_key", "constructor_name"), "constructor_id", "left")
-        )
+    def _detail_fact(self, name: str, source: str) -> DataFrame:
+        """Rows of races or drivers that the dimensions lack are left out."""
+        rows, races, drivers = self.build(source, "dim_race", "dim_driver").values()
+        with_race = rows.join(races.select(*RACE, "race_key"), RACE)
+        return self._fact(name, with_race.join(drivers.select("driver_id", "driver_key"), "driver_id"))
+
+    def _fact(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._keep(name, rows.selectExpr(*FACT_COLUMNS[name]))
+
+
+def central_fact(silver: Silver) -> DataFrame:
+    """The same rows as ``Star.fact_driver_race``, for when the detail facts themselves aren't wanted."""
+    return Star(silver).with_keys(partial(measured_results, silver)).selectExpr(*FACT_COLUMNS["fact_driver_race"])

@@ -16,15 +16,17 @@ from lapwright.silver.crosswalk import race_rows_by_driver
 # A run is a car's laps on one compound within one stint.
 RUN = [*SESSION, "timing_code", "stint", "compound"]
 
-# How the summaries of some records combine into that of all of them.
-_COMBINE = {
-    "records": "sum(records)",
-    "first_lap": "min(first_lap)",
-    "last_lap": "max(last_lap)",
-    "first_tyre_life": "min(first_tyre_life)",
-    "last_tyre_life": "max(last_tyre_life)",
-    "tyre_life_records": "sum(tyre_life_records)",
-}
+# Aggregate: the distinct laps in a group of ``lap_masks`` rows. In block order, each mask adds the bits not yet seen.
+_SEEN = "if(part.lap_block = so_far.lap_block, so_far.lap_mask, 0L)"
+DISTINCT_LAPS = f"""aggregate(
+    sort_array(collect_list(struct(lap_block, lap_mask))),
+    struct(0 AS lap_block, 0L AS lap_mask, 0L AS laps),
+    (so_far, part) -> struct(
+        part.lap_block,
+        part.lap_mask | {_SEEN} AS lap_mask,
+        so_far.laps + bit_count(part.lap_mask & ~{_SEEN}) AS laps
+    )
+).laps"""
 
 
 def lap_masks(tyres: DataFrame) -> DataFrame:
@@ -44,24 +46,23 @@ def lap_masks(tyres: DataFrame) -> DataFrame:
 
 def merge_masks(masks: DataFrame, by: Sequence[str]) -> DataFrame:
     """``lap_masks`` combined per group, with its distinct ``observed_laps`` and its sorted ``compounds``."""
-    return (
-        masks.repartition(*by)
-        .groupBy(*by, "lap_block")
-        .agg(*named(lap_mask="bit_or(lap_mask)", compounds="collect_set(compound)", **_COMBINE))
-        .groupBy(*by)
-        .agg(
-            *named(
-                observed_laps="sum(bit_count(lap_mask))",
-                compounds="sort_array(array_distinct(flatten(collect_set(compounds))))",
-                **_COMBINE,
-            )
+    return masks.groupBy(*by).agg(
+        *named(
+            observed_laps=DISTINCT_LAPS,
+            compounds="sort_array(collect_set(compound))",
+            records="sum(records)",
+            first_lap="min(first_lap)",
+            last_lap="max(last_lap)",
+            first_tyre_life="min(first_tyre_life)",
+            last_tyre_life="max(last_tyre_life)",
+            tyre_life_records="sum(tyre_life_records)",
         )
     )
 
 
 def driver_masks(tyres: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The ``lap_masks`` of numbered race stints whose driver is known."""
-    return race_rows_by_driver(lap_masks(tyres.where("stint IS NOT NULL")), crosswalk)
+    """The ``lap_masks`` of numbered race stints whose driver is known, partitioned by entry for all later steps."""
+    return race_rows_by_driver(lap_masks(tyres.where("stint IS NOT NULL")), crosswalk).repartition(*ENTRY)
 
 
 def race_stints(tyres: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -80,8 +81,7 @@ def race_stints(tyres: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def stint_features(stints: DataFrame, entry: list[str] = ENTRY) -> DataFrame:
     """Each entry's number of stints and compounds, its first and most driven compound, and its mean stint length."""
     return (
-        stints.repartition(*entry)
-        .groupBy(*entry, "compound")
+        stints.groupBy(*entry, "compound")
         .agg(*named(stints="count(*)", laps="sum(observed_laps)", opened_race="bool_or(stint = 1)"))
         .groupBy(*entry)
         .agg(

@@ -125,4 +125,4 @@ def _documents(dataset: str, rows: DataFrame, sessions: DataFrame) -> DataFrame:
         .agg(*named(entries=f"sort_array(collect_list({record(_RECORD[dataset])}))"))
     )
     body = f"to_json({record(_DOCUMENT_HEADER | _DOCUMENT_CONTENT[dataset])})"
-    return packed.join(sessions, SESSION).selectExpr(*SESSION, "circuit_id", f"{body} AS body")
+    return packed.join(sessions.hint("shuffle_hash"), SESSION).selectExpr(*SESSION, "circuit_id", f"{body} AS body")

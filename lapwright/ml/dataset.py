@@ -55,10 +55,9 @@ def from_silver(silver: Silver, seasons: Iterable[int] = MODEL_SEASONS) -> DataF
 
 def row_keys(silver: Silver, seasons: Iterable[int] = MODEL_SEASONS) -> DataFrame:
     """The dataset's rows with only their key, race and season, which takes no more than results and calendar."""
-    star = Star(silver)
-    star.prepare(["entries", "dim_race"])
-    entries = star.entries.where(is_in("season", seasons))
-    return entries.join(star.dim_race.select(*RACE, "race_key"), RACE).select(ROW_KEY, "race_key", "season")
+    entries, races = Star(silver).build("entries", "dim_race").values()
+    keyed = entries.join(races.select(*RACE, "race_key"), RACE, "left")
+    return keyed.where(is_in("season", seasons)).select(ROW_KEY, "race_key", "season")
 
 
 def row_checks(rows: DataFrame) -> list[Check]:
@@ -83,6 +82,8 @@ def publish_dataset(dataset: DataFrame, folder: str) -> DataFrame:
 def model_base(dataset: DataFrame) -> DataFrame:
     """The approved columns, with nothing fitted. A ``rained`` that is text or a number must spell a boolean."""
     require_columns(dataset, BASE_COLUMNS)
+    if dict(dataset.dtypes)["rained"] == "boolean":
+        return dataset.selectExpr(*BASE_COLUMNS)
     unknown = "raise_error(concat('rained is no boolean: ', string(rained)))"
     rained = f"if(rained IS NULL, NULL, coalesce({boolean('rained')}, {unknown})) AS rained"
     return dataset.selectExpr(*(rained if column == "rained" else column for column in BASE_COLUMNS))

@@ -75,7 +75,8 @@ def stats_by_outcome(rows: DataFrame) -> DataFrame:
     group = ["feature", TARGET]
     both_classes = [(feature, won) for feature in NUMERIC for won in (True, False)]
     groups = literal_rows(rows.sparkSession, both_classes, f"feature STRING, {TARGET} BOOLEAN")
-    return describe(histogram(melt(rows, [TARGET], NUMERIC, "feature"), group), group, groups=groups).selectExpr(
+    counts = histogram(melt(rows, [TARGET], NUMERIC, "feature"), group)
+    return describe(counts, group, groups=groups, fixed_groups=True).selectExpr(
         *group, "n", "mean_value", "p50 AS median_value", "std_dev", "min_value", "max_value"
     )
 

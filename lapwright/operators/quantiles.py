@@ -27,12 +27,19 @@ def histogram(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFra
 
 
 def describe(
-    counts: DataFrame, by: Sequence[str], points: Iterable[int] = (50,), groups: DataFrame | None = None
+    counts: DataFrame,
+    by: Sequence[str],
+    points: Iterable[int] = (50,),
+    groups: DataFrame | None = None,
+    fixed_groups: bool = False,
 ) -> DataFrame:
     """One row per group of a ``histogram``: the ``STATISTICS``, and the percentiles ``points``, linearly interpolated.
 
     Nulls count only in ``null_rows``; ``std_dev`` is the sample deviation. ``groups`` lists groups that get a row
     even without values. A value may appear in several rows of a group, which affects ``distinct_values`` alone.
+
+    Set ``fixed_groups`` if their number doesn't grow with the data, as with seasons or measures. The wanted buckets,
+    at most two per group and point, are then broadcast, and the histogram isn't shuffled again.
     """
     counts = counts.selectExpr(*by, "value", "weight")
     if groups is not None:
@@ -42,7 +49,8 @@ def describe(
     positions = {percentile_column(point): f"({point} * (n - 1) / 100)" for point in points}
     wanted = " OR ".join(f"({at} > below - 1 AND {at} < below + filled)" for at in positions.values())
     buckets = _bucket_summaries(bucketed, by).where(f"n = 0 OR {wanted}")
-    candidates = join_null_safe(bucketed, buckets, [*by, "bucket"]).selectExpr(
+    strategy = "broadcast" if fixed_groups else "shuffle_hash"
+    candidates = join_null_safe(bucketed, buckets.hint(strategy), [*by, "bucket"]).selectExpr(
         "*", f"below + sum(weight) {over(['_key'], ['value'], UP_TO_HERE)} AS through"
     )
     return candidates.groupBy(*by).agg(

@@ -38,7 +38,7 @@ def running_totals(tallies: DataFrame, by: Sequence[str], value: str, weights: S
         )
     )
     ties = over(["_key"], [value], "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
-    return join_null_safe(bucketed, offsets, cell).selectExpr(
+    return join_null_safe(bucketed, offsets.hint("shuffle_hash"), cell).selectExpr(
         *tallies.columns,
         *(f"{w}_below + sum({w}) {over(['_key'], [value])} AS {w}_through" for w in weights),
         *(f"sum({w}) {ties} AS {w}_tied" for w in weights),
@@ -58,4 +58,4 @@ def with_running_totals(
     salted = rows.selectExpr("*", f"{value} AS _value", f"{salt} AS _salt")
     tallies = salted.groupBy(*key).agg(*named(**{w: f"sum({w})" for w in weights}))
     totals = running_totals(tallies, by, "_value", weights).drop(*weights)
-    return join_null_safe(salted, totals, key).drop("_key", "_value", "_salt")
+    return join_null_safe(salted, totals.hint("merge"), key).drop("_key", "_value", "_salt")

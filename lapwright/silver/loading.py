@@ -148,10 +148,15 @@ def load_all(
 
 
 def _store(dataset: Dataset, entries: DataFrame, folder: str) -> PartitionedTable:
+    """Counting fills the cache of ``entries`` first, so that the two writes don't both parse the documents."""
     spark = entries.sparkSession
+    entries.count()
     rows, faults = table_rows(dataset, entries), quarantine_rows(entries)
     table = PartitionedTable(spark, table_path(folder, dataset.table), rows.schema)
-    table.replace_partitions(rows)
     quarantine = PartitionedTable(spark, table_path(f"{folder}/quarantine", dataset.table), faults.schema)
-    quarantine.replace_groups(faults.hint("rebalance", "season"), ["season"], entries.selectExpr("doc_season AS season"))
+    seasons = entries.selectExpr("doc_season AS season")
+    concurrently(
+        spark,
+        [lambda: table.replace_partitions(rows), lambda: quarantine.replace_groups(faults, ["season"], seasons)],
+    )
     return table

@@ -4,9 +4,9 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
-from py4j.protocol import Py4JJavaError
 
 from lapwright.domain import RACE
 from lapwright.functions.sql import named
@@ -41,12 +41,14 @@ class ConsolidationFailed(CheckFailed):
 
 def lap_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The lap table that ``refresh_laps`` maintains, one folder per season."""
-    return PartitionedTable(spark, table_path(folder, "lap_times"), LAP_TABLE)
+    return PartitionedTable(spark, table_path(folder, "current_laps"), LAP_TABLE)
 
 
 def seed_laps(table: PartitionedTable, laps: DataFrame) -> None:
-    """Fill the table with the laps loaded so far."""
-    table.replace_partitions(laps.selectExpr("*", "false AS refreshed"))
+    """Fill the table with the laps loaded so far, unless an earlier run has finished doing so."""
+    if not table.folder.flag("_seeded"):
+        table.replace_partitions(laps.selectExpr("*", "false AS refreshed"))
+        table.folder.set_flag("_seeded", True)
 
 
 def refresh_laps(table: PartitionedTable, documents: DataFrame) -> None:

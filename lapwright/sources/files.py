@@ -15,9 +15,17 @@ class Folder:
         """Whether the folder holds ``name``; without a name, whether it exists."""
         return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file in the folder."""
-        self._files.create(self._hadoop_path(f"{self.path}/{name}")).close()
+    def set_flag(self, name: str, value: bool) -> None:
+        """Record a yes or no as the length of a file, so that clearing it removes nothing."""
+        stream = self._files.create(self._hadoop_path(f"{self.path}/{name}"))
+        try:
+            stream.writeBytes("1" if value else "")
+        finally:
+            stream.close()
+
+    def flag(self, name: str) -> bool:
+        """What ``set_flag`` last recorded; false if it never did."""
+        return self.has(name) and self._files.getFileStatus(self._hadoop_path(f"{self.path}/{name}")).getLen() > 0
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

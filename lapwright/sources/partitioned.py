@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapwright.runtime import cached
@@ -12,7 +12,9 @@ BY_SEASON = {"season": "season"}
 # For tables that change often: an update rewrites a block of neighbouring races rather than a season.
 BY_RACE_BLOCK = {"season": "season", "block": "round div 10000"}
 
+# Spark's readers skip names that begin with an underscore.
 _PENDING = "_pending"
+_UNPUBLISHED = "_unpublished"
 
 
 class PartitionedTable:
@@ -42,7 +44,7 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others."""
         self._publish_pending()
-        self._overwrite_partitions(rows)
+        self._write(rows, self.folder.path, "dynamic")
 
     def replace_groups(self, rows: DataFrame, key: list[str], groups: DataFrame | None = None) -> None:
         """Replace all rows of each ``key`` in ``groups`` by those in ``rows``, which may have none for it.
@@ -50,11 +52,13 @@ class PartitionedTable:
         Without ``groups``, the keys of ``rows`` are replaced.
         """
         if not self.folder.has():
-            self._overwrite_partitions(rows)
-            return
-        with cached(rows.select(*self.schema.names)) as fresh:
-            stale = (fresh if groups is None else groups).select(*key).distinct()
-            self.update(stale, lambda stored: stored.join(stale, key, "left_anti").unionByName(fresh))
+            self._write(rows, self.folder.path, "dynamic")
+        elif groups is None:
+            with cached(rows):
+                self.replace_groups(rows, key, rows)
+        else:
+            stale, fresh = groups.select(*key).distinct(), rows.selectExpr(*self.schema.names)
+            self.update(groups, lambda stored: stored.join(stale, key, "left_anti").unionByName(fresh))
 
     def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the rows of ``touching`` fall in as ``change`` of their present rows.
@@ -67,9 +71,10 @@ class PartitionedTable:
         stored = [name for name in partitions_of(touching, self.layout) if self.folder.has(name)]
         rows = change(self._load(self.folder.path, stored))
         if not stored:
-            self._overwrite_partitions(rows)
+            self._write(rows, self.folder.path, "dynamic")
             return
-        self._writer(rows, "static").save(f"{self.folder.path}/{_PENDING}")
+        self._write(rows, f"{self.folder.path}/{_PENDING}", "static")
+        self.folder.set_flag(_UNPUBLISHED, True)
         self._publish_pending()
         for name in stored:
             if not self.folder.has(f"{_PENDING}/{name}"):
@@ -77,17 +82,18 @@ class PartitionedTable:
                 nothing.write.save(f"{self.folder.path}/{name}", self.file_format, "overwrite")
 
     def _publish_pending(self) -> None:
-        if self.folder.has(f"{_PENDING}/_SUCCESS") and not self.folder.has(f"{_PENDING}/_PUBLISHED"):
-            self._overwrite_partitions(self._load(f"{self.folder.path}/{_PENDING}", [""]))
-            self.folder.mark(f"{_PENDING}/_PUBLISHED")
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows, "dynamic").save(self.folder.path)
+        if self.folder.flag(_UNPUBLISHED):
+            pending = self._load(f"{self.folder.path}/{_PENDING}", [""])
+            self._write(pending, self.folder.path, "dynamic", rebalance=False)
+            self.folder.set_flag(_UNPUBLISHED, False)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str, rebalance: bool = True) -> None:
+        """Rebalancing gives each partition files of a good size, and still spreads a large one over many tasks."""
         levels = [f"{sql} AS {level}" for level, sql in self.layout.items() if level not in self.schema.names]
-        writer = rows.selectExpr(*self.schema.names, *levels).write.format(self.file_format).mode("overwrite")
-        return writer.partitionBy(*self.layout).option("partitionOverwriteMode", overwrite_mode)
+        placed = rows.selectExpr(*self.schema.names, *levels)
+        if rebalance:
+            placed = placed.hint("rebalance", *self.layout)
+        placed.write.save(path, self.file_format, "overwrite", list(self.layout), partitionOverwriteMode=overwrite_mode)
 
     def _load(self, root: str, partitions: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
