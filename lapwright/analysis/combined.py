@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from lapwright.domain import ENTRY, RACE
 from lapwright.functions.numeric import at_nine_decimals, snap_to_zero
-from lapwright.functions.sql import named, over
+from lapwright.functions.sql import over
 from lapwright.operators.checks import guard_unique
 from lapwright.operators.correlation import Pair, correlations
+from lapwright.operators.frames import lookup
+from lapwright.operators.quantiles import describe_columns
 
 FACTORS = ("grid", "pace_pct", "pit_count", "pit_median_seconds", "stint_count", "compound_count")
 OUTCOME = "finish_position"
@@ -34,15 +36,17 @@ def combined_base(
     results: DataFrame, pace: DataFrame, stops: DataFrame, strategies: DataFrame, conditions: DataFrame
 ) -> DataFrame:
     """Exactly one row per result. The job fails if a source repeats its key, rather than multiply results."""
-    sources = {
-        "pace": (pace, ENTRY, ["pace_pct", "analysed_laps", "reduced_sample"]),
-        "stops": (stops, ENTRY, ["pit_count", "extreme_count", "pit_median_seconds"]),
-        "strategies": (strategies, ENTRY, ["stint_count", "compound_count"]),
-        "conditions": (conditions, RACE, ["rain_pct", "wet_tyre_pct"]),
-    }
-    base = guard_unique(results.selectExpr(*ENTRY, "circuit_id", "grid", OUTCOME, "status"), ENTRY, "results")
-    for name, (source, key, taken) in sources.items():
-        base = base.join(guard_unique(source.selectExpr(*key, *taken), key, name), key, "left")
+
+    def checked(name: str, source: DataFrame, key: list[str], *columns: str) -> DataFrame:
+        return guard_unique(source.selectExpr(*key, *columns), key, name)
+
+    base = (
+        checked("results", results, ENTRY, "circuit_id", "grid", OUTCOME, "status")
+        .join(checked("pace", pace, ENTRY, "pace_pct", "analysed_laps", "reduced_sample"), ENTRY, "left")
+        .join(checked("stops", stops, ENTRY, "pit_count", "extreme_count", "pit_median_seconds"), ENTRY, "left")
+        .join(checked("strategies", strategies, ENTRY, "stint_count", "compound_count"), ENTRY, "left")
+        .transform(lookup, checked("conditions", conditions, RACE, "rain_pct", "wet_tyre_pct"), RACE)
+    )
     return base.fillna({"pit_count": 0, "extreme_count": 0}).selectExpr(
         "*",
         f"grid - {OUTCOME} AS positions_gained",
@@ -54,17 +58,13 @@ def combined_base(
 def race_context(base: DataFrame) -> DataFrame:
     """Each race's medians over its classified entries, beside its rain and wet-tyre shares."""
     medians = {"grid": "grid", "gained": "positions_gained", "pace_pct": "pace_pct", "pit_count": "pit_count"}
-    return (
-        base.where(f"{OUTCOME} IS NOT NULL")
-        .groupBy(*RACE)
-        .agg(
-            *named(
-                driver_races="count(*)",
-                **{f"median_{name}": snap_to_zero(f"median({column})") for name, column in medians.items()},
-                rain_pct="max(rain_pct)",
-                wet_tyre_pct="max(wet_tyre_pct)",
-            )
-        )
+    conditions = ["rain_pct", "wet_tyre_pct"]
+    classified = base.where(f"{OUTCOME} IS NOT NULL")
+    return describe_columns(classified, [*RACE, *conditions], list(medians.values())).selectExpr(
+        *RACE,
+        "pit_count.n AS driver_races",
+        *(f"{snap_to_zero(f'{column}.p50')} AS median_{name}" for name, column in medians.items()),
+        *conditions,
     )
 
 

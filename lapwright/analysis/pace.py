@@ -25,7 +25,7 @@ _DELTA_POINTS = (5, 25, 50, 75, 90, 95)
 
 
 def lap_context(baselines: DataFrame, stoppage_delta_pct: float = STOPPAGE_DELTA_PCT) -> DataFrame:
-    """``gold.pace.lap_baselines`` with each lap's deltas and flags, and ``pace_delta_pct`` for comparable laps."""
+    """``lap_baselines`` with each lap's deltas and flags, and ``pace_delta_pct`` for comparable laps."""
     return baselines.selectExpr(
         *ENTRY,
         "lap",

@@ -6,6 +6,7 @@ from lapwright.domain import ENTRY, RACE, RACE_LAP, STOP_LIMIT_SECONDS
 from lapwright.functions.numeric import percent, small_median
 from lapwright.functions.sql import literal, named, over
 from lapwright.gold.pace import is_stoppage
+from lapwright.operators.frames import lookup
 from lapwright.operators.quantiles import describe, describe_columns, histogram
 
 # How many laps after a stop a stoppage may lie; stops and laps can book the same one a lap apart.
@@ -93,9 +94,10 @@ def extreme_stop_context(
         "extreme_drivers_on_lap": "count(DISTINCT driver_id)",
         "median_duration_on_lap": "median(duration)",
     }
+    on_same_lap = extreme.where("lap IS NOT NULL").groupBy(*RACE_LAP).agg(*named(**company))
     return (
-        extreme.join(extreme.groupBy(*RACE_LAP).agg(*named(**company)), RACE_LAP, "left")
-        .join(nearby_stoppages, RACE_LAP, "left")
+        extreme.transform(lookup, on_same_lap, RACE_LAP)
+        .transform(lookup, nearby_stoppages, RACE_LAP)
         .selectExpr(*extreme.columns, *(f"{flag} IS TRUE AS {flag}" for flag in _NEIGHBOURS), *company)
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lapwright.analysis import combined, pace, pit_stops, tyre_pace, tyres, weather
-from lapwright.gold.pace import lap_baselines
+from lapwright.gold.baselines import lap_baselines
 from lapwright.runtime import shared_property
 from lapwright.silver import crosswalk
 from lapwright.sources.tables import Silver

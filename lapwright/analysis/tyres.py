@@ -7,7 +7,9 @@ from lapwright.functions.numeric import percent
 from lapwright.functions.sql import named, over
 from lapwright.gold.stints import RUN, driver_masks, lap_masks, merge_masks
 from lapwright.operators.checks import guard_unique
+from lapwright.operators.frames import lookup
 from lapwright.operators.quantiles import describe_columns
+from lapwright.runtime import materialise
 from lapwright.silver.crosswalk import driver_ids
 
 
@@ -113,11 +115,17 @@ def strategies(tyres: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def strategy_frequency(driven: DataFrame) -> DataFrame:
     """How often each of the ``strategies``, and each number of stints, occurs per season."""
-    in_season = f"sum(driver_races) {over(['season'])}"
-    with_as_many_stints = f"sum(driver_races) {over(['season', 'stint_count'])}"
-    return (
-        driven.groupBy("season", "stint_count", "compound_sequence")
-        .agg(*named(driver_races="count(*)", drivers="count(DISTINCT driver_id)"))
-        .selectExpr("*", f"{percent('driver_races', in_season)} AS season_pct")
-        .selectExpr("*", f"{percent(with_as_many_stints, in_season)} AS stint_count_pct")
+    group = ["season", "stint_count"]
+    counts = materialise(
+        driven.groupBy(*group, "compound_sequence").agg(
+            *named(driver_races="count(*)", drivers="count(DISTINCT driver_id)")
+        )
+    )
+    totals = counts.groupBy(*group).agg(
+        *named(with_as_many_stints="sum(driver_races)", in_season=f"sum(sum(driver_races)) {over(['season'])}")
+    )
+    return lookup(counts, totals, group).selectExpr(
+        *counts.columns,
+        f"{percent('driver_races', 'in_season')} AS season_pct",
+        f"{percent('with_as_many_stints', 'in_season')} AS stint_count_pct",
     )

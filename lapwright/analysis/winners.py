@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lapwright.domain import ENTRY_KEYS
 from lapwright.functions.numeric import at_nine_decimals, percent
 from lapwright.functions.sql import literal, named, nulls_last, one_row_each, struct
-from lapwright.operators.frames import melt
+from lapwright.operators.frames import lookup, melt
 from lapwright.operators.quantiles import describe, histogram
 from lapwright.operators.ranks import with_running_totals
 
@@ -47,7 +47,7 @@ def versus_race_winner(dataset: DataFrame, name_contains: str | None = None) ->
         return f"if(is_scaled, 100 * (1 - coalesce(try_divide({value} - low, high - low), 0)), NULL)"
 
     return (
-        dataset.join(winners, "race_key")
+        lookup(dataset, winners, ["race_key"], "inner")
         .selectExpr("*", f"least({compared}) AS low", f"greatest({compared}) AS high")
         .selectExpr(*ENTRY_KEYS, "winner.driver_key AS winner_driver_key", "low", "high", per_metric)
         .where("driver_value IS NOT NULL AND winner_value IS NOT NULL")
@@ -75,7 +75,7 @@ def versus_winner_profile(dataset: DataFrame) -> DataFrame:
     return (
         with_running_totals(values, ["metric"], at_nine_decimals("-value"), ["winners"], ENTRY_KEYS)
         .join(profile.hint("broadcast"), "metric")
-        .join(usual, own)
+        .transform(lookup, usual, own)
         .selectExpr(
             *ENTRY_KEYS,
             "metric",

@@ -6,101 +6,9 @@ set against the field's median on the same lap of the same race, leaving out pit
 
 from pyspark.sql import DataFrame
 
-from lapwright.domain import ENTRY, MIN_SAMPLE_LAPS, RACE, RACE_LAP, STOPPAGE_RATIO
-from lapwright.functions.numeric import percent, percent_delta, small_median, sorted_median
-from lapwright.functions.sql import named, one_row_each
-from lapwright.operators.frames import union_all
-from lapwright.operators.quantiles import describe, histogram
-
-# The most lap rows of one race that a task is asked to hold. A real race has a few thousand.
-MAX_RACE_ROWS = 200_000
-
-BASELINE_COLUMNS = [
-    *ENTRY,
-    "lap",
-    "lap_time_seconds",
-    "pit_stop",
-    "race_median",
-    "lap_median",
-    "clean_median",
-    "drivers_on_lap",
-]
-
-
-def lap_baselines(laps: DataFrame, pit_stops: DataFrame, max_race_rows: int = MAX_RACE_ROWS) -> DataFrame:
-    """Every lap with its ``pit_stop`` flag and the exact medians that it is judged against.
-
-    ``race_median`` covers the race, ``lap_median`` the field on that lap number, and ``clean_median`` those of the
-    field who didn't stop on it. If no race exceeds ``max_race_rows``, which a scan of two columns tells, all of this
-    takes a single shuffle. Otherwise a slower plan is used that splits races over tasks.
-    """
-    races_are_small = laps.groupBy(*RACE).count().where(f"count > {max_race_rows}").isEmpty()
-    plan = _baselines_race_by_race if races_are_small else _baselines_across_tasks
-    return plan(laps, pit_stops).selectExpr(*BASELINE_COLUMNS)
-
-
-def _baselines_race_by_race(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Stops travel with the laps instead of being joined, and the output stays partitioned by race."""
-    rows = union_all(
-        [
-            laps.selectExpr(*ENTRY, "lap", "lap_time_seconds", "false AS is_stop"),
-            pit_stops.selectExpr(*ENTRY, "lap", "true AS is_stop"),
-        ]
-    )
-    stayed_out = "filter(cars, car -> car.lap_time_seconds IS NOT NULL AND NOT array_contains(stopped, car.driver_id))"
-    race_laps = (
-        rows.repartition(*RACE)
-        .groupBy(*RACE_LAP)
-        .agg(
-            *named(
-                cars="collect_list(if(is_stop, NULL, struct(driver_id, lap_time_seconds)))",
-                stopped="collect_set(if(is_stop, driver_id, NULL))",
-                times="sort_array(collect_list(lap_time_seconds))",
-            )
-        )
-        .selectExpr("*", f"if(size(stopped) = 0, times, sort_array({stayed_out}.lap_time_seconds)) AS clean_times")
-    )
-    lap_summary = f"""struct(lap, cars, stopped, {sorted_median("times")} AS lap_median,
-        {sorted_median("clean_times")} AS clean_median)"""
-    return (
-        race_laps.groupBy(*RACE)
-        .agg(*named(race_laps=f"collect_list({lap_summary})", race_times="sort_array(flatten(collect_list(times)))"))
-        .selectExpr(*RACE, f"{sorted_median('race_times')} AS race_median", "race_laps")
-        .selectExpr("* EXCEPT (race_laps)", "inline(race_laps)")
-        .selectExpr("*", "bigint(size(cars)) AS drivers_on_lap")
-        .selectExpr("* EXCEPT (cars)", "inline(cars)")
-        .selectExpr("*", "array_contains(stopped, driver_id) AS pit_stop")
-    )
-
-
-def _baselines_across_tasks(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """All three medians come from one run of the distributed percentile, and are joined back lap by lap."""
-    stops = pit_stops.select(*ENTRY, "lap").distinct().selectExpr("*", "true AS stopped")
-    rows = laps.join(stops, [*ENTRY, "lap"], "left").selectExpr(
-        *ENTRY, "lap", "lap_time_seconds", "stopped IS NOT NULL AS pit_stop"
-    )
-    scopes = one_row_each(
-        [
-            {"scope": "'race'", "lap": "int(NULL)", "value": "lap_time_seconds"},
-            {"scope": "'lap'", "lap": "lap", "value": "lap_time_seconds"},
-            {"scope": "'clean'", "lap": "lap", "value": "if(pit_stop, NULL, lap_time_seconds)"},
-        ]
-    )
-    group = [*RACE_LAP, "scope"]
-    medians = describe(histogram(rows.selectExpr(*RACE, scopes), group), group)
-    by_race = medians.where("scope = 'race'").selectExpr(*RACE, "p50 AS race_median")
-    by_lap = (
-        medians.where("scope != 'race'")
-        .groupBy(*RACE_LAP)
-        .agg(
-            *named(
-                lap_median="max(if(scope = 'lap', p50, NULL))",
-                clean_median="max(if(scope = 'clean', p50, NULL))",
-                drivers_on_lap="max(n + null_rows)",
-            )
-        )
-    )
-    return rows.join(by_lap.join(by_race, RACE), RACE_LAP)
+from lapwright.domain import ENTRY, MIN_SAMPLE_LAPS, STOPPAGE_RATIO
+from lapwright.functions.numeric import percent, percent_delta, small_median
+from lapwright.functions.sql import named
 
 
 def is_stoppage(ratio: float = STOPPAGE_RATIO) -> str:
@@ -114,7 +22,7 @@ def comparable_delta() -> str:
 
 
 def lap_pace(baselines: DataFrame, stoppage_ratio: float = STOPPAGE_RATIO) -> DataFrame:
-    """Each lap with its flags and ``pace_delta_pct``. Where the field has no time, the flags are unknown: null."""
+    """``lap_baselines`` with flags and ``pace_delta_pct``. Where the field has no time, the flags are null."""
     return baselines.selectExpr(
         *ENTRY,
         "lap",

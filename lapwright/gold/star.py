@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from lapwright.domain import ENTRY, ENTRY_KEYS, RACE
 from lapwright.gold import dimensions, measures, pace
+from lapwright.gold.baselines import lap_baselines
 from lapwright.gold.stints import race_stints
+from lapwright.operators.frames import lookup
 from lapwright.operators.numbering import number_rows
 from lapwright.runtime import concurrently, materialise, shared_property, stage
 from lapwright.silver import crosswalk as crosswalks
@@ -63,14 +65,14 @@ _WEATHER_ORDER = ["season", "weather_time_seconds", "event_date", "session_code"
 
 def listed(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows whose race is in the calendar; the star schema holds no others."""
-    return rows.join(calendar.select(*RACE).distinct(), RACE, "left_semi")
+    return lookup(rows, calendar.select(*RACE).distinct(), RACE, "left_semi")
 
 
 def measured_results(silver: Silver) -> DataFrame:
     """The central fact's rows and measures under their natural keys, for jobs that need no surrogate keys."""
     return measures.entry_measures(
         listed(silver.results, silver.calendar).selectExpr(*ENTRY, *measures.RESULT_COLUMNS),
-        pace.lap_pace(pace.lap_baselines(silver.laps, silver.pit_stops)),
+        pace.lap_pace(lap_baselines(silver.laps, silver.pit_stops)),
         measures.classified_stops(silver.pit_stops),
         race_stints(silver.tyres, crosswalks.build(silver.tyres, silver.results)),
         ENTRY,
@@ -163,7 +165,7 @@ class Star:
 
     @shared_property
     def paced_laps(self) -> DataFrame:
-        return pace.lap_pace(pace.lap_baselines(self.silver.laps, self.silver.pit_stops))
+        return pace.lap_pace(lap_baselines(self.silver.laps, self.silver.pit_stops))
 
     @shared_property
     def classified_stops(self) -> DataFrame:

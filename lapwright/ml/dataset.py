@@ -13,6 +13,7 @@ from lapwright.gold.star import DIMENSIONS, Star, measured_results
 from lapwright.gold.stints import stint_features
 from lapwright.ml.features import BASE_COLUMNS, DATASET_COLUMNS, LEAKING, MODEL_SEASONS, ROW_KEY, TARGET
 from lapwright.operators.checks import Check, CheckFailed, never, require, require_columns, unique
+from lapwright.operators.frames import lookup
 from lapwright.runtime import concurrently, materialise
 from lapwright.sources.files import write_table
 from lapwright.sources.tables import Silver, table_path
@@ -34,7 +35,7 @@ def from_gold(
         .selectExpr("*", _WON)
         .join(stint_features(gold["fact_stints"], ENTRY_KEYS).drop("stint_count", "compound_count"), ENTRY_KEYS, "left")
         .join(races.select("race_key", *RACE, "race_name"), "race_key")
-        .join(climate_features(gold["fact_weather"], ["race_key"]), "race_key", "left")
+        .transform(lookup, climate_features(gold["fact_weather"], ["race_key"]), ["race_key"])
         .join(gold["dim_driver"].select("driver_key", "full_name"), "driver_key", "left")
         .join(gold["dim_team"].select("team_key", "constructor_name"), "team_key", "left")
         .selectExpr(*DATASET_COLUMNS)
@@ -44,7 +45,7 @@ def from_gold(
 def feature_rows(silver: Silver, seasons: Iterable[int] = MODEL_SEASONS) -> DataFrame:
     """The dataset's features and target under natural keys. This is all that the feature reports need."""
     recent = silver.in_seasons(seasons)
-    rows = measured_results(recent).join(climate_features(recent.weather, RACE), RACE, "left").selectExpr("*", _WON)
+    rows = lookup(measured_results(recent), climate_features(recent.weather, RACE), RACE).selectExpr("*", _WON)
     return rows.selectExpr("driver_id", *(column for column in DATASET_COLUMNS if column in rows.columns))
 
 

@@ -76,7 +76,7 @@ def evaluate_holdout(development: DataFrame, test: DataFrame, folder: str, model
     """Write the predictions, metrics and race picks of the test rows; without a ``model``, train the final forest."""
     require([no_shared_race(development, test)])
     model = model or WinModel.train(development, FINAL_FOREST)
-    predictions = materialise(evaluation.with_race_rank(evaluation.with_decision(model.predict(test))))
+    predictions = evaluation.with_race_rank(evaluation.with_decision(materialise(model.predict(test))))
     reports = {
         "holdout_predictions": predictions,
         "holdout_metrics": evaluation.metrics(predictions),

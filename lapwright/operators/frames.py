@@ -46,10 +46,19 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return df.selectExpr("*", f"row_number() {over(key, order)} AS _place").where("_place = 1").drop("_place")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join in which null equals null.
+def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which null equals null.
 
     The result also holds the key as the struct ``_key``; a window over it needs no further shuffle.
     """
     packed = f"{struct(key)} AS _key"
-    return left.selectExpr("*", packed).join(right.selectExpr(packed, f"* EXCEPT ({', '.join(key)})"), "_key")
+    return left.selectExpr("*", packed).join(right.selectExpr(packed, f"* EXCEPT ({', '.join(key)})"), "_key", how)
+
+
+def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a ``summary`` that was just grouped by ``key``, where one key may hold a large share of the rows.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a plain join would reuse
+    the partitioning of the grouping instead. Packing the key prevents that. Null equals null.
+    """
+    return join_null_safe(rows, summary, key, how).drop("_key")

@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwright.functions.sql import literal
+from lapwright.functions.sql import literal, named
+from lapwright.operators.frames import lookup
 from lapwright.runtime import materialise
 
 # ``monotonically_increasing_id`` holds the partition in its upper bits and the row in its lower 33.
@@ -28,3 +29,10 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     sizes = dict(placed.groupBy(F.expr(_PARTITION)).count().collect())
     starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1))
     return placed.selectExpr(f"{literal(starts)}[{_PARTITION}] + {_ROW_IN_PARTITION} AS {name}", "* EXCEPT (_position)")
+
+
+def number_within(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """``df`` with a last column ``name`` that counts from 1 within each group, however large the group is."""
+    numbered = number_rows(df, [*by, *order], "_number")
+    starts = numbered.groupBy(*by).agg(*named(_start="min(_number)"))
+    return lookup(numbered, starts, by).selectExpr("* EXCEPT (_number, _start)", f"_number - _start + 1 AS {name}")

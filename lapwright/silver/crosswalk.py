@@ -112,8 +112,11 @@ def driver_ids(crosswalk: DataFrame) -> DataFrame:
 
 
 def race_rows_by_driver(timing_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The race-session rows of the timing feed whose driver is known, with ``driver_id``."""
-    return timing_rows.where(IN_RACE_SESSION).join(driver_ids(crosswalk), TIMING_CODE)
+    """The race-session rows of the timing feed whose driver is known, with ``driver_id``.
+
+    Tyre files compress so well that Spark, going by their size, would otherwise broadcast the larger side.
+    """
+    return timing_rows.where(IN_RACE_SESSION).join(driver_ids(crosswalk).hint("shuffle_hash"), TIMING_CODE)
 
 
 def coverage(tyres: DataFrame, results: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from lapwright.silver.datasets import LAPS
 from lapwright.silver.loading import read_entries, table_rows
 from lapwright.sources.files import write_table
 from lapwright.sources.partitioned import PartitionedTable
-from lapwright.sources.tables import LOGICAL_KEYS, Silver, table_path
+from lapwright.sources.tables import LOGICAL_KEYS, Silver, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +94,10 @@ def consolidate(spark: SparkSession, source: str, target: str, dataset: str | No
 
 
 def _consolidate_table(spark: SparkSession, name: str, source: str, target: str) -> tuple:
-    seasons = spark.read.parquet(table_path(source, name), mergeSchema=True)
+    """The table gets every column that any season has; one without rows has no files to tell, and the declared ones."""
+    seasons = read_table(spark, source, name)
+    if not seasons.isEmpty():
+        seasons = spark.read.parquet(table_path(source, name), mergeSchema=True)
     before = _census(seasons, LOGICAL_KEYS[name])
     if name in MUST_BE_UNIQUE and before.duplicate_groups:
         raise CheckFailed(f"{before.duplicate_groups} keys repeat")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lapwright.operators.frames import lookup
 from lapwright.runtime import cached
 from lapwright.sources.files import Folder
 
@@ -58,7 +59,7 @@ class PartitionedTable:
                 self.replace_groups(rows, key, rows)
         else:
             stale, fresh = groups.select(*key).distinct(), rows.selectExpr(*self.schema.names)
-            self.update(groups, lambda stored: stored.join(stale, key, "left_anti").unionByName(fresh))
+            self.update(groups, lambda stored: lookup(stored, stale, key, "left_anti").unionByName(fresh))
 
     def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the rows of ``touching`` fall in as ``change`` of their present rows.

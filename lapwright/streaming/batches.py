@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapwright.operators.frames import lookup
 from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable, partitions_of
 from lapwright.sources.tables import SCHEMAS
 
@@ -42,4 +43,4 @@ def log_and_recall(rows: DataFrame, path: str, batch_id: int, key: list[str]) ->
     """
     log = PartitionedTable(rows.sparkSession, path, rows.schema, BY_RACE_BLOCK | {"batch": str(batch_id)})
     log.replace_partitions(rows)
-    return log.read(partitions_of(rows, BY_RACE_BLOCK)).join(rows.select(*key).distinct(), key, "left_semi")
+    return lookup(log.read(partitions_of(rows, BY_RACE_BLOCK)), rows.select(*key).distinct(), key, "left_semi")

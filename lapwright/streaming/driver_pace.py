@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapwright.domain import ENTRY, RACE
-from lapwright.gold.pace import driver_pace, lap_baselines, lap_pace
+from lapwright.gold.baselines import lap_baselines
+from lapwright.gold.pace import driver_pace, lap_pace
+from lapwright.operators.frames import lookup
 from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable
 from lapwright.sources.tables import table_path
 from lapwright.streaming import batches
@@ -31,7 +33,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 def apply_batch(laps: DataFrame, batch_id: int, pit_stops: DataFrame, folder: str) -> None:
     """One late lap can move the medians of its whole race, so every race that the batch touches is recomputed."""
     history = batches.log_and_recall(laps, table_path(folder, "lap_log"), batch_id, RACE)
-    stops = pit_stops.join(laps.select(*RACE).distinct(), RACE, "left_semi")
+    stops = lookup(pit_stops, laps.select(*RACE).distinct(), RACE, "left_semi")
     pace = driver_pace(lap_pace(lap_baselines(history, stops)))
     _table(laps.sparkSession, folder).replace_groups(pace, RACE, laps)
 

@@ -18,16 +18,26 @@ def spark():
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep even tiny shuffles spread over several tasks, and join by shuffling, as large data would."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def many_partitions(configure):
+    """Keep even tiny shuffles spread over several tasks, and join by shuffling, as large data would."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

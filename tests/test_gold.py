@@ -4,6 +4,7 @@ import pytest
 
 from lapwright.analysis.pace import lap_context
 from lapwright.gold import pace, publishing
+from lapwright.gold.baselines import lap_baselines
 from lapwright.gold.star import TABLES, Star
 from lapwright.operators.checks import CheckFailed
 from lapwright.sources.tables import Silver
@@ -20,7 +21,7 @@ def test_pit_laps_and_stoppages_are_left_out_of_the_comparison(spark):
         for driver, time in zip("abc", field)
     ]
     stops = [{"driver_id": "c", "lap": 1, "stop": stop} for stop in (1, 2)] + [{"driver_id": "a", "stop": 1}]
-    baselines = pace.lap_baselines(table(spark, "lap_times", laps), table(spark, "pit_stops", stops))
+    baselines = lap_baselines(table(spark, "lap_times", laps), table(spark, "pit_stops", stops))
 
     flags = "lap", "collective_event", "comparable"
     assert tuples(pace.lap_pace(baselines).where("driver_id = 'a'"), *flags, "pace_delta_pct") == [
@@ -35,10 +36,11 @@ def test_pit_laps_and_stoppages_are_left_out_of_the_comparison(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_the_plan_for_oversized_races_gives_the_same_rows(spark, sample, tmp_path):
+@pytest.mark.parametrize("limit", [225, 8], ids=["oversized races", "oversized fields"])
+def test_the_plans_for_oversized_groups_give_the_same_rows(spark, sample, tmp_path, limit):
     for silver in (sample, Silver.open(spark, awkward_tables.write(str(tmp_path)))):
-        split = pace.lap_baselines(silver.laps, silver.pit_stops, max_race_rows=225)
-        assert_same_rows(split.toArrow(), pace.lap_baselines(silver.laps, silver.pit_stops).toArrow())
+        split = lap_baselines(silver.laps, silver.pit_stops, max_group_rows=limit)
+        assert_same_rows(split.toArrow(), lap_baselines(silver.laps, silver.pit_stops).toArrow())
 
 
 def test_publication_writes_all_tables_or_leaves_all_alone(sample, expected, tmp_path):

@@ -6,6 +6,8 @@ import pytest
 
 from lapwright.analysis import lap_times
 from lapwright.gold import pace
+from lapwright.gold.baselines import lap_baselines
+from lapwright.operators.frames import lookup
 from lapwright.silver.datasets import LAPS
 from lapwright.silver.loading import read_entries, table_rows
 from lapwright.sources.tables import read_table
@@ -21,14 +23,17 @@ def plan_of(capsys):
 
 
 def test_pace_takes_one_shuffle_and_no_join(sample, plan_of):
-    plan = plan_of(pace.driver_pace(pace.lap_pace(pace.lap_baselines(sample.laps, sample.pit_stops))))
+    plan = plan_of(pace.driver_pace(pace.lap_pace(lap_baselines(sample.laps, sample.pit_stops))))
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
     assert "race_name" not in plan
 
 
-def test_oversized_races_are_never_gathered(sample, plan_of):
-    assert "collect_list" not in plan_of(pace.lap_baselines(sample.laps, sample.pit_stops, max_race_rows=100))
+def test_oversized_races_are_taken_out_before_races_are_gathered(sample, plan_of):
+    plan = plan_of(lap_baselines(sample.laps, sample.pit_stops, max_group_rows=1000))
+    by_race = re.search(r"Exchange hashpartitioning\(season#\d+, round#\d+L, \d", plan).start()
+    by_lap = re.search(r"Exchange hashpartitioning\(season#\d+, round#\d+L, lap#", plan).start()
+    assert by_race < plan.index("LeftAnti") < by_lap < plan.index("LeftSemi")
 
 
 def test_a_lap_load_parses_and_shuffles_its_documents_once(spark, sample_dir, plan_of):
@@ -46,5 +51,15 @@ def test_exact_percentiles_scan_once_and_use_no_single_task(sample, plan_of):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_lookup_splits_a_hot_key(spark, configure, plan_of):
+    sizes = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    configure({f"spark.sql.adaptive.{size}": "10k" for size in sizes})
+    rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id % 1000, -1) AS race")
+    joined = lookup(rows, rows.groupBy("race").count(), ["race"])
+    assert len(joined.collect()) == 100_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_season_filter_reaches_the_scan(sample, plan_of):
     assert "PushedFilters: [In(season" in plan_of(sample.in_seasons([2019, 2020]).laps)
