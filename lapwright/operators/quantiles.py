@@ -47,15 +47,18 @@ def describe(
     bucketed = counts.selectExpr("*", f"{value_bucket(counts.sparkSession, 'value')} AS bucket")
 
     positions = {percentile_column(point): f"({point} * (n - 1) / 100)" for point in points}
-    wanted = " OR ".join(f"({at} > below - 1 AND {at} < below + filled)" for at in positions.values())
-    buckets = _bucket_summaries(bucketed, by).where(f"n = 0 OR {wanted}")
-    strategy = "broadcast" if fixed_groups else "shuffle_hash"
-    candidates = join_null_safe(bucketed, buckets.hint(strategy), [*by, "bucket"]).selectExpr(
-        "*", f"below + sum(weight) {over(['_key'], ['value'], UP_TO_HERE)} AS through"
-    )
-    return candidates.groupBy(*by).agg(
-        *named(**{name: f"first({name})" for name in STATISTICS}),
-        *named(**{name: _interpolated(at) for name, at in positions.items()}),
+
+    def is_wanted(start: str, end: str) -> str:
+        return " OR ".join(["n = 0", *(f"({at} > {start} - 1 AND {at} < {end})" for at in positions.values())])
+
+    buckets = _bucket_summaries(bucketed, by).where(is_wanted("below", "below + filled"))
+    return (
+        join_null_safe(bucketed, buckets.hint("broadcast" if fixed_groups else "shuffle_hash"), [*by, "bucket"])
+        .selectExpr("*", f"below + sum(weight) {over(['_key'], ['value'], UP_TO_HERE)} AS through")
+        .where(is_wanted("through - weight", "through"))
+        .groupBy(*by)
+        .agg(*named(**{name: f"max({name})" for name in STATISTICS}, found="collect_list(struct(through, value))"))
+        .selectExpr("* EXCEPT (found)", *(f"{_interpolated(at)} AS {name}" for name, at in positions.items()))
     )
 
 
@@ -110,7 +113,6 @@ def _bucket_summaries(bucketed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _interpolated(position: str) -> str:
-    """Aggregate: the value at a fractional position, counted from 0."""
-    lower = f"min(if(through > floor({position}), value, NULL))"
-    upper = f"min(if(through > ceil({position}), value, NULL))"
-    return f"{lower} + first({position} % 1) * ({upper} - {lower})"
+    """The value at a fractional position, counted from 0, from the values ``found`` on either side of it."""
+    lower, upper = (f"array_min(filter(found, it -> it.through > {to}({position})).value)" for to in ("floor", "ceil"))
+    return f"{lower} + ({position} % 1) * ({upper} - {lower})"

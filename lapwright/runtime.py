@@ -19,6 +19,9 @@ SESSION_SETTINGS = {
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs, folds and batches share many plan fragments; the default of 100 would recompile them all the time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _CHECKPOINT_SETUP = threading.Lock()
