@@ -15,7 +15,7 @@ from lapwright.gold.pace import comparable_delta, sample_size
 from lapwright.operators.checks import guard
 from lapwright.operators.frames import union_all
 from lapwright.operators.quantiles import describe, histogram, percentile_column
-from lapwright.runtime import materialise
+from lapwright.runtime import materialise, stage
 
 STOPPAGE_DELTA_PCT = 100 * (STOPPAGE_RATIO - 1)
 DELTA_THRESHOLDS = (5, 10, 20, 30, 40, 50, 75, 100)
@@ -131,22 +131,28 @@ def trimmed_summary(laps: DataFrame, pit_stops: DataFrame, context: DataFrame) -
             context.selectExpr("'pace_delta' AS measure", "season", "pace_delta_pct AS value"),
         ]
     )
-    counts = materialise(histogram(values.where("value IS NOT NULL"), ["measure", "season"]))
+    group = ["measure", "season"]
+    counts = stage(histogram(values.where("value IS NOT NULL"), group))
     limits = materialise(
         describe(counts, ["measure"], (1, 99), fixed_groups=True).selectExpr(
             "measure", "if(measure = 'pace_delta', p01, NULL) AS lower_limit", "p99 AS upper_limit"
         )
-    )
+    ).hint("broadcast")
     value, lower, upper = map(at_nine_decimals, ("value", "lower_limit", "upper_limit"))
-    group = ["measure", "season", "lower_limit", "upper_limit"]
-    trimmed = counts.join(limits.hint("broadcast"), "measure").selectExpr(
+    trimmed = counts.join(limits, "measure").selectExpr(
         *group, f"if({value} < {lower} OR {value} > {upper}, NULL, value) AS value", "weight"
     )
-    return describe(trimmed, group, fixed_groups=True).selectExpr(
-        *group,
-        "n AS kept",
-        "null_rows AS trimmed",
-        "min_value AS kept_min",
-        "p50 AS kept_median",
-        "max_value AS kept_max",
+    return (
+        describe(trimmed, group, fixed_groups=True)
+        .join(limits, "measure")
+        .selectExpr(
+            *group,
+            "lower_limit",
+            "upper_limit",
+            "n AS kept",
+            "null_rows AS trimmed",
+            "min_value AS kept_min",
+            "p50 AS kept_median",
+            "max_value AS kept_max",
+        )
     )

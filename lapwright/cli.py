@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwright.analysis import winners
+from lapwright.analysis import scenarios, winners
 from lapwright.catalog import QUERIES
 from lapwright.gold import publishing
 from lapwright.gold.star import Star
@@ -29,6 +29,7 @@ from lapwright.plans import analysis_report, bronze_to_gold, win_model
 from lapwright.runtime import session_builder
 from lapwright.silver import loading, maintenance
 from lapwright.silver.datasets import DATASETS
+from lapwright.sources.documents import read_document_files
 from lapwright.sources.files import Folder, write_report, write_table
 from lapwright.sources.tables import LOGICAL_KEYS, Silver, read_table, table_path
 from lapwright.streaming import batches, driver_pace, lap_pages, page_progress, results
@@ -57,9 +58,13 @@ def _bronze(spark: SparkSession, args: Namespace) -> BronzeFolder:
 
 
 def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The documents landed in the lake, and those among the inputs if there are any."""
-    has_earlier = Folder(spark, table_path(args.inputs, "bronze_documents")).has()
-    return _bronze(spark, args).read(read_table(spark, args.inputs, "bronze_documents") if has_earlier else None)
+    """The documents landed in the lake, and those among the inputs: a table, a folder of JSON files, or both."""
+    elsewhere = []
+    if Folder(spark, table_path(args.inputs, "bronze_documents")).has():
+        elsewhere.append(read_table(spark, args.inputs, "bronze_documents"))
+    if Folder(spark, args.inputs).has("documents"):
+        elsewhere.append(read_document_files(spark, f"{args.inputs}/documents"))
+    return _bronze(spark, args).read(*elsewhere)
 
 
 def _plan(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,6 +134,12 @@ def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
     return comparison
 
 
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """score hypothetical combinations of grid slot, pace and pit time"""
+    given = spark.read.csv(args.scenarios, header=True, inferSchema=True)
+    return write_table(scenarios.score(given), table_path(args.output, "scenario_scores"))
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """build the model dataset, compare models, and save the final forest"""
     return win_model.run(spark, args.gold, args.output, args.test_seasons, args.circuit, GRID if args.search else ())
@@ -188,6 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--sections", nargs="+", choices=analysis_report.SECTIONS, default=analysis_report.SECTIONS)
     report.add_argument("--circuit", **circuit)
     command("compare", _compare, "gold", "output").add_argument("--name", help="keep drivers whose name contains this")
+    score = command("score", _score, "output")
+    score.add_argument("scenarios", help="CSV with the columns grid, pace_pct and pit_median_seconds")
 
     train = command("train", _train, "gold", "output")
     train.add_argument("--test-seasons", nargs="+", type=int, default=TEST_SEASONS)

@@ -19,11 +19,14 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of counts and ranges. Detail rows exceed the central totals by those of drivers without a result."""
     central, laps, stops, stints = (tables[name] for name in PROFILED_TABLES)
     values = union_all(
-        [melt(central, [], ["pace_pct", "pace_coverage_pct"], "measure"), melt(stops, [], ["duration_seconds"], "measure")]
+        [
+            melt(central, [], ["pace_pct", "pace_coverage_pct"], "measure"),
+            melt(stops, [], ["duration_seconds"], "measure"),
+        ]
     )
     summaries = union_all(
         [
-            describe(histogram(values, ["measure"]), ["measure"]),
+            describe(histogram(values, ["measure"]), ["measure"], fixed_groups=True),
             central.selectExpr(
                 "count(*) AS driver_races",
                 "count(pace_pct) AS with_pace",
@@ -37,7 +40,9 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             ),
             laps.selectExpr("count(*) AS lap_rows"),
             stops.selectExpr(
-                "count(*) AS pit_rows", "count_if(conventional) AS conventional_stops", "count_if(extreme) AS extreme_stops"
+                "count(*) AS pit_rows",
+                "count_if(conventional) AS conventional_stops",
+                "count_if(extreme) AS extreme_stops",
             ),
             stints.selectExpr("count(*) AS stint_rows"),
         ]

@@ -34,10 +34,9 @@ class BronzeFolder:
         )
         self._table(dataset).replace_groups(rows, SESSION)
 
-    def read(self, earlier: DataFrame | None = None) -> DataFrame:
-        """All documents in the folder, together with ``earlier`` ones that are kept elsewhere."""
-        landed = [self._table(dataset).read() for dataset in BODIES]
-        return union_all(landed if earlier is None else [*landed, _with_session(earlier)])
+    def read(self, *elsewhere: DataFrame) -> DataFrame:
+        """All documents in the folder, together with any that are kept ``elsewhere``."""
+        return union_all([*(self._table(dataset).read() for dataset in BODIES), *map(_with_session, elsewhere)])
 
     def _table(self, dataset: str) -> PartitionedTable:
         schema = f"{SCHEMAS['bronze_documents']}, session_code STRING"

@@ -33,13 +33,14 @@ def page(offset: str, next_offset: str, total: str, race: str) -> str:
 
 def downloads(responses: DataFrame, dataset: str, schema: str) -> DataFrame:
     """One row per race that was asked for, with ``pages``: the latest usable page of each offset, by offset."""
+    as_page = page("page_offset", "try_add(body_offset, body_limit)", "body_total", FIRST_RACE)
     pages = parse_pages(responses.where(is_in("dataset", [dataset])), schema).selectExpr(
         *RACE,
         "circuit_id",
         "page_offset",
         "fetched_at",
         "page_id",
-        f"if(usable, {page('page_offset', 'try_add(body_offset, body_limit)', 'body_total', FIRST_RACE)}, NULL) AS page",
+        f"if(usable, {as_page}, NULL) AS page",
     )
     latest = first_per_key(pages, [*RACE, "page_offset"], ["page IS NULL", *NEWEST_RESPONSE])
     return latest.groupBy(*RACE).agg(*named(circuit_id="min(circuit_id)", pages="sort_array(collect_list(page))"))

@@ -15,7 +15,7 @@ from lapwright.operators.frames import literal_rows
 from lapwright.runtime import concurrently
 from lapwright.silver.datasets import LAPS
 from lapwright.silver.loading import read_entries, table_rows
-from lapwright.sources.files import write_table
+from lapwright.sources.files import Folder, write_table
 from lapwright.sources.partitioned import PartitionedTable
 from lapwright.sources.tables import LOGICAL_KEYS, Silver, read_table, table_path
 
@@ -77,6 +77,8 @@ def consolidate(spark: SparkSession, source: str, target: str, dataset: str | No
     """
     if dataset is not None and dataset not in LOGICAL_KEYS:
         raise ValueError(f"unknown dataset {dataset!r}; choose from {', '.join(LOGICAL_KEYS)}")
+    if Folder(spark, source).uri == Folder(spark, target).uri:
+        raise CheckFailed("consolidating into the source folder would overwrite the tables while they are read")
     failures: dict[str, Exception] = {}
 
     def attempt(name: str) -> tuple | None:

@@ -3,7 +3,7 @@
 Every leaf is declared as text and typed afterwards, so a junk value costs one field rather than its document.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.domain import RACE
 from lapwright.functions.sql import is_in, literal
@@ -78,6 +78,21 @@ def timings(laps: str) -> str:
     return concatenated(f"transform({laps}, lap -> transform(lap.Timings, timing -> {timing}))")
 
 
+def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON files as rows of ``bronze_documents``, one per file, whether on one line or indented.
+
+    They lie in ``dataset=…/season=…/round=…/circuit_id=…`` below ``folder``; of several, the last modified is current.
+    """
+    layout = "value STRING, dataset STRING, season INT, round BIGINT, circuit_id STRING"
+    files = spark.read.schema(layout).text(folder, wholetext=True, pathGlobFilter="*.json")
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS doc_id",
+        *("dataset", "season", "round", "circuit_id"),
+        "_metadata.file_modification_time AS landed_at",
+        "value AS body",
+    )
+
+
 def parse_bodies(df: DataFrame, schema: str) -> DataFrame:
     """Add ``doc``: ``body`` read under ``schema``, or null unless it is exactly one complete JSON object.
 

@@ -11,6 +11,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which is the same however the path was written."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether the folder holds ``name``; without a name, whether it exists."""
         return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))

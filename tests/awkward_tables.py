@@ -29,14 +29,18 @@ def write(folder: str, seed: int = 7) -> str:
 
 
 def _session(chance: random.Random, season: int) -> dict:
-    header = {"circuit": "Ring", "event_name": "Ring Trophy", "event_location": "Here", "event_date": date(season, 5, 1)}
-    return header | {"session_code": chance.choice("RRRRRRS")}
+    header = {"circuit": "Ring", "event_name": "Ring Trophy", "event_location": "Here"}
+    return header | {"event_date": date(season, 5, 1), "session_code": chance.choice("RRRRRRS")}
 
 
 def _calendar(chance: random.Random, season: int) -> list[dict]:
     days = [None, date(season, 5, 1), date(season, 5, 2)]
     return [
-        {"race_date": chance.choice(days), "race_name": chance.choice([None, "A", "a"]), "race_time": chance.choice("12")}
+        {
+            "race_date": chance.choice(days),
+            "race_name": chance.choice([None, "A", "a"]),
+            "race_time": chance.choice("12"),
+        }
         for _ in range(chance.randint(1, 3))
     ]
 
@@ -76,9 +80,10 @@ def _laps(chance: random.Random, season: int) -> list[dict]:
 
 
 def _pit_stops(chance: random.Random, season: int) -> list[dict]:
+    laps = [None, 3, 3, 4, 9, 99]
     durations = [None, 0.0, 22.5, 23.0, 23.1, 23.9, 60.0, 60.001, 900.0]
     return [
-        {"driver_id": driver, "stop": stop, "lap": chance.choice([None, 3, 3, 4, 9, 99]), "duration": chance.choice(durations)}
+        {"driver_id": driver, "stop": stop, "lap": chance.choice(laps), "duration": chance.choice(durations)}
         for driver in [*DRIVERS, "stranger"]
         for stop in range(1, chance.randint(1, 5))
     ]

@@ -36,7 +36,9 @@ def envelope(race: dict | None, offset: int = 0, limit: int = 100, total: int |
 
 
 def results_body(*drivers: str | None, laps: int = 2) -> str:
-    entries = [{"position": str(at), "laps": str(laps), "Driver": {"driverId": who}} for at, who in enumerate(drivers, 1)]
+    entries = [
+        {"position": str(at), "laps": str(laps), "Driver": {"driverId": who}} for at, who in enumerate(drivers, 1)
+    ]
     return envelope({"Results": entries}, total=len(entries))
 
 

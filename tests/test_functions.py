@@ -41,7 +41,8 @@ def test_normalised_names_agree_with_unicode_decomposition(spark):
     alphabets = ["".join(map(chr, range(start, start + 256))) for start in (0xA0, 0x1E00, 0x2100, 0xFB00, 0x1D400)]
     names = ["São  Paulo ", "São\tPAULO", "ﬁnal Ｌap", "Łódź ß", "東京", "", *alphabets]
     in_ascii = [unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode() for name in names]
-    assert evaluate(spark, normalised_name, [*names, None]) == [*(" ".join(name.lower().split()) for name in in_ascii), ""]
+    wanted = [" ".join(name.lower().split()) for name in in_ascii]
+    assert evaluate(spark, normalised_name, [*names, None]) == [*wanted, ""]
 
 
 def test_text_literals_survive_the_trip_through_sql(spark):

@@ -110,7 +110,8 @@ def test_asof_join_takes_the_latest_row_within_the_tolerance(spark, tolerance):
     offered = {"a": [-20, -1, 0, 8, 9, 31], "b": [16], "c": []}
     probes = [(key, time) for key in offered for time in range(-25, 45)]
     offers = [(key, time) for key, times in offered.items() for time in [*times, None]]
-    left, right = literal_rows(spark, probes, "k STRING, asked BIGINT"), literal_rows(spark, offers, "k STRING, seen BIGINT")
+    left = literal_rows(spark, probes, "k STRING, asked BIGINT")
+    right = literal_rows(spark, offers, "k STRING, seen BIGINT")
     assert tuples(asof_join(left, right, ["k"], "asked", "seen", tolerance)) == [
         (key, time, max((seen for seen in offered[key] if 0 <= time - seen <= tolerance), default=None))
         for key, time in probes

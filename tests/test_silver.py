@@ -1,11 +1,13 @@
 """Loading made-up documents, some of them deliberately broken, and maintaining the stored tables."""
 
 import json
+import os
 
 import pytest
 
 from lapwright.operators.checks import CheckFailed, run_checks
 from lapwright.silver import crosswalk, datasets, gate, loading, maintenance
+from lapwright.sources.documents import read_document_files
 from lapwright.sources.tables import Silver, table_path
 from tests.builders import document, envelope, lap, results_body, table, tuples
 
@@ -44,6 +46,17 @@ def test_a_load_quarantines_faults_and_a_rerun_replaces_only_its_seasons(spark,
     assert faults == [(5, "no_records")]
 
 
+def test_json_files_load_like_stored_documents(spark, tmp_path):
+    folder = tmp_path / "dataset=results/season=2020/round=3/circuit_id=ring"
+    folder.mkdir(parents=True)
+    (folder / "notes.txt").write_text("no document")
+    for age, driver in enumerate(["newer", "older"]):
+        (folder / f"{driver}.json").write_text(json.dumps(json.loads(results_body(driver)), indent=2))
+        os.utime(folder / f"{driver}.json", (0, 1_700_000_000 - age))
+    entries = loading.read_entries(datasets.RESULTS, read_document_files(spark, str(tmp_path)))
+    assert tuples(entries, "season", "round", "driver_id") == [(2020, 3, "newer")]
+
+
 def test_the_gate_gives_the_first_reason_that_applies(spark, tmp_path):
     cases = [
         ({}, None),
@@ -83,7 +96,8 @@ def test_a_refresh_replaces_delivered_races_whole_and_can_be_repeated(spark, tmp
     for _ in range(2):
         maintenance.seed_laps(laps, table(spark, "lap_times", stored))
         maintenance.refresh_laps(laps, table(spark, "bronze_documents", documents))
-        assert tuples(laps.read(), "round", "driver_id", "refreshed") == [(1, "c", True), (2, "a", False), (2, "b", False)]
+        rows = tuples(laps.read(), "round", "driver_id", "refreshed")
+        assert rows == [(1, "c", True), (2, "a", False), (2, "b", False)]
 
 
 def test_consolidation_refuses_repeated_stops_but_finishes_the_other_tables(spark, tiny_dir, tmp_path):
@@ -106,6 +120,11 @@ def test_consolidation_matches_columns_by_name(spark, tmp_path):
     assert tuples(whole, "season", "race_name", "circuit_id") == [(2019, "Old", None), (2020, "New", "ring")]
 
 
+def test_consolidation_never_writes_over_its_source(spark, tmp_path):
+    with pytest.raises(CheckFailed, match="source folder"):
+        maintenance.consolidate(spark, str(tmp_path), f"file:{tmp_path}/other/../")
+
+
 def test_a_strict_crosswalk_is_not_written_while_codes_are_unmatched(spark, sample, tmp_path):
     with pytest.raises(CheckFailed, match="all_codes_matched"):
         crosswalk.publish(sample.tyres, sample.results, str(tmp_path), require_full_match=True)
