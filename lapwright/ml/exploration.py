@@ -8,7 +8,7 @@ from lapwright.functions.numeric import percent
 from lapwright.functions.sql import array, literal, named, one_row_each
 from lapwright.ml.features import CATEGORICAL, NUMERIC, ROW_KEY, SOURCE_GROUPS, TARGET
 from lapwright.operators.correlation import Pair, correlations
-from lapwright.operators.frames import literal_rows, melt, with_total
+from lapwright.operators.frames import literal_rows, melt, union_all, with_total
 from lapwright.operators.quantiles import describe, histogram
 
 REDUNDANT_FROM = 0.70
@@ -26,25 +26,20 @@ _OUTCOMES = {
 
 def structure(dataset: DataFrame) -> DataFrame:
     """The dataset's size, repeated keys and class balance per season, and overall under a null season."""
-    return (
-        with_total(dataset.selectExpr("*", "season AS own_season"), "season")
-        .groupBy("season")
-        .agg(
-            *named(
-                row_count="count(*)",
-                seasons="count(DISTINCT own_season)",
-                races="count(DISTINCT race_key)",
-                drivers="count(DISTINCT driver_key)",
-                repeated_driver_races="count(*) - count(DISTINCT struct(race_key, driver_key))",
-                repeated_keys=f"count(*) - count(DISTINCT struct({ROW_KEY}))",
-                null_targets=f"count_if({TARGET} IS NULL)",
-                **_OUTCOMES,
-                column_count=literal(len(dataset.columns)),
-                has_target=literal(TARGET in dataset.columns),
-                has_position=literal("finish_position" in dataset.columns),
-            )
-        )
+    summary = named(
+        row_count="count(*)",
+        seasons="count(DISTINCT season)",
+        races="count(DISTINCT race_key)",
+        drivers="count(DISTINCT driver_key)",
+        repeated_driver_races="count(*) - count(DISTINCT struct(race_key, driver_key))",
+        repeated_keys=f"count(*) - count(DISTINCT struct({ROW_KEY}))",
+        null_targets=f"count_if({TARGET} IS NULL)",
+        **_OUTCOMES,
+        column_count=literal(len(dataset.columns)),
+        has_target=literal(TARGET in dataset.columns),
+        has_position=literal("finish_position" in dataset.columns),
     )
+    return union_all([dataset.groupBy("season").agg(*summary), dataset.agg(*summary)])
 
 
 def coverage_by_season(rows: DataFrame, low_pct: float = LOW_COVERAGE_PCT) -> DataFrame:

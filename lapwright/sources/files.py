@@ -14,7 +14,7 @@ class Folder:
     @property
     def uri(self) -> str:
         """The full address, which is the same however the path was written."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
 
     def has(self, name: str = "") -> bool:
         """Whether the folder holds ``name``; without a name, whether it exists."""

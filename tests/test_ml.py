@@ -81,7 +81,7 @@ def test_training_refuses_leaking_columns_and_too_few_races(development):
     with pytest.raises(CheckFailed, match="forbidden columns: finish_position"):
         WinModel.train(development.selectExpr("*", "1 AS finish_position"), SMALL_FOREST)
     two_races = development.join(development.select("race_key").distinct().orderBy("race_key").limit(2), "race_key")
-    with pytest.raises(CheckFailed, match="needs 3 development races, found 2"):
+    with pytest.raises(CheckFailed, match="needs 3 or more development races, found 2"):
         training.out_of_fold(two_races, [SMALL_FOREST], NUMERIC)
 
 
