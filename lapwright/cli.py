@@ -14,10 +14,7 @@ from lapwright.catalog import QUERIES
 from lapwright.gold import publishing
 from lapwright.gold.star import Star
 from lapwright.landing.bronze import BronzeFolder
-from lapwright.landing.laps import land_laps
-from lapwright.landing.pit_stops import land_pit_stops
 from lapwright.landing.plan import landing_plan
-from lapwright.landing.results import land_results
 from lapwright.landing.sessions import land_sessions
 from lapwright.ml import dataset, evaluation
 from lapwright.ml.features import TEST_SEASONS
@@ -25,7 +22,7 @@ from lapwright.ml.models import GRID
 from lapwright.ml.serving import WinModel
 from lapwright.operators.checks import CheckFailed
 from lapwright.operators.frames import union_all
-from lapwright.plans import analysis_report, bronze_to_gold, win_model
+from lapwright.plans import analysis_report, bronze_to_gold, responses_to_silver, win_model
 from lapwright.runtime import session_builder
 from lapwright.silver import loading, maintenance
 from lapwright.silver.datasets import DATASETS
@@ -74,12 +71,8 @@ def _plan(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     """turn logged responses, and optionally timing sessions, into bronze documents"""
-    responses, bronze = read_table(spark, args.inputs, "api_pages"), _bronze(spark, args)
-    reports = [
-        land_results(responses, bronze).selectExpr("'results' AS dataset", "*"),
-        land_pit_stops(responses, bronze).selectExpr("'pit_stops' AS dataset", "*"),
-        land_laps(responses, _documents(spark, args), bronze).selectExpr("'laps' AS dataset", "*"),
-    ]
+    bronze = _bronze(spark, args)
+    reports = [responses_to_silver.land(read_table(spark, args.inputs, "api_pages"), _documents(spark, args), bronze)]
     if args.sessions:
         expected = read_table(spark, args.inputs, "expected_events")
         reports.append(land_sessions(Silver.open(spark, args.inputs), expected, _documents(spark, args), bronze))

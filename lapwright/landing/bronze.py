@@ -5,6 +5,7 @@ file system at scale. Read back, it has the columns of ``bronze_documents`` and
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwright.domain import SESSION
 from lapwright.functions.sql import literal
@@ -35,8 +36,12 @@ class BronzeFolder:
         self._table(dataset).replace_groups(rows, SESSION)
 
     def read(self, *elsewhere: DataFrame) -> DataFrame:
-        """All documents in the folder, together with any that are kept ``elsewhere``."""
-        return union_all([*(self._table(dataset).read() for dataset in BODIES), *map(_with_session, elsewhere)])
+        """All documents in the folder, together with any that are kept ``elsewhere``.
+
+        ``dataset`` is a constant of each part, so a filter on it spares the files of all other datasets.
+        """
+        landed = (self._table(dataset).read().withColumn("dataset", F.lit(dataset)) for dataset in BODIES)
+        return union_all([*landed, *map(_with_session, elsewhere)])
 
     def _table(self, dataset: str) -> PartitionedTable:
         schema = f"{SCHEMAS['bronze_documents']}, session_code STRING"

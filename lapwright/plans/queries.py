@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.domain import ENTRY, RACE
 from lapwright.plans import analysis_report as report
-from lapwright.plans import bronze_to_gold
+from lapwright.plans import bronze_to_gold, responses_to_silver
 from lapwright.runtime import workspace
 from lapwright.sources.tables import Silver, read_table
 
 
+def landing_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all logged responses, load what landed, and check that no entry was lost in between."""
+    responses, documents = read_table(spark, data_dir, "api_pages"), read_table(spark, data_dir, "bronze_documents")
+    return responses_to_silver.run(responses, documents, workspace(spark, "lake"))
+
+
 def bronze_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from bronze documents to gold, and return the published central fact with its natural keys."""
     gold = bronze_to_gold.run(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lapwright.functions.names import names_differ
 from lapwright.functions.parsing import whole_number
 from lapwright.operators.frames import union_all
-from lapwright.runtime import cached, concurrently, materialise
+from lapwright.runtime import concurrently, materialise
 from lapwright.sources.documents import current_documents, length
 from lapwright.sources.files import write_table
 from lapwright.sources.tables import table_path
@@ -54,15 +54,14 @@ def run_gate(documents: DataFrame, expected_events: DataFrame, folder: str) -> D
         )
         for dataset, records in RECORDS.items()
     )
-    with cached(judged):
-        verdicts = materialise(judged.select("dataset", "season", "round", "doc_id", "accepted", "reason", "records"))
-        accepted = judged.where("accepted").select(*documents.columns)
-        rejected = judged.where("NOT accepted").select(*documents.columns, "reason")
-        concurrently(
-            documents.sparkSession,
-            [
-                lambda: write_table(accepted, table_path(folder, "accepted_documents")),
-                lambda: write_table(rejected, table_path(folder, "rejected_documents")),
-            ],
-        )
-    return verdicts
+    judged = materialise(judged)
+    accepted = judged.where("accepted").select(*documents.columns)
+    rejected = judged.where("NOT accepted").select(*documents.columns, "reason")
+    concurrently(
+        documents.sparkSession,
+        [
+            lambda: write_table(accepted, table_path(folder, "accepted_documents")),
+            lambda: write_table(rejected, table_path(folder, "rejected_documents")),
+        ],
+    )
+    return judged.select("dataset", "season", "round", "doc_id", "accepted", "reason", "records")

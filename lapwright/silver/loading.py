@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lapwright.domain import RACE
 from lapwright.functions.sql import WHOLE_PARTITION, literal, named, over, struct
 from lapwright.operators.frames import union_all
-from lapwright.runtime import cached, concurrently, materialise
+from lapwright.runtime import concurrently, materialise
 from lapwright.silver import gate
 from lapwright.silver.datasets import DATASETS, Dataset, Repeats
 from lapwright.sources.documents import current_documents, length
@@ -129,28 +129,26 @@ def account(dataset: Dataset, entries: DataFrame) -> DataFrame:
 
 def load(dataset: Dataset, documents: DataFrame, expected_events: DataFrame | None, folder: str) -> DataFrame:
     """Write one dataset's table and quarantine, replacing the seasons it has rows for; return the stored table."""
-    with cached(read_entries(dataset, documents, expected_events)) as entries:
-        return _store(dataset, entries, folder).read()
+    return _store(dataset, materialise(read_entries(dataset, documents, expected_events)), folder).read()
 
 
 def load_all(
-    documents: DataFrame, expected_events: DataFrame, folder: str, names: Iterable[str] = DATASETS
+    documents: DataFrame, expected_events: DataFrame | None, folder: str, names: Iterable[str] = DATASETS
 ) -> DataFrame:
     """Run the loads side by side, and return their ``account``. A bad document stops nothing."""
 
     def load_and_account(dataset: Dataset) -> DataFrame:
-        with cached(read_entries(dataset, documents, expected_events)) as entries:
-            _store(dataset, entries, folder)
-            return materialise(account(dataset, entries))
+        entries = materialise(read_entries(dataset, documents, expected_events))
+        _store(dataset, entries, folder)
+        return account(dataset, entries)
 
     loads = [partial(load_and_account, DATASETS[name]) for name in names]
     return union_all(concurrently(documents.sparkSession, loads))
 
 
 def _store(dataset: Dataset, entries: DataFrame, folder: str) -> PartitionedTable:
-    """Counting fills the cache of ``entries`` first, so that the two writes don't both parse the documents."""
+    """The quarantine of every loaded season is replaced, so faults that have been mended leave it."""
     spark = entries.sparkSession
-    entries.count()
     rows, faults = table_rows(dataset, entries), quarantine_rows(entries)
     table = PartitionedTable(spark, table_path(folder, dataset.table), rows.schema)
     quarantine = PartitionedTable(spark, table_path(f"{folder}/quarantine", dataset.table), faults.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapwright.operators.frames import lookup
-from lapwright.runtime import cached
+from lapwright.runtime import materialise
 from lapwright.sources.files import Folder
 
 BY_SEASON = {"season": "season"}
@@ -54,12 +54,12 @@ class PartitionedTable:
         """
         if not self.folder.has():
             self._write(rows, self.folder.path, "dynamic")
-        elif groups is None:
-            with cached(rows):
-                self.replace_groups(rows, key, rows)
-        else:
-            stale, fresh = groups.select(*key).distinct(), rows.selectExpr(*self.schema.names)
-            self.update(groups, lambda stored: lookup(stored, stale, key, "left_anti").unionByName(fresh))
+            return
+        fresh = rows.selectExpr(*self.schema.names)
+        if groups is None:
+            groups = fresh = materialise(fresh)
+        stale = groups.select(*key).distinct()
+        self.update(groups, lambda stored: lookup(stored, stale, key, "left_anti").unionByName(fresh))
 
     def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the rows of ``touching`` fall in as ``change`` of their present rows.
