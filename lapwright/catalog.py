@@ -12,11 +12,12 @@ from lapwright.ml import queries as ml
 from lapwright.plans import queries as plans
 from lapwright.quality import queries as quality
 from lapwright.silver import queries as silver
+from lapwright.streaming import queries as streaming
 
 # A query is a public function of a session and a folder of tables in a package's ``queries`` module.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (landing, silver, gold, quality, analysis, ml, plans)
+    for module in (landing, silver, gold, quality, analysis, ml, plans, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }

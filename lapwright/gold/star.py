@@ -80,6 +80,7 @@ def measured_results(silver: Silver) -> DataFrame:
 
 
 def _in_shared_folder(name: str, rows: DataFrame) -> DataFrame:
+    """The lap fact is by far the largest, and its readers want only a few of its columns."""
     return stage(rows) if name == "fact_laps" else materialise(rows)
 
 

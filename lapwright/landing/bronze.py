@@ -1,7 +1,7 @@
 """The bronze folder that the landing jobs write.
 
-It holds JSON Lines files per dataset and season, one document per line, because a file per race would drown the
-file system at scale. Read back, it has the columns of ``bronze_documents`` and feeds the silver loads.
+It holds JSON Lines files per dataset and block of races, one document per line, because a file per race would
+drown the file system at scale. Read back, it has the columns of ``bronze_documents`` and feeds the silver loads.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,6 @@ def _with_session(documents: DataFrame) -> DataFrame:
 
 
 def landed_races(documents: DataFrame, dataset: str) -> DataFrame:
-    """The races that have any document of a dataset, with ``already_landed`` true. Bodies aren't read."""
+    """The races that have any document of a dataset, with ``already_landed`` true."""
     races = documents.where(f"dataset = {literal(dataset)}").select("season", "round").distinct()
     return races.selectExpr("*", "true AS already_landed")

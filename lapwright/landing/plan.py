@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from lapwright.domain import FIRST_TIMING_SEASON, RACE
 from lapwright.functions.sql import is_in, literal, named
+from lapwright.operators.frames import first_per_key
 from lapwright.silver.datasets import CALENDAR
-from lapwright.silver.loading import read_entries, table_rows
+from lapwright.silver.loading import typed_entries
+from lapwright.sources.documents import current_documents
 
 RESULTS_FEED = ["results", "laps", "pit_stops"]
 TIMING_FEED = ["tyres", "weather"]
@@ -16,7 +18,8 @@ def landing_plan(documents: DataFrame, circuit_id: str | None = None) -> DataFra
 
     Only the calendar's bodies are read. ``circuit_id`` limits the plan to one circuit.
     """
-    races = table_rows(CALENDAR, read_entries(CALENDAR, documents))
+    listings = typed_entries(CALENDAR, current_documents(documents, CALENDAR.name)).where("fault IS NULL")
+    races = first_per_key(listings, RACE, CALENDAR.preference_order)
     if circuit_id is not None:
         races = races.where(is_in("circuit_id", [circuit_id]))
     datasets = f"if(season >= {FIRST_TIMING_SEASON}, {literal(RESULTS_FEED + TIMING_FEED)}, {literal(RESULTS_FEED)})"

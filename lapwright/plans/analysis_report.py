@@ -21,6 +21,7 @@ SECTIONS: dict[str, dict[str, Callable[[Study], DataFrame]]] = {
         "orphans": lambda s: gaps.referential_integrity(s.silver, s.crosswalk),
         "missing_times_by_status": lambda s: gaps.missing_times_by_status(s.silver.results),
         "gaps_by_season": lambda s: gaps.gaps_by_season(s.silver),
+        "missing_laps": lambda s: gaps.missing_laps(s.silver.results, s.silver.laps),
     },
     "results": {
         "race_overview": lambda s: results.race_overview(s.silver.results),
@@ -32,6 +33,9 @@ SECTIONS: dict[str, dict[str, Callable[[Study], DataFrame]]] = {
         "lap_time_distribution": lambda s: lap_times.distribution(s.silver.laps),
         "lap_time_bands": lambda s: lap_times.time_bands(s.silver.laps),
         "slow_laps_by_season": lambda s: lap_times.slow_laps_by_season(s.silver.laps),
+        "collective_slow_laps": lambda s: lap_times.collective_slow_laps(s.silver.laps),
+        "trimmed_summary": lambda s: pace.trimmed_summary(s.silver.laps, s.silver.pit_stops, s.lap_context),
+        "threshold_sweep": lambda s: pace.threshold_sweep(s.lap_context),
         "lap_comparability": lambda s: pace.comparability_summary(s.lap_context),
         "representative_pace": lambda s: pace.representative_pace(s.pace, s.silver.results),
         "extreme_rankings": lambda s: extremes.extreme_rankings(s.silver, s.lap_context, s.pace),
@@ -50,6 +54,7 @@ SECTIONS: dict[str, dict[str, Callable[[Study], DataFrame]]] = {
         "strategy_frequency": lambda s: tyres.strategy_frequency(s.strategies),
         "compound_pace": lambda s: tyre_pace.by_compound(s.tyre_laps),
         "tyre_age_pace": lambda s: tyre_pace.by_tyre_age(s.tyre_laps),
+        "stint_phase_pace": lambda s: tyre_pace.by_stint_phase(s.tyre_laps),
     },
     "weather": {
         "by_session": lambda s: weather.by_session(s.silver.weather),

@@ -12,20 +12,19 @@ from lapwright.landing.pit_stops import land_pit_stops
 from lapwright.landing.plan import RESULTS_FEED
 from lapwright.landing.results import land_results
 from lapwright.operators.frames import union_all
-from lapwright.runtime import concurrently, materialise
+from lapwright.runtime import concurrently
 from lapwright.silver.loading import load_all
 
 
 def land(responses: DataFrame, documents: DataFrame, bronze: BronzeFolder) -> DataFrame:
     """Land results, pit stops and laps side by side; return their reports, one row per dataset and race.
 
-    ``documents`` are those that landed before. They are listed first, as they may lie in the folder being written.
+    ``documents`` are those that landed before.
     """
-    known = materialise(documents.select("dataset", *RACE))
     landings = {
         "results": partial(land_results, responses, bronze),
         "pit_stops": partial(land_pit_stops, responses, bronze),
-        "laps": partial(land_laps, responses, known, bronze),
+        "laps": partial(land_laps, responses, documents, bronze),
     }
     reports = zip(landings, concurrently(bronze.spark, landings.values()))
     return union_all(report.selectExpr(f"{literal(dataset)} AS dataset", "*") for dataset, report in reports)

@@ -36,11 +36,21 @@ class Dataset:
     # Columns to put last.
     trailing: tuple[str, ...] = ()
     repeats: Repeats = Repeats.KEEP_PREFERRED
-    # Which of several entries with one key is kept; the first in its document breaks remaining ties.
+    # Of several entries with one key, the lowest by these columns is kept; see ``preference_order``.
     preference: tuple[str, ...] = ()
     # The time column whose fill the load report counts.
     time_column: str | None = None
 
+    @property
+    def preference_order(self) -> list[str]:
+        """The sort order of entries with one key: nulls come last, and the first in its document breaks ties."""
+        return [f"{column} NULLS LAST" for column in (*self.preference, "ordinal")]
+
+    @property
+    def lists_many_races(self) -> bool:
+        """Whether entries name their own race, so that several documents may hold the same key."""
+        return "round" in self.entry_columns
+
     @property
     def columns(self) -> list[str]:
         """The table's columns in order."""
@@ -101,7 +111,7 @@ CALENDAR = Dataset(
     },
     required=("season", "round"),
     trailing=("source_url",),
-    preference=("race_date NULLS LAST", "doc_id"),
+    preference=("race_date", "doc_id"),
     time_column="race_time_millis",
 )
 
@@ -160,7 +170,7 @@ LAPS = Dataset(
     },
     required=("lap", "driver_id"),
     leading=("lap", "driver_id"),
-    preference=("track_position NULLS LAST",),
+    preference=("track_position",),
     time_column="lap_time_millis",
 )
 

@@ -45,7 +45,7 @@ def judge_documents(documents: DataFrame, expected_events: DataFrame, dataset: s
 
 def run_gate(documents: DataFrame, expected_events: DataFrame, folder: str) -> DataFrame:
     """Sort the current timing documents into ``accepted_documents`` and ``rejected_documents``; return the verdicts."""
-    judged = union_all(
+    both = union_all(
         judge_documents(documents, expected_events, dataset).selectExpr(
             *documents.columns,
             "reason",
@@ -54,7 +54,7 @@ def run_gate(documents: DataFrame, expected_events: DataFrame, folder: str) -> D
         )
         for dataset, records in RECORDS.items()
     )
-    judged = materialise(judged)
+    judged = materialise(both)
     accepted = judged.where("accepted").select(*documents.columns)
     rejected = judged.where("NOT accepted").select(*documents.columns, "reason")
     concurrently(

@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lapwright.domain import RACE
-from lapwright.functions.sql import WHOLE_PARTITION, literal, named, over, struct
-from lapwright.operators.frames import union_all
+from lapwright.functions.sql import WHOLE_PARTITION, literal, named, nulls_last, over, struct
+from lapwright.operators.frames import lookup, union_all
 from lapwright.runtime import concurrently, materialise
 from lapwright.silver import gate
 from lapwright.silver.datasets import DATASETS, Dataset, Repeats
@@ -31,7 +31,8 @@ def read_entries(dataset: Dataset, documents: DataFrame, expected_events: DataFr
         parsed = gate.judge_documents(documents, expected_events, dataset.name)
     else:
         raise ValueError(f"{dataset.name} documents can't be validated without the expected events")
-    entries = _mark_repeats(dataset, typed_entries(dataset, parsed))
+    mark_repeats = _mark_repeats_across_documents if dataset.lists_many_races else _mark_repeats_within_documents
+    entries = mark_repeats(dataset, typed_entries(dataset, parsed))
     return entries.selectExpr("*", "coalesce(fault, if(is_surplus, 'removed', 'written')) AS outcome")
 
 
@@ -42,7 +43,7 @@ def typed_entries(dataset: Dataset, parsed: DataFrame) -> DataFrame:
     column are judged by their structure alone.
     """
     structure = f"CASE WHEN doc IS NULL THEN 'unreadable' WHEN {length('entries')} = 0 THEN 'no_records' END"
-    folder_race = [column for column in RACE if column not in dataset.entry_columns]
+    folder_race = [] if dataset.lists_many_races else RACE
     keyless = " OR ".join(f"{column} IS NULL" for column in dataset.required) or "false"
     return (
         parsed.selectExpr("*", f"{dataset.head} AS head", f"{dataset.entries} AS entries")
@@ -68,13 +69,12 @@ def typed_entries(dataset: Dataset, parsed: DataFrame) -> DataFrame:
     )
 
 
-def _mark_repeats(dataset: Dataset, entries: DataFrame) -> DataFrame:
-    """Add ``occurrence``, which numbers the entries of a key, ``is_surplus`` and the dataset's own flag."""
-    # Faulty rows all lack a key; grouping them by document keeps them from piling up in one task.
-    key = [*LOGICAL_KEYS[dataset.table], "if(fault IS NULL, NULL, doc_id)"]
+def _mark_repeats_within_documents(dataset: Dataset, entries: DataFrame) -> DataFrame:
+    """Add ``is_surplus``, the dataset's own flag, and ``repeated_key``, which is true once per key that repeats."""
+    key = [*LOGICAL_KEYS[dataset.table], "fault"]
     match dataset.repeats:
         case Repeats.KEEP_PREFERRED:
-            order = [*dataset.preference, "ordinal"]
+            order = dataset.preference_order
             marks = [f"row_number() {over(key, order)} > 1 AS is_surplus"]
         case Repeats.DROP_EQUAL:
             order = [column for column in dataset.entry_columns if column not in key]
@@ -86,7 +86,17 @@ def _mark_repeats(dataset: Dataset, entries: DataFrame) -> DataFrame:
         case Repeats.FLAG:
             order = ["ordinal"]
             marks = ["false AS is_surplus", f"count(*) {over(key, order, WHOLE_PARTITION)} > 1 AS key_repeated"]
-    return entries.selectExpr("*", f"row_number() {over(key, order)} AS occurrence", *marks)
+    return entries.selectExpr("*", f"row_number() {over(key, order)} = 2 AS repeated_key", *marks)
+
+
+def _mark_repeats_across_documents(dataset: Dataset, entries: DataFrame) -> DataFrame:
+    """The same marks where no document bounds the entries of a key, which are therefore aggregated, not sorted."""
+    key = LOGICAL_KEYS[dataset.table]
+    entries = materialise(entries.selectExpr("*", f"{nulls_last(*dataset.preference, 'ordinal')} AS turn"))
+    keys = entries.where("fault IS NULL").groupBy(*key).agg(*named(first_turn="min(turn)", copies="count(*)"))
+    return lookup(entries, keys, key).selectExpr(
+        "*", "turn != first_turn AS is_surplus", "turn = first_turn AND copies > 1 AS repeated_key"
+    )
 
 
 def table_rows(dataset: Dataset, entries: DataFrame) -> DataFrame:
@@ -119,7 +129,7 @@ def account(dataset: Dataset, entries: DataFrame) -> DataFrame:
                 keyless="count_if(outcome = 'keyless')",
                 removed="count_if(outcome = 'removed')",
                 written="count_if(outcome = 'written')",
-                duplicate_groups="count_if(fault IS NULL AND occurrence = 2)",
+                duplicate_groups="count_if(fault IS NULL AND repeated_key)",
                 timed=timed if dataset.time_column else "bigint(NULL)",
             )
         )

@@ -5,6 +5,7 @@ in tables that ``foreachBatch`` updates a few partitions at a time. Every update
 replays after a stop changes nothing twice.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapwright.operators.frames import lookup
 from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable, partitions_of
-from lapwright.sources.tables import SCHEMAS
+from lapwright.sources.tables import SCHEMAS, read_table
 
 
 def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
@@ -20,6 +21,17 @@ def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def replay(spark: SparkSession, folder: str, table: str, inbox: str, batch_count: int = 3) -> DataFrame:
+    """A stream of all rows of a stored table in about ``batch_count`` batches, to fill a job's table from history.
+
+    A stream never splits a file, so the table is first cut into enough of them in the new folder ``inbox``.
+    """
+    rows = read_table(spark, folder, table)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batch_count)).parquet(inbox)
+    files = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
+    return read_inbox(spark, inbox, table, math.ceil(files / batch_count))
+
+
 def start(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], progress: str, interval: str | None
 ) -> StreamingQuery:

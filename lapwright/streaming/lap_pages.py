@@ -20,7 +20,7 @@ NAME = "live_laps"
 _SCHEMA = """season INT, round BIGINT, lap INT, driver_id STRING, page_id BIGINT, track_position INT,
     lap_time_seconds DOUBLE, fetched_at TIMESTAMP"""
 _TYPED = ("lap", "driver_id", "track_position", "lap_time_seconds")
-_PREFERENCE = [*NEWEST_RESPONSE, *LAPS.preference, "ordinal"]
+_PREFERENCE = [*NEWEST_RESPONSE, *LAPS.preference_order]
 
 
 def start(responses: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Pace rules, the two plans behind them, and publication."""
+"""Pace rules, the plans behind them, and publication."""
 
 import pytest
 

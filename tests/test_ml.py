@@ -77,9 +77,11 @@ def test_a_split_needs_whole_races_and_winners_on_both_sides(base, tmp_path):
         splitting.publish_split(damaged, str(tmp_path))
 
 
-def test_training_refuses_leaking_columns_and_too_few_races(development):
+def test_training_refuses_leaking_columns_a_single_class_and_too_few_races(development):
     with pytest.raises(CheckFailed, match="forbidden columns: finish_position"):
         WinModel.train(development.selectExpr("*", "1 AS finish_position"), SMALL_FOREST)
+    with pytest.raises(CheckFailed, match="both winners and non-winners"):
+        WinModel.train(development.where("NOT won"), models.TUNED_LOGISTIC)
     two_races = development.join(development.select("race_key").distinct().orderBy("race_key").limit(2), "race_key")
     with pytest.raises(CheckFailed, match="needs 3 or more development races, found 2"):
         training.out_of_fold(two_races, [SMALL_FOREST], NUMERIC)

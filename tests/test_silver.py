@@ -46,6 +46,19 @@ def test_a_load_quarantines_faults_and_a_rerun_replaces_only_its_seasons(spark,
     assert faults == [(5, "no_records")]
 
 
+def test_a_race_listed_in_several_calendars_keeps_its_earliest_date(spark):
+    def calendar(doc_id, *dates):
+        races = [{"season": "2020", "round": "7", "date": day, "raceName": f"listing {doc_id}"} for day in dates]
+        body = {"MRData": {"RaceTable": {"Races": [*races, {"season": "2020", "round": "?"}]}}}
+        return document(doc_id, "calendar", json.dumps(body), round=doc_id)
+
+    documents = [calendar(1, None, "2020-06-02"), calendar(2, "2020-06-01"), calendar(3, "2020-06-01")]
+    entries = loading.read_entries(datasets.CALENDAR, table(spark, "bronze_documents", documents))
+    assert tuples(loading.table_rows(datasets.CALENDAR, entries), "round", "race_name") == [(7, "listing 2")]
+    counts = "received", "keyless", "removed", "written", "duplicate_groups"
+    assert tuples(loading.account(datasets.CALENDAR, entries), *counts) == [(7, 3, 3, 1, 1)]
+
+
 def test_json_files_load_like_stored_documents(spark, tmp_path):
     folder = tmp_path / "dataset=results/season=2020/round=3/circuit_id=ring"
     folder.mkdir(parents=True)
