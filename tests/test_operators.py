@@ -11,7 +11,7 @@ from lapwright.operators import checks
 from lapwright.operators.asof import asof_join
 from lapwright.operators.correlation import Pair, correlations
 from lapwright.operators.frames import literal_rows, with_total
-from lapwright.operators.numbering import number_rows
+from lapwright.operators.numbering import number_rows, number_within
 from lapwright.operators.quantiles import describe, histogram
 from lapwright.operators.ranks import with_running_totals
 from tests.builders import tuples
@@ -75,6 +75,11 @@ def test_equal_rows_are_numbered_by_several_tasks(df):
     assert tuples(numbered, "count(DISTINCT place)", "max(place)") == [(ROWS, ROWS)]
 
 
+def test_rows_are_numbered_within_their_groups(df, frame):
+    numbered = tuples(number_within(df, ["team"], ["x", "id"], "place"), "id", "place")
+    assert [place for _, place in numbered] == frame.groupby("team").x.rank("first", na_option="bottom").tolist()
+
+
 def test_numbering_nothing(df):
     assert number_rows(df.where("id < 0"), ["x"], "place").isEmpty()
 

@@ -6,6 +6,7 @@ from lapwright.cli import main
 from lapwright.gold import publishing
 from lapwright.plans.analysis_report import SECTIONS
 from lapwright.silver.datasets import DATASETS
+from lapwright.silver.maintenance import lap_table
 from lapwright.sources.tables import table_path
 from tests.builders import tuples
 from tests.comparison import Expected, assert_same_rows
@@ -43,6 +44,8 @@ def test_the_report_writes_every_table_for_the_chosen_seasons(spark, sample_dir,
 
 def test_a_saved_model_repeats_its_holdout_predictions(spark, tiny_dir, tmp_path):
     assert run("gold", silver=tiny_dir, output=tmp_path / "gold") == 0
+    assert run("compare", "--name", "a", gold=tmp_path / "gold", output=tmp_path) == 0
+    assert spark.read.csv(f"{tmp_path}/driver_vs_race_winner.csv", header=True).count() > 0
     assert run("train", gold=tmp_path / "gold", output=tmp_path) == 0
     assert run("predict", "--seasons", "2025", model=tmp_path / "model", gold=tmp_path / "gold", output=tmp_path) == 0
     holdout = spark.read.csv(f"{tmp_path}/reports/holdout_predictions.csv", header=True, inferSchema=True)
@@ -51,6 +54,16 @@ def test_a_saved_model_repeats_its_holdout_predictions(spark, tiny_dir, tmp_path
     assert predicted and predicted == tuples(holdout.where("season = 2025"), *columns)
 
 
+def test_loaded_tables_can_be_consolidated_and_laps_refreshed(spark, tiny_dir, tmp_path):
+    expected = Expected(tiny_dir)
+    assert run("load", "--datasets", "laps", inputs=tiny_dir, lake=tmp_path) == 0
+    assert run("consolidate", "--dataset", "lap_times", silver=tmp_path / "silver", output=tmp_path) == 0
+    assert_same_rows(spark.read.parquet(table_path(str(tmp_path), "lap_times")).toArrow(), expected["silver_laps"])
+
+    assert run("refresh-laps", inputs=tiny_dir, lake=tmp_path) == 0
+    assert_same_rows(lap_table(spark, f"{tmp_path}/silver").read().toArrow(), expected["silver_laps_refresh"])
+
+
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert run("query", "race_overview", inputs=tmp_path) == 1
     assert "race_results.parquet" in capsys.readouterr().err
