@@ -68,7 +68,21 @@ def materialise(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """Like ``materialise``, but as Parquet: later jobs read only the columns they need, and know the real size."""
-    path = workspace(df.sparkSession, "stage")
+    return _through_parquet(df, workspace(df.sparkSession, "stage"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stage`` whose tables last only for the block: they go to a new folder, removed at its end."""
+    folder = workspace(spark, "scratch")
+    try:
+        yield lambda df: _through_parquet(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
+def _through_parquet(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
