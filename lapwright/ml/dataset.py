@@ -11,7 +11,7 @@ from lapwright.functions.sql import is_in
 from lapwright.gold.measures import climate_features
 from lapwright.gold.star import DIMENSIONS, Star, measured_results
 from lapwright.gold.stints import stint_features
-from lapwright.ml.features import BASE_COLUMNS, DATASET_COLUMNS, LEAKING, MODEL_SEASONS, ROW_KEY, TARGET
+from lapwright.ml.features import BASE_COLUMNS, DATASET_COLUMNS, LEAKING, MODEL_SEASONS, ROW_KEY, TARGET, TEST_SEASONS
 from lapwright.operators.checks import Check, CheckFailed, never, require, require_columns, unique
 from lapwright.operators.frames import lookup
 from lapwright.runtime import concurrently, materialise
@@ -54,6 +54,11 @@ def from_silver(silver: Silver, seasons: Iterable[int] = MODEL_SEASONS) -> DataF
     return Star(silver).with_keys(lambda: feature_rows(silver, seasons)).selectExpr(*DATASET_COLUMNS)
 
 
+def development_rows(silver: Silver) -> DataFrame:
+    """The ``model_base`` outside the test seasons, whose laps, tyres and weather aren't even read."""
+    return model_base(from_silver(silver, [season for season in MODEL_SEASONS if season not in TEST_SEASONS]))
+
+
 def row_keys(silver: Silver, seasons: Iterable[int] = MODEL_SEASONS) -> DataFrame:
     """The dataset's rows with only their key, race and season, which takes no more than results and calendar."""
     entries, races = Star(silver).build("entries", "dim_race").values()

@@ -18,8 +18,8 @@ _IMPORTANCE = """feature STRING, feature_group STRING, group_features INT, impor
 def feature_importance(spark: SparkSession, model: WinModel) -> DataFrame:
     """Each original feature's and each topic's share of a tree model's impurity decrease."""
     share = {feature: 0.0 for members in TOPIC_GROUPS.values() for feature in members}
-    for feature, importance in zip(model.encoding.features, model.classifier.featureImportances.toArray()):
-        share[feature.column] += float(importance)
+    for column, importance in zip(model.encoding.sources.values(), model.classifier.featureImportances.toArray()):
+        share[column] += float(importance)
     topic_share = {topic: sum(share[feature] for feature in members) for topic, members in TOPIC_GROUPS.items()}
     rank, topic_rank = _ranks(share), _ranks(topic_share)
     rows = [

@@ -6,8 +6,8 @@ from lapwright.functions.sql import is_in
 from lapwright.gold.queries import stored_tables
 from lapwright.ml import dataset, exploration, interpretation, reports, splitting, tuning
 from lapwright.ml.encoding import learn_encoding
-from lapwright.ml.features import MODEL_SEASONS, NUMERIC_AND_RAIN, ROW_KEY, TEST_SEASONS
-from lapwright.ml.models import TUNED_LOGISTIC
+from lapwright.ml.features import NUMERIC_AND_RAIN, ROW_KEY, TEST_SEASONS
+from lapwright.ml.models import GRID, TUNED_LOGISTIC
 from lapwright.ml.serving import WinModel
 from lapwright.runtime import materialise, workspace
 from lapwright.sources.files import write_table
@@ -23,9 +23,7 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _development(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test seasons' laps, tyres and weather aren't even read."""
-    seasons = [season for season in MODEL_SEASONS if season not in TEST_SEASONS]
-    return materialise(dataset.model_base(dataset.from_silver(Silver.open(spark, data_dir), seasons)))
+    return materialise(dataset.development_rows(Silver.open(spark, data_dir)))
 
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +91,8 @@ def model_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     development, _ = splitting.split(base)
     encoding = learn_encoding(development, NUMERIC_AND_RAIN)
     which_set = f"if({is_in('season', TEST_SEASONS)}, 'test', 'development') AS split"
-    return encoding.melt(base, [ROW_KEY, which_set]).select(ROW_KEY, "feature", "split", "encoded_value")
+    melted = encoding.melt(base.selectExpr("*", which_set), [ROW_KEY, "split"])
+    return melted.select(ROW_KEY, "feature", "split", "encoded_value")
 
 
 def model_out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated F1 of every candidate setting."""
-    return tuning.grid_search(_development(spark, data_dir), workspace(spark, "model"))
+    return tuning.grid_search(_development(spark, data_dir), workspace(spark, "model"), GRID)
 
 
 def model_tuned_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

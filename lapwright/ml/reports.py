@@ -1,19 +1,21 @@
 """Model jobs that leave CSV reports in a folder. Each returns its main table."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lapwright.functions.sql import over
+from lapwright.functions.sql import named, over
 from lapwright.ml import evaluation, exploration, interpretation
 from lapwright.ml.dataset import row_checks
 from lapwright.ml.features import DATASET_COLUMNS, LEAKING, NUMERIC, NUMERIC_AND_RAIN, ROW_KEY, TARGET
-from lapwright.ml.models import FINAL_FOREST, TUNED, UNTUNED, Candidate
+from lapwright.ml.models import FINAL_FOREST, SETTINGS, TUNED, UNTUNED, Candidate
 from lapwright.ml.serving import WinModel
 from lapwright.ml.splitting import no_shared_race
-from lapwright.ml.training import out_of_fold
+from lapwright.ml.training import Stopwatch, out_of_fold
 from lapwright.operators.checks import require, require_columns
+from lapwright.operators.frames import literal_rows
 from lapwright.runtime import concurrently, materialise
 from lapwright.sources.files import write_report
 
@@ -25,6 +27,8 @@ FEATURE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "compound_win_rates": exploration.compound_win_rates,
 }
 
+_STEPS = "fit", "predict"
+
 
 def _write(folder: str, reports: Mapping[str, DataFrame]) -> None:
     spark = next(iter(reports.values())).sparkSession
@@ -46,7 +50,11 @@ def explore_dataset(dataset: DataFrame, folder: str) -> DataFrame:
 
 def cross_validate(development: DataFrame, folder: str, candidates: Sequence[Candidate] = UNTUNED) -> DataFrame:
     """Write each candidate's out-of-fold predictions, its metrics and its pick for every race."""
-    scored = out_of_fold(development, candidates, NUMERIC)
+    return write_out_of_fold(out_of_fold(development, candidates, NUMERIC), folder)
+
+
+def write_out_of_fold(scored: DataFrame, folder: str) -> DataFrame:
+    """The reports of ``cross_validate``, from predictions that have been made already."""
     predictions = scored.select("model", ROW_KEY, "race_key", "fold", TARGET, "probability", "predicted", "correct")
     reports = {
         "out_of_fold_predictions": predictions,
@@ -73,19 +81,47 @@ def compare_tuned_models(development: DataFrame, folder: str, candidates: Sequen
 
 
 def evaluate_holdout(development: DataFrame, test: DataFrame, folder: str, model: WinModel | None = None) -> DataFrame:
-    """Write the predictions, metrics and race picks of the test rows; without a ``model``, train the final forest."""
+    """Write the test rows' predictions, metrics, ROC curve and race picks; by default, train the final forest."""
     require([no_shared_race(development, test)])
     model = model or WinModel.train(development, FINAL_FOREST)
-    predictions = evaluation.with_race_rank(evaluation.with_decision(materialise(model.predict(test))))
+    return write_holdout(holdout_predictions(model, test), folder)
+
+
+def holdout_predictions(model: WinModel, test: DataFrame) -> DataFrame:
+    """The test rows' probabilities, decisions and ranks, computed once."""
+    return materialise(evaluation.with_race_rank(evaluation.with_decision(model.predict(test))))
+
+
+def write_holdout(predictions: DataFrame, folder: str) -> DataFrame:
+    """The reports of ``evaluate_holdout``, from predictions that have been made already."""
     reports = {
         "holdout_predictions": predictions,
         "holdout_metrics": evaluation.metrics(predictions),
+        "holdout_roc_curve": evaluation.roc_curve(predictions),
         "holdout_race_picks": evaluation.race_picks(predictions),
     }
     _write(folder, reports)
     return predictions
 
 
+def summarise_stage(
+    stage: str, scored: DataFrame, candidates: Sequence[Candidate], stopwatch: Stopwatch, folder: str
+) -> DataFrame:
+    """Write one row per ``model`` in ``scored``: its settings, metrics, races picked right, and seconds taken."""
+    rows = [(stage, *astuple(each), *(stopwatch.seconds[each.model, step] for step in _STEPS)) for each in candidates]
+    times = ", ".join(f"{step}_seconds DOUBLE" for step in _STEPS)
+    settings = literal_rows(scored.sparkSession, rows, f"stage STRING, {SETTINGS}, {times}")
+    picks = evaluation.race_picks(scored, ["model"]).groupBy("model")
+    summary = materialise(
+        settings.join(evaluation.metrics(scored, ["model"]), "model")
+        .join(picks.agg(*named(races="count(*)", hits="count_if(hit)")), "model", "left")
+        .fillna({"races": 0, "hits": 0})
+        .selectExpr("stage", "* EXCEPT (stage)")
+    )
+    write_report(summary, folder, f"{stage}_metrics")
+    return summary
+
+
 def explain(development: DataFrame, folder: str, model: WinModel | None = None) -> DataFrame:
     """Write a tree model's importances by feature and by topic; without a ``model``, train the final forest."""
     model = model or WinModel.train(development, FINAL_FOREST)
