@@ -20,16 +20,19 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    changed = []
+    earlier = {}
 
     def change(settings):
         for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

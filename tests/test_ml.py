@@ -5,11 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from lapwright.ml import dataset, evaluation, interpretation, models, reports, splitting, training, tuning
+from lapwright.ml.encoding import learn_encoding
 from lapwright.ml.features import NUMERIC, NUMERIC_AND_RAIN, ROW_KEY
 from lapwright.ml.models import FOREST, LOGISTIC, TREE, Candidate
-from lapwright.ml.nested_trees import Size, with_probabilities
 from lapwright.ml.serving import WinModel
 from lapwright.operators.checks import CheckFailed
 from lapwright.operators.frames import literal_rows
@@ -101,22 +102,58 @@ def test_logistic_coefficients_minimise_the_penalised_loss(spark, whole):
     assert [row.odds_ratio for row in found] == pytest.approx(np.exp(best), rel=2e-3)
 
 
-def test_parts_of_a_fitted_forest_score_like_models_of_that_size(whole):
-    def own(model):
-        return np.array([found for _, found in tuples(training.predict(model, whole.encoded, [ROW_KEY]))])
+def test_any_number_of_categories_is_encoded(spark):
+    rows = spark.range(1300).selectExpr("id", "id AS grid", "string(id) AS first_compound", "'' AS main_compound")
+    encoding = learn_encoding(rows.where("id < 1200"), ["grid"])
+    assert len(encoding.names) == 1 + 1200 + 1
+    nameless = replaced(rows.where("id = 9"), first_compound="string(NULL)")
+    hot = encoding.melt(rows.where("id IN (7, 1250)").union(nameless), ["id"]).where("encoded_value = 1")
+    assert tuples(hot, "id", "feature") == [
+        (7, "first_compound=7"),
+        (7, "main_compound="),
+        (9, "first_compound=0"),
+        (9, "main_compound="),
+        (1250, "main_compound="),
+    ]
 
-    def nested(model, *sizes):
-        return np.array([found for _, found in tuples(with_probabilities(whole.encoded, model, sizes, [ROW_KEY]))]).T
 
-    deep, shallow = (whole.fit(Candidate(TREE, max_depth=depth, min_leaf=2)) for depth in (None, 3))
-    uncut, cut = nested(deep, Size(1, models.DEEPEST), Size(1, 3))
-    np.testing.assert_allclose(uncut, own(deep))
-    np.testing.assert_array_equal(cut > 0.5, own(shallow) > 0.5)
+def test_a_forest_does_not_depend_on_the_sessions_shuffle_partitions(development, configure):
+    copies = development.selectExpr("*", "explode(sequence(0, 11)) AS copy")
+    keys = {key: f"{key} + 1000000 * copy" for key in (ROW_KEY, "race_key")}
+    many = materialise(replaced(copies, **keys, pace_pct="pace_pct + copy / 50").drop("copy"))
+    assert many.count() > 9000
 
-    forest = whole.fit(SMALL_FOREST)
-    all_trees, first_three = nested(forest, Size(12, 4), Size(3, 4))
-    np.testing.assert_allclose(all_trees, own(forest))
-    np.testing.assert_allclose(first_three, np.mean([own(tree) for tree in forest.trees[:3]], axis=0))
+    def probabilities(partitions):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        return [found for _, found in tuples(WinModel.train(many, SMALL_FOREST).predict(development, [ROW_KEY]))]
+
+    assert probabilities(4) == pytest.approx(probabilities(8), abs=1e-9)
+
+
+def test_fully_grown_trees_learn_from_a_bounded_set_of_races_and_score_every_row(development):
+    setup, deep = training.Setup(max_deep_rows=450), Candidate(FOREST, trees=60, min_leaf=1)
+    bounded = training.whole_training_set(development, NUMERIC, setup)
+
+    def rows_per_race(rows):
+        return set(tuples(rows.groupBy("race_key").count()))
+
+    sample = rows_per_race(bounded.training_rows(deep))
+    assert 400 < sum(count for _, count in sample) <= 450
+    assert sample < rows_per_race(development) == rows_per_race(bounded.training_rows(SMALL_FOREST))
+
+    scored = training.out_of_fold(development, [deep], NUMERIC, setup).toPandas()
+    assert len(scored) == scored[ROW_KEY].nunique() == development.count()
+    assert roc_area(scored.probability, scored.won) > pace_area(development) - 0.1
+
+
+def test_a_saved_forest_is_a_plain_mllib_forest_with_the_same_predictions(spark, whole, development, tmp_path):
+    model = WinModel(whole.encoding, whole.fit(SMALL_FOREST))
+    model.save(spark, str(tmp_path))
+    loaded = WinModel.load(spark, str(tmp_path))
+    assert type(loaded.classifier) is RandomForestClassificationModel
+    assert len(loaded.classifier.trees) == len(model.classifier.trees) == SMALL_FOREST.trees
+    assert loaded.encoding == model.encoding
+    assert tuples(loaded.predict(development)) == tuples(model.predict(development))
 
 
 def test_a_folds_own_targets_do_not_reach_its_predictions(development):
@@ -162,12 +199,14 @@ def test_the_final_forest_holds_up_on_later_seasons_and_relies_on_pace(base, who
 
 def test_the_search_scores_candidates_as_separate_fits_would(spark, development, tmp_path):
     trees = [Candidate(TREE, max_depth=depth, min_leaf=4) for depth in (2, 4)]
-    grid = [*trees, SMALL_FOREST, replace(SMALL_FOREST, trees=4), Candidate(LOGISTIC, penalty_c=0.01, balanced=False)]
+    weak_logistic = Candidate(LOGISTIC, penalty_c=0.01, balanced=False)
+    grid = [*trees, SMALL_FOREST, replace(SMALL_FOREST, trees=4, max_depth=3), weak_logistic]
     results = tuning.grid_search(development, str(tmp_path), grid)
 
-    f1 = evaluation.metrics(training.out_of_fold(development, trees[:1], NUMERIC_AND_RAIN), ["fold"]).toPandas().f1
-    shallow = results.where(f"model = '{TREE}' AND max_depth = 2").first()
-    assert (shallow.mean_f1, shallow.std_f1) == pytest.approx((f1.mean(), f1.std(ddof=0)))
+    for candidate, setting in ((trees[0], "max_depth = 2"), (grid[3], "trees = 4")):
+        scored = training.out_of_fold(development, [candidate], NUMERIC_AND_RAIN)
+        f1, found = evaluation.metrics(scored, ["fold"]).toPandas().f1, results.where(setting).first()
+        assert (found.mean_f1, found.std_f1) == pytest.approx((f1.mean(), f1.std(ddof=0)))
     assert tuples(results.where("best"), "model", "f1_rank") == [(TREE, 1), (LOGISTIC, 1), (FOREST, 1)]
 
     saved = WinModel.load(spark, f"{tmp_path}/models/{TREE}")
@@ -175,8 +214,14 @@ def test_the_search_scores_candidates_as_separate_fits_would(spark, development,
     assert tuples(saved.predict(development)) == tuples(refitted.predict(development))
 
 
-def test_the_default_grid_shares_its_fits():
-    assert (len(set(models.GRID)), len(tuning.families(models.GRID))) == (76, 22)
+def test_the_default_grid_has_every_setting_with_and_without_class_weights():
+    assert len(set(models.GRID)) == 76
+    assert {replace(candidate, balanced=not candidate.balanced) for candidate in models.GRID} == set(models.GRID)
+
+
+def test_the_overall_metrics_are_there_without_any_rows(spark):
+    nothing = literal_rows(spark, [(1, 1, 2020, 1, True, 0.9)], PREDICTIONS).limit(0)
+    assert tuples(evaluation.metrics_by_season(nothing)) == [(None, 0, 0, 0, 0, 0, 0, 0, None, 0, 0, 0, None)]
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from lapwright import runtime
+from lapwright.sources.files import Folder
 
 
 def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
@@ -37,3 +38,11 @@ def test_a_shared_property_is_built_once_for_all_jobs(spark):
 
     owner = Owner()
     assert runtime.concurrently(spark, [lambda: owner.rows] * 4) == [1] * 4
+
+
+def test_scratch_tables_go_with_their_block_and_staged_ones_stay(spark):
+    with runtime.scratch(spark) as keep:
+        passing = keep(spark.range(3))
+        lasting, files = runtime.stage(passing), passing.inputFiles()
+    assert files and not any(Folder(spark, file).has() for file in files)
+    assert lasting.count() == 3
