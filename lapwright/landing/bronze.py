@@ -11,7 +11,7 @@ from lapwright.domain import SESSION
 from lapwright.functions.sql import literal
 from lapwright.operators.frames import union_all
 from lapwright.sources.documents import BODIES
-from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable
+from lapwright.sources.partitioned import RaceBlockTable
 from lapwright.sources.tables import SCHEMAS
 
 # A document that names no session describes the race itself.
@@ -43,9 +43,9 @@ class BronzeFolder:
         landed = (self._table(dataset).read().withColumn("dataset", F.lit(dataset)) for dataset in BODIES)
         return union_all([*landed, *map(_with_session, elsewhere)])
 
-    def _table(self, dataset: str) -> PartitionedTable:
+    def _table(self, dataset: str) -> RaceBlockTable:
         schema = f"{SCHEMAS['bronze_documents']}, session_code STRING"
-        return PartitionedTable(self.spark, f"{self.path}/{dataset}", schema, BY_RACE_BLOCK, "json")
+        return RaceBlockTable(self.spark, f"{self.path}/{dataset}", schema, "json")
 
 
 def _with_session(documents: DataFrame) -> DataFrame:

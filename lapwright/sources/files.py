@@ -1,5 +1,7 @@
 """Whole-table writers, and the few file-system questions that Spark's readers don't answer."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,17 +22,30 @@ class Folder:
         """Whether the folder holds ``name``; without a name, whether it exists."""
         return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
 
+    def size(self) -> tuple[int, int]:
+        """How many files the folder holds at any depth, and how many bytes."""
+        summary = self._files.getContentSummary(self._hadoop_path(self.path))
+        return summary.getFileCount(), summary.getLength()
+
+    def set_note(self, name: str, text: str) -> None:
+        """Record one line of ASCII text in a small file."""
+        with closing(self._files.create(self._hadoop_path(f"{self.path}/{name}"))) as stream:
+            stream.writeBytes(text)
+
+    def note(self, name: str) -> str:
+        """What ``set_note`` last recorded; empty if it never did."""
+        if not self.has(name):
+            return ""
+        with closing(self._files.open(self._hadoop_path(f"{self.path}/{name}"))) as stream:
+            return stream.readLine() or ""
+
     def set_flag(self, name: str, value: bool) -> None:
-        """Record a yes or no as the length of a file, so that clearing it removes nothing."""
-        stream = self._files.create(self._hadoop_path(f"{self.path}/{name}"))
-        try:
-            stream.writeBytes("1" if value else "")
-        finally:
-            stream.close()
+        """Record a yes or no as a note, so that clearing it removes nothing."""
+        self.set_note(name, "1" if value else "")
 
     def flag(self, name: str) -> bool:
         """What ``set_flag`` last recorded; false if it never did."""
-        return self.has(name) and self._files.getFileStatus(self._hadoop_path(f"{self.path}/{name}")).getLen() > 0
+        return bool(self.note(name))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

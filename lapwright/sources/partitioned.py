@@ -1,51 +1,57 @@
 """A plain partitioned table that can be updated a few partitions at a time."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapwright.operators.frames import lookup
 from lapwright.runtime import materialise
 from lapwright.sources.files import Folder
 
-BY_SEASON = {"season": "season"}
-# For tables that change often: an update rewrites a block of neighbouring races rather than a season.
-BY_RACE_BLOCK = {"season": "season", "block": "round div 10000"}
+# The size of the blocks in a new table of race blocks. An existing table keeps the size that it was made with.
+BLOCK_SETTING = "spark.lapwright.roundsPerBlock"
+DEFAULT_BLOCK_ROUNDS = 16
+# Tables that don't record their block size were written with this one.
+_UNRECORDED_BLOCK_ROUNDS = 10_000
 
 # Spark's readers skip names that begin with an underscore.
 _PENDING = "_pending"
 _UNPUBLISHED = "_unpublished"
+_BLOCK_ROUNDS = "_rounds_per_block"
 
 
 class PartitionedTable:
-    """A table with one folder per partition, readable by any Spark job. It takes one writer at a time.
-
-    ``layout`` maps each folder level to the whole-number expression that places a row in it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        layout: Mapping[str, str] = BY_SEASON,
-        file_format: str = "parquet",
-    ):
+    """A table with one folder per season, readable by any Spark job. It takes one writer at a time."""
+
+    # Each folder level, with the whole-number expression that places a row in it.
+    layout: Mapping[str, str] = {"season": "season"}
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.layout = layout
         self.file_format = file_format
 
     def read(self, partitions: Iterable[str] = ("",)) -> DataFrame:
         """The whole table, or some of its folders, such as ``season=2020``; missing ones are empty."""
         return self._load(self.folder.path, [name for name in partitions if self.folder.has(name)])
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others."""
+    def read_groups(self, groups: DataFrame, key: list[str]) -> DataFrame:
+        """The rows of each ``key`` in ``groups``, read from just the partitions that these fall in."""
+        return lookup(self.read(self._partitions_of(groups)), groups.select(*key).distinct(), key, "left_semi")
+
+    def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, empty any others that ``covering`` does, and leave the rest."""
         self._publish_pending()
         self._write(rows, self.folder.path, "dynamic")
+        if covering is not None:
+            both = rows.selectExpr(*self.layout.values(), "true AS filled")
+            both = both.union(covering.selectExpr(*self.layout.values(), "false")).toDF(*self.layout, "filled")
+            unfilled = both.groupBy(*self.layout).agg(F.max("filled").alias("filled")).where("NOT filled")
+            self._empty(name for name in map(self._name, unfilled.collect()) if self.folder.has(name))
 
     def replace_groups(self, rows: DataFrame, key: list[str], groups: DataFrame | None = None) -> None:
         """Replace all rows of each ``key`` in ``groups`` by those in ``rows``, which may have none for it.
@@ -58,10 +64,19 @@ class PartitionedTable:
         fresh = rows.selectExpr(*self.schema.names)
         if groups is None:
             groups = fresh = materialise(fresh)
-        stale = groups.select(*key).distinct()
-        self.update(groups, lambda stored: lookup(stored, stale, key, "left_anti").unionByName(fresh))
+        self.revise_groups(groups, key, lambda _: fresh)
+
+    def revise_groups(self, groups: DataFrame, key: list[str], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of each ``key`` in ``groups`` by ``revise`` of them. Their neighbours are only copied."""
+        touched = groups.select(*key).distinct()
+
+        def change(stored: DataFrame) -> DataFrame:
+            revised = revise(lookup(stored, touched, key, "left_semi")).select(*self.schema.names)
+            return lookup(stored, touched, key, "left_anti").unionByName(revised)
 
-    def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        self._update(groups, change)
+
+    def _update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the rows of ``touching`` fall in as ``change`` of their present rows.
 
         Spark swaps a partition by dropping and renaming, so a stop in between would lose the rows that were to
@@ -69,7 +84,7 @@ class PartitionedTable:
         publishing them if this one is stopped. ``change`` must give the same rows when it is applied twice.
         """
         self._publish_pending()
-        stored = [name for name in partitions_of(touching, self.layout) if self.folder.has(name)]
+        stored = [name for name in self._partitions_of(touching) if self.folder.has(name)]
         rows = change(self._load(self.folder.path, stored))
         if not stored:
             self._write(rows, self.folder.path, "dynamic")
@@ -77,10 +92,18 @@ class PartitionedTable:
         self._write(rows, f"{self.folder.path}/{_PENDING}", "static")
         self.folder.set_flag(_UNPUBLISHED, True)
         self._publish_pending()
-        for name in stored:
-            if not self.folder.has(f"{_PENDING}/{name}"):
-                nothing = self.read([]).drop(*self.layout)
-                nothing.write.save(f"{self.folder.path}/{name}", self.file_format, "overwrite")
+        self._empty(name for name in stored if not self.folder.has(f"{_PENDING}/{name}"))
+
+    def _empty(self, partitions: Iterable[str]) -> None:
+        for name in partitions:
+            self.read([]).drop(*self.layout).write.save(f"{self.folder.path}/{name}", self.file_format, "overwrite")
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The folders that ``rows`` fall in; one name per partition is collected."""
+        return sorted(map(self._name, rows.selectExpr(*self.layout.values()).distinct().collect()))
+
+    def _name(self, values: Sequence[int]) -> str:
+        return "/".join(f"{level}={value}" for level, value in zip(self.layout, values))
 
     def _publish_pending(self) -> None:
         if self.folder.flag(_UNPUBLISHED):
@@ -103,7 +126,13 @@ class PartitionedTable:
         return reader.load([f"{root}/{name}" for name in partitions]).selectExpr(*self.schema.names)
 
 
-def partitions_of(rows: DataFrame, layout: Mapping[str, str]) -> list[str]:
-    """The folders that ``rows`` fall in; one name per partition is collected."""
-    found = rows.selectExpr(*layout.values()).distinct().collect()
-    return sorted("/".join(f"{level}={value}" for level, value in zip(layout, row)) for row in found)
+class RaceBlockTable(PartitionedTable):
+    """A table that changes often: each season is cut into blocks of neighbouring rounds, the unit of an update."""
+
+    @cached_property
+    def layout(self) -> Mapping[str, str]:
+        if self.folder.has() and not self.folder.has(_BLOCK_ROUNDS):
+            self.folder.set_note(_BLOCK_ROUNDS, str(_UNRECORDED_BLOCK_ROUNDS))
+        elif not self.folder.note(_BLOCK_ROUNDS):
+            self.folder.set_note(_BLOCK_ROUNDS, self.spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ROUNDS)))
+        return {"season": "season", "block": f"round div {int(self.folder.note(_BLOCK_ROUNDS))}"}

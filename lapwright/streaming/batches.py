@@ -1,8 +1,8 @@
 """What the streaming jobs share.
 
 A correction may arrive weeks after its race, so no watermark would ever let state be dropped. State therefore lives
-in tables that ``foreachBatch`` updates a few partitions at a time. Every update is idempotent, so the batch that Spark
-replays after a stop changes nothing twice.
+in tables that ``foreachBatch`` updates a few blocks of races at a time. Every update is idempotent, so the batch that
+Spark replays after a stop changes nothing twice.
 """
 
 import math
@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapwright.operators.frames import lookup
-from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable, partitions_of
-from lapwright.sources.tables import SCHEMAS, read_table
+from lapwright.sources.files import Folder
+from lapwright.sources.partitioned import RaceBlockTable
+from lapwright.sources.tables import SCHEMAS, read_table, table_path
 
 
 def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
@@ -21,15 +21,22 @@ def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(spark: SparkSession, folder: str, table: str, inbox: str, batch_count: int = 3) -> DataFrame:
-    """A stream of all rows of a stored table in about ``batch_count`` batches, to fill a job's table from history.
+def replay(
+    spark: SparkSession, folder: str, table: str, inbox: str, batch_bytes: int = 16 << 30, min_batches: int = 3
+) -> DataFrame:
+    """A stream of all rows of a stored table, to fill a job's table from history.
 
-    A stream never splits a file, so the table is first cut into enough of them in the new folder ``inbox``.
+    The files are read where they lie, at most ``batch_bytes`` at a time. A stream never splits a file, so only a table
+    with too few files for ``min_batches`` is first cut into more of them, in the new folder ``inbox``.
     """
-    rows = read_table(spark, folder, table)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batch_count)).parquet(inbox)
-    files = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
-    return read_inbox(spark, inbox, table, math.ceil(files / batch_count))
+    path = table_path(folder, table)
+    files, size = Folder(spark, path).size()
+    if files <= min_batches:
+        rows, path = read_table(spark, folder, table), inbox
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_batches)).parquet(inbox)
+        _, size = Folder(spark, inbox).size()
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.option("maxBytesPerTrigger", min(batch_bytes, size // min_batches + 1)).parquet(path)
 
 
 def start(
@@ -51,8 +58,10 @@ def quarantine(rejects: DataFrame, folder: str, name: str, batch_id: int) -> Non
 def log_and_recall(rows: DataFrame, path: str, batch_id: int, key: list[str]) -> DataFrame:
     """Add a batch to the log at ``path``, and return all rows ever logged for the keys that it touches.
 
-    Only the blocks of races that the batch falls in are read.
+    The batch is merged into the blocks of races that it falls in, so the log stays compact however many batches come,
+    and no other block is read. Rows carry their batch, so a replay replaces them.
     """
-    log = PartitionedTable(rows.sparkSession, path, rows.schema, BY_RACE_BLOCK | {"batch": str(batch_id)})
-    log.replace_partitions(rows)
-    return lookup(log.read(partitions_of(rows, BY_RACE_BLOCK)), rows.select(*key).distinct(), key, "left_semi")
+    numbered = rows.selectExpr("*", f"bigint({batch_id}) AS batch")
+    log = RaceBlockTable(rows.sparkSession, path, numbered.schema)
+    log.replace_groups(numbered, ["batch"], numbered)
+    return log.read_groups(rows, key).drop("batch")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapwright.domain import ENTRY, RACE
+from lapwright.functions.sql import named
 from lapwright.gold.baselines import lap_baselines
 from lapwright.gold.pace import driver_pace, lap_pace
 from lapwright.operators.frames import lookup
-from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable
+from lapwright.sources.partitioned import RaceBlockTable
 from lapwright.sources.tables import table_path
 from lapwright.streaming import batches
 
@@ -33,10 +34,16 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 def apply_batch(laps: DataFrame, batch_id: int, pit_stops: DataFrame, folder: str) -> None:
     """One late lap can move the medians of its whole race, so every race that the batch touches is recomputed."""
     history = batches.log_and_recall(laps, table_path(folder, "lap_log"), batch_id, RACE)
-    stops = lookup(pit_stops, laps.select(*RACE).distinct(), RACE, "left_semi")
-    pace = driver_pace(lap_pace(lap_baselines(history, stops)))
+    pace = driver_pace(lap_pace(lap_baselines(history, stops_of(laps, pit_stops))))
     _table(laps.sparkSession, folder).replace_groups(pace, RACE, laps)
 
 
-def _table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, table_path(folder, NAME), _SCHEMA, BY_RACE_BLOCK)
+def stops_of(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """The stops in the races of ``laps``. Each season's range of rounds reaches the scan, which skips the rest."""
+    spans = laps.groupBy("season").agg(*named(first="min(round)", last="max(round)")).collect()
+    nearby = " OR ".join(f"season = {season} AND round BETWEEN {first} AND {last}" for season, first, last in spans)
+    return lookup(pit_stops.where(nearby or "false"), laps.select(*RACE).distinct(), RACE, "left_semi")
+
+
+def _table(spark: SparkSession, folder: str) -> RaceBlockTable:
+    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA)

@@ -11,7 +11,7 @@ from lapwright.operators.frames import first_per_key, union_all
 from lapwright.runtime import cached, concurrently
 from lapwright.silver.datasets import LAPS
 from lapwright.sources import documents
-from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable
+from lapwright.sources.partitioned import RaceBlockTable
 from lapwright.sources.tables import table_path
 from lapwright.streaming import batches
 
@@ -54,14 +54,15 @@ def apply_batch(pages: DataFrame, batch_id: int, folder: str) -> None:
         def upserted(stored: DataFrame) -> DataFrame:
             return first_per_key(union_all([stored, timings]), [*RACE_LAP, "driver_id"], _PREFERENCE)
 
+        table = _table(pages.sparkSession, folder)
         concurrently(
             pages.sparkSession,
             [
-                lambda: _table(pages.sparkSession, folder).update(judged.where("reason IS NULL"), upserted),
+                lambda: table.revise_groups(judged.where("reason IS NULL"), RACE, upserted),
                 lambda: batches.quarantine(judged.where("reason IS NOT NULL").drop("entries"), folder, NAME, batch_id),
             ],
         )
 
 
-def _table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, table_path(folder, NAME), _SCHEMA, BY_RACE_BLOCK)
+def _table(spark: SparkSession, folder: str) -> RaceBlockTable:
+    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA)

@@ -10,7 +10,7 @@ from lapwright.functions.sql import named, over
 from lapwright.landing.paging import parse_pages
 from lapwright.runtime import cached
 from lapwright.sources.documents import FIRST_RACE, LAPS, PIT_STOPS, RESULTS, concatenated, envelope, length
-from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable
+from lapwright.sources.partitioned import RaceBlockTable
 from lapwright.sources.tables import table_path
 from lapwright.streaming import batches
 
@@ -70,5 +70,5 @@ def progress(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, table_path(folder, NAME), _SCHEMA, BY_RACE_BLOCK)
+def _table(spark: SparkSession, folder: str) -> RaceBlockTable:
+    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA)

@@ -12,7 +12,7 @@ from lapwright.runtime import cached, concurrently
 from lapwright.silver.datasets import RESULTS
 from lapwright.silver.loading import quarantine_rows, typed_entries
 from lapwright.sources.documents import BODIES, NEWEST_DOCUMENT, parse_bodies
-from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable
+from lapwright.sources.partitioned import RaceBlockTable
 from lapwright.sources.tables import table_path
 from lapwright.streaming import batches
 
@@ -50,11 +50,11 @@ def apply_batch(documents: DataFrame, batch_id: int, folder: str) -> None:
         concurrently(
             documents.sparkSession,
             [
-                lambda: table.update(delivered, newest),
+                lambda: table.revise_groups(delivered, RACE, newest),
                 lambda: batches.quarantine(quarantine_rows(entries), folder, NAME, batch_id),
             ],
         )
 
 
-def _table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, table_path(folder, NAME), _SCHEMA, BY_RACE_BLOCK)
+def _table(spark: SparkSession, folder: str) -> RaceBlockTable:
+    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA)

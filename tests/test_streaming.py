@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapwright.sources.partitioned import BLOCK_SETTING
 from lapwright.sources.tables import table_path
 from lapwright.streaming import batches, driver_pace, lap_pages, page_progress, results
 from tests.builders import document, results_body, table, tuples
@@ -48,6 +49,38 @@ def test_shuffled_arrivals_and_a_replayed_batch(
     assert_same_rows(job.read(spark, str(tmp_path)).toArrow(), expected[definition])
 
 
+def test_a_batch_of_one_race_rewrites_one_block_of_each_table(spark, configure, tmp_path):
+    def deliver(batch_id, races):
+        laps = [{"round": race, "lap": batch_id, "driver_id": "a", "lap_time_seconds": 90.0} for race in races]
+        driver_pace.apply_batch(table(spark, "lap_times", laps), batch_id, table(spark, "pit_stops", []), str(tmp_path))
+        return set(tmp_path.glob("*.parquet/season=*/**/*.parquet"))
+
+    configure({BLOCK_SETTING: 5})
+    before = deliver(0, range(50))
+    configure({BLOCK_SETTING: 1000})
+    for batch_id in (1, 2, 2):
+        after = deliver(batch_id, [12])
+    assert len(before) == len(after) == 2 * 10
+    assert [file.parent.name for file in before - after] == ["block=2", "block=2"]
+    laps_per_race = dict(tuples(driver_pace.read(spark, str(tmp_path)), "round", "available_laps"))
+    assert laps_per_race == dict.fromkeys(range(50), 1) | {12: 3}
+
+
+def test_a_batch_reads_only_the_stops_near_its_races(spark, sample, capsys):
+    laps = table(spark, "lap_times", [{"round": 3}, {"round": 5}])
+    driver_pace.stops_of(laps, sample.pit_stops).explain("formatted")
+    assert "EqualTo(season,2020), GreaterThanOrEqual(round,3), LessThanOrEqual(round,5)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_takes_several_batches_and_copies_only_a_table_of_too_few_files(spark, sample, tmp_path, files):
+    sample.pit_stops.repartition(files).write.parquet(table_path(str(tmp_path), "pit_stops"))
+    stream, sizes = batches.replay(spark, str(tmp_path), "pit_stops", f"{tmp_path}/inbox"), []
+    batches.start(stream, lambda rows, _: sizes.append(rows.count()), f"{tmp_path}/progress", None).awaitTermination()
+    assert len(sizes) >= 3 and sum(sizes) == sample.pit_stops.count()
+    assert (tmp_path / "inbox").exists() == (files == 1)
+
+
 def test_only_a_newer_readable_document_replaces_a_race(spark, tmp_path):
     def deliver(batch_id, doc_id, body):
         documents = table(spark, "bronze_documents", [document(doc_id, "results", body)])
