@@ -10,38 +10,36 @@ from lapwright.landing.bronze import BronzeFolder, landed_races
 from lapwright.landing.results import latest_results
 from lapwright.runtime import materialise
 from lapwright.sources.documents import LAPS, concatenated, envelope, length, race
-from lapwright.sources.partitioned import BY_RACE_BLOCK, PartitionedTable
+from lapwright.sources.partitioned import RaceBlockTable
 
-_RACE_HEADER = ("season", "round", "url", "raceName", "date", "time", "Circuit")
+RESTART_POINT = f"""season INT, round BIGINT, circuit_id STRING, resume_offset BIGINT,
+    results STRUCT<fetched_at: TIMESTAMP, page_id: BIGINT, max_laps: INT>,
+    pages ARRAY<STRUCT<page_offset: BIGINT, fetched_at: TIMESTAMP, page_id: BIGINT, next_offset: BIGINT, total: BIGINT,
+        race: {race(Laps=LAPS)}>>"""
 
-RESTART_POINT = f"""season INT, round BIGINT, resume_offset BIGINT, resume_total BIGINT, resume_expected_laps INT,
-    race_so_far {race(Laps=LAPS)}"""
 
+def restart_points(bronze: BronzeFolder) -> RaceBlockTable:
+    """Per unfinished race: the offset to go on from, its length by the latest results, and each offset's latest page.
 
-def restart_points(bronze: BronzeFolder) -> PartitionedTable:
-    """Per unfinished race: the offset to go on from, and the laps of all pages before it."""
-    return PartitionedTable(bronze.spark, f"{bronze.path}/lap_restart_points", RESTART_POINT, BY_RACE_BLOCK)
+    ``pages`` is null for a race whose results have come, but whose laps haven't been asked for yet.
+    """
+    return RaceBlockTable(bronze.spark, f"{bronze.path}/lap_restart_points", RESTART_POINT)
 
 
 def land_laps(responses: DataFrame, documents: DataFrame, bronze: BronzeFolder) -> DataFrame:
     """Store one document per race whose pages hold exactly the laps that its winner drove; report on every race.
 
     Races that have a lap document in ``documents`` are skipped. ``responses`` may be the whole log, or only what has
-    arrived since the last run.
+    arrived since the last run, in which case the report covers the races that have news.
     """
     points = restart_points(bronze)
-    downloads = (
-        paging.downloads(responses, "laps", envelope(Laps=LAPS))
-        .join(points.read(), RACE, "left")
-        .join(latest_results(responses).select(*RACE, "max_laps"), RACE, "left")
-        .join(landed_races(documents, "laps"), RACE, "left")
-    )
-    races = materialise(_judged(paging.walked(_resumed(downloads))))
+    downloads = _resumed(responses, points).join(landed_races(documents, "laps"), RACE, "left")
+    races = materialise(_judged(paging.walked(downloads)))
 
     bronze.put("laps", races.where("status = 'complete'").selectExpr(*RACE, "circuit_id", f"{_document()} AS body"))
     # Only after the documents are safe may the restart points of completed races go.
     points.replace_groups(_restart_rows(races), RACE, races)
-    return races.selectExpr(
+    return races.where("held IS NOT NULL").selectExpr(
         *RACE,
         "status",
         "laps_found",
@@ -52,20 +50,24 @@ def land_laps(responses: DataFrame, documents: DataFrame, bronze: BronzeFolder)
     )
 
 
-def _resumed(downloads: DataFrame) -> DataFrame:
-    """Let a restart point stand in as one long first page, unless the logged pages get as far by themselves.
+def _resumed(responses: DataFrame, points: RaceBlockTable) -> DataFrame:
+    """Each race that has new lap pages or new results, together with what its restart point holds.
 
-    Pages that it covers are left out, so no timing is counted twice.
+    Of every page and of the results, the latest counts, so a log that comes in pieces ends where the whole one would.
     """
-    saved = paging.page("0", "resume_offset", "resume_total", "race_so_far")
-    resumed = f"concat(array({saved}), filter(pages, page -> page.page_offset >= resume_offset))"
-    return downloads.selectExpr("*", f"{paging.walk('pages')} AS unaided").selectExpr(
+    results = latest_results(responses).where("status = 'landed'")
+    news = paging.downloads(responses, "laps", envelope(Laps=LAPS)).join(
+        results.selectExpr(*RACE, "struct(fetched_at, page_id, max_laps) AS results"), RACE, "full"
+    )
+    saved = points.read().selectExpr(*RACE, "struct(circuit_id, results, pages) AS saved")
+    combined = news.join(saved, RACE, "left").selectExpr(
         *RACE,
-        "circuit_id",
-        "already_landed",
-        "coalesce(max_laps, resume_expected_laps) AS expected_laps",
-        f"if(unaided.ending = 'interrupted' AND unaided.next_offset < resume_offset, {resumed}, pages) AS pages",
+        "least(circuit_id, saved.circuit_id) AS circuit_id",
+        "greatest(results, saved.results) AS results",
+        "coalesce(pages, saved.pages) IS NOT NULL AS asked_for",
+        f"{paging.merged('pages', 'saved.pages')} AS pages",
     )
+    return combined.selectExpr("*", "results.max_laps AS expected_laps", "if(asked_for, pages, NULL) AS held")
 
 
 def _judged(downloads: DataFrame) -> DataFrame:
@@ -108,13 +110,5 @@ def _document() -> str:
 
 
 def _restart_rows(races: DataFrame) -> DataFrame:
-    """A stalled page has to be fetched again, so only the pages before ``next_offset`` are saved."""
-    laps = concatenated("filter(pages, page -> page.page_offset < next_offset).race.Laps")
-    so_far = record({field: f"pages[0].race.{field}" for field in _RACE_HEADER} | {"Laps": laps})
-    return races.where("status NOT IN ('complete', 'already_landed') AND next_offset > 0").selectExpr(
-        *RACE,
-        "next_offset AS resume_offset",
-        "pages[0].total AS resume_total",
-        "expected_laps AS resume_expected_laps",
-        f"{so_far} AS race_so_far",
-    )
+    unfinished = races.where("status NOT IN ('complete', 'already_landed')")
+    return unfinished.selectExpr(*RACE, "circuit_id", "next_offset AS resume_offset", "results", "held AS pages")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from lapwright.domain import RACE
 from lapwright.functions.parsing import integer
-from lapwright.functions.sql import is_in, named, record
+from lapwright.functions.sql import array, is_in, named, record
 from lapwright.operators.frames import first_per_key
-from lapwright.sources.documents import FIRST_RACE, RACES, length, parse_bodies
+from lapwright.sources.documents import FIRST_RACE, RACES, concatenated, length, parse_bodies
 
 NEWEST_RESPONSE = ["fetched_at DESC", "page_id DESC"]
 HAS_RACE = f"(http_status <=> 200 AND {length(RACES)} > 0)"
@@ -26,14 +26,18 @@ def parse_pages(responses: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def page(offset: str, next_offset: str, total: str, race: str) -> str:
-    """An element of a download's ``pages``."""
-    return record({"page_offset": f"bigint({offset})", "next_offset": next_offset, "total": total, "race": race})
-
-
 def downloads(responses: DataFrame, dataset: str, schema: str) -> DataFrame:
     """One row per race that was asked for, with ``pages``: the latest usable page of each offset, by offset."""
-    as_page = page("page_offset", "try_add(body_offset, body_limit)", "body_total", FIRST_RACE)
+    as_page = record(
+        {
+            "page_offset": "bigint(page_offset)",
+            "fetched_at": "fetched_at",
+            "page_id": "page_id",
+            "next_offset": "try_add(body_offset, body_limit)",
+            "total": "body_total",
+            "race": FIRST_RACE,
+        }
+    )
     pages = parse_pages(responses.where(is_in("dataset", [dataset])), schema).selectExpr(
         *RACE,
         "circuit_id",
@@ -46,6 +50,12 @@ def downloads(responses: DataFrame, dataset: str, schema: str) -> DataFrame:
     return latest.groupBy(*RACE).agg(*named(circuit_id="min(circuit_id)", pages="sort_array(collect_list(page))"))
 
 
+def merged(*page_lists: str) -> str:
+    """The latest page of each offset among several lists of ``pages``, any of which may be null, by offset."""
+    latest = "filter(sorted, (page, at) -> NOT page.page_offset <=> get(sorted, at + 1).page_offset)"
+    return f"transform(array(sort_array({concatenated(array(page_lists))})), sorted -> {latest})[0]"
+
+
 def walk(pages: str) -> str:
     """Follow ``pages`` from offset 0 as a client would, each page naming the next.
 

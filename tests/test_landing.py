@@ -89,6 +89,33 @@ def test_laps_resume_from_the_restart_point_without_doubling(spark, bronze, late
     assert tuples(read_entries(datasets.LAPS, bronze.read()), "lap", "driver_id") == ALL_TIMINGS
 
 
+CORRECTION = response(20, "laps", envelope({"Laps": [lap(1, "a", "b", time="1:11.111")]}, 0, 2, 6))
+WRONG_RESULTS = response(0, "results", results_body("a", laps=3))
+
+
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        [[RESULTS, *LAP_PAGES[:2]], [CORRECTION, LAP_PAGES[2]]],
+        [[CORRECTION, LAP_PAGES[2]], LAP_PAGES[:2], [RESULTS]],
+        [[RESULTS], [WRONG_RESULTS, CORRECTION, *LAP_PAGES]],
+    ],
+    ids=["late correction", "results after the laps", "results before the laps"],
+)
+def test_a_log_in_pieces_lands_the_same_document_as_the_whole_log(spark, tmp_path, pieces):
+    def land(name, logs):
+        bronze = BronzeFolder(spark, str(tmp_path / name))
+        for log in logs:
+            report = tuples(land_laps(table(spark, "api_pages", log), bronze.read(), bronze), "status")
+        assert report == [("complete",)]
+        assert restart_points(bronze).read().isEmpty()
+        return tuples(bronze.read(), "circuit_id", "body")
+
+    whole = land("whole", [[row for piece in pieces for row in piece]])
+    assert "1:11.111" in whole[0][1]
+    assert land("pieces", pieces) == whole
+
+
 def test_landed_laps_are_skipped_by_the_next_run(spark, bronze):
     log = table(spark, "api_pages", [RESULTS, *LAP_PAGES])
     statuses = [land_laps(log, bronze.read(), bronze).first().status for _ in range(2)]
