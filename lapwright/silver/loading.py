@@ -138,7 +138,7 @@ def account(dataset: Dataset, entries: DataFrame) -> DataFrame:
 
 
 def load(dataset: Dataset, documents: DataFrame, expected_events: DataFrame | None, folder: str) -> DataFrame:
-    """Write one dataset's table and quarantine, replacing the seasons it has rows for; return the stored table."""
+    """Write one dataset's table and quarantine, replacing the seasons it has documents of; return the table."""
     return _store(dataset, materialise(read_entries(dataset, documents, expected_events)), folder).read()
 
 
@@ -156,15 +156,17 @@ def load_all(
     return union_all(concurrently(documents.sparkSession, loads))
 
 
+def quarantine_table(dataset: Dataset, entries: DataFrame, folder: str) -> PartitionedTable:
+    """The table that holds a dataset's ``quarantine_rows``."""
+    path = table_path(f"{folder}/quarantine", dataset.table)
+    return PartitionedTable(entries.sparkSession, path, quarantine_rows(entries).schema)
+
+
 def _store(dataset: Dataset, entries: DataFrame, folder: str) -> PartitionedTable:
-    """The quarantine of every loaded season is replaced, so faults that have been mended leave it."""
-    spark = entries.sparkSession
-    rows, faults = table_rows(dataset, entries), quarantine_rows(entries)
+    """Every loaded season is replaced in both tables, even by nothing, so no superseded row or mended fault stays."""
+    spark, rows = entries.sparkSession, table_rows(dataset, entries)
     table = PartitionedTable(spark, table_path(folder, dataset.table), rows.schema)
-    quarantine = PartitionedTable(spark, table_path(f"{folder}/quarantine", dataset.table), faults.schema)
     seasons = entries.selectExpr("doc_season AS season")
-    concurrently(
-        spark,
-        [lambda: table.replace_partitions(rows), lambda: quarantine.replace_groups(faults, ["season"], seasons)],
-    )
+    contents = (table, rows), (quarantine_table(dataset, entries, folder), quarantine_rows(entries))
+    concurrently(spark, (partial(target.replace_partitions, new_rows, seasons) for target, new_rows in contents))
     return table

@@ -8,13 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from lapwright.domain import RACE
+from lapwright.domain import RACE, SESSION
 from lapwright.functions.sql import named
 from lapwright.operators.checks import CheckFailed
 from lapwright.operators.frames import literal_rows
-from lapwright.runtime import concurrently
-from lapwright.silver.datasets import LAPS
-from lapwright.silver.loading import read_entries, table_rows
+from lapwright.runtime import concurrently, materialise
+from lapwright.silver.datasets import DATASETS, LAPS, Dataset
+from lapwright.silver.loading import quarantine_rows, quarantine_table, read_entries, table_rows
 from lapwright.sources.files import Folder, write_table
 from lapwright.sources.partitioned import PartitionedTable
 from lapwright.sources.tables import LOGICAL_KEYS, Silver, read_table, table_path
@@ -40,8 +40,8 @@ class ConsolidationFailed(CheckFailed):
 
 
 def lap_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The lap table that ``refresh_laps`` maintains, one folder per season."""
-    return PartitionedTable(spark, table_path(folder, "current_laps"), LAP_TABLE)
+    """The silver lap table as ``refresh_laps`` maintains it: one folder per season, and refreshed rows marked."""
+    return PartitionedTable(spark, table_path(folder, "lap_times"), LAP_TABLE)
 
 
 def seed_laps(table: PartitionedTable, laps: DataFrame) -> None:
@@ -60,6 +60,27 @@ def refresh_laps(table: PartitionedTable, documents: DataFrame) -> None:
     table.replace_groups(delivered.selectExpr("*", "true AS refreshed"), RACE)
 
 
+def merge_documents(documents: DataFrame, expected_events: DataFrame, folder: str) -> None:
+    """Merge newly landed documents into the six silver tables in ``folder``, each of which keeps its columns.
+
+    A race that a document gives rows for, or in the timing tables a session, is added or replaced as a whole. All else
+    stays, also where a document is rejected, and seasons without a delivery aren't rewritten. Faults go into
+    quarantine. Merging the same documents again changes nothing, so a stopped run can simply be repeated.
+    """
+    spark = documents.sparkSession
+
+    def merge(dataset: Dataset) -> None:
+        entries = materialise(read_entries(dataset, documents, expected_events))
+        rows, path = table_rows(dataset, entries), table_path(folder, dataset.table)
+        is_new = PartitionedTable(spark, path, rows.schema).read().isEmpty()
+        table = PartitionedTable(spark, path, (rows if is_new else spark.read.parquet(path, mergeSchema=True)).schema)
+        table.replace_groups(rows, SESSION if "session_code" in rows.columns else RACE, rows)
+        delivered = entries.selectExpr("doc_season AS season", "doc_round AS round")
+        quarantine_table(dataset, entries, folder).replace_groups(quarantine_rows(entries), RACE, delivered)
+
+    concurrently(spark, (partial(merge, dataset) for dataset in DATASETS.values()))
+
+
 def store_by_season(silver: Silver, folder: str, names: Iterable[str] = LOGICAL_KEYS) -> None:
     """Write silver tables in the layout of the loads, one folder per season."""
 

@@ -4,6 +4,7 @@ Every leaf is declared as text and typed afterwards, so a junk value costs one f
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwright.domain import RACE
 from lapwright.functions.sql import is_in, literal
@@ -96,11 +97,16 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
 def parse_bodies(df: DataFrame, schema: str) -> DataFrame:
     """Add ``doc``: ``body`` read under ``schema``, or null unless it is exactly one complete JSON object.
 
-    ``from_json`` alone would return the readable start of a cut-off body. Exploding a one-element array keeps the
-    optimiser from copying the parse into every later filter, so each body is parsed once.
+    ``from_json`` alone would return the readable start of a cut-off body. It also gives up a whole list for one entry
+    that is no object, so a body in which it met a wrong shape is read again as a variant, where such an entry becomes
+    null. Exploding a one-element array keeps the optimiser from copying the parse into every later filter.
     """
     is_object = r"""body RLIKE r'^\s*\{\s*["}]' AND json_array_length(concat('[', body, ']')) = 1"""
-    return df.selectExpr("*", f"explode(array(if({is_object}, from_json(body, {literal(schema)}), NULL))) AS doc")
+    marked = literal(f"{schema.removesuffix('>')}, _misshapen: STRING>")
+    parsed = f"if({is_object}, from_json(body, {marked}, map('columnNameOfCorruptRecord', '_misshapen')), NULL)"
+    entry_by_entry = f"coalesce(try_variant_get(try_parse_json(body), '$', {marked}), doc)"
+    checked = f"transform(array({parsed}), doc -> if(doc._misshapen IS NULL, doc, {entry_by_entry}))"
+    return df.selectExpr("*", f"explode({checked}) AS doc").withColumn("doc", F.col("doc").dropFields("_misshapen"))
 
 
 def current_documents(documents: DataFrame, dataset: str) -> DataFrame:

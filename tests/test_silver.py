@@ -4,12 +4,14 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapwright.operators.checks import CheckFailed, run_checks
 from lapwright.silver import crosswalk, datasets, gate, loading, maintenance
 from lapwright.sources.documents import read_document_files
-from lapwright.sources.tables import Silver, table_path
+from lapwright.sources.tables import Silver, read_table, table_path
 from tests.builders import document, envelope, lap, results_body, table, tuples
+from tests.comparison import assert_same_rows
 
 EVENT = {"event_name": "São Brás Trophy", "event_location": "São Brás", "circuit": "Ring"}
 SESSION = {
@@ -46,6 +48,45 @@ def test_a_load_quarantines_faults_and_a_rerun_replaces_only_its_seasons(spark,
     assert faults == [(5, "no_records")]
 
 
+def test_a_rerun_empties_a_season_whose_documents_are_all_rejected(spark, sample_dir, tmp_path):
+    documents, events = (read_table(spark, sample_dir, name) for name in ("bronze_documents", "expected_events"))
+    loading.load_all(documents, events, f"{tmp_path}/used")
+    used = Silver.open(spark, f"{tmp_path}/used")
+    latest = {name: used.table(each.table).agg(F.max("season")).first()[0] for name, each in datasets.DATASETS.items()}
+    in_latest = " OR ".join(f"dataset = '{name}' AND season = {season}" for name, season in latest.items())
+    cut_off = documents.where(in_latest).withColumns(
+        {"doc_id": F.expr("-doc_id - 1"), "landed_at": F.expr("landed_at + INTERVAL 9 YEARS"), "body": F.lit("{")}
+    )
+
+    def other_seasons():
+        tables = {name: tmp_path / "used" / f"{each.table}.parquet" for name, each in datasets.DATASETS.items()}
+        files = ((name, file) for name, folder in tables.items() for file in folder.glob("season=*/*"))
+        return {file for name, file in files if file.parent.name != f"season={latest[name]}"}
+
+    untouched = other_seasons()
+    loading.load_all(cut_off.union(documents.where(in_latest)), events, f"{tmp_path}/used")
+    loading.load_all(cut_off.union(documents), events, f"{tmp_path}/fresh")
+    rerun, fresh = (Silver.open(spark, f"{tmp_path}/{name}") for name in ("used", "fresh"))
+    for name, each in datasets.DATASETS.items():
+        found = rerun.table(each.table)
+        assert found.where(f"season = {latest[name]}").isEmpty()
+        assert_same_rows(found.toArrow(), fresh.table(each.table).select(*found.columns).toArrow())
+    assert untouched and other_seasons() == untouched
+
+
+def test_an_entry_that_is_no_object_costs_only_itself(spark):
+    results = envelope({"Results": [{"Driver": {"driverId": "a"}}, "n/a", {"Driver": {"driverId": "b"}}]})
+    laps = json.dumps({"Laps": [7, {"number": 1.0, "Timings": [["?"], {"driverId": "a", "time": "1:30.500"}]}]})
+    documents = table(spark, "bronze_documents", [document(1, "results", results), document(2, "laps", laps)])
+    assert tuples(loading.read_entries(datasets.RESULTS, documents), "ordinal", "driver_id", "outcome") == [
+        (0, "a", "written"),
+        (1, None, "keyless"),
+        (2, "b", "written"),
+    ]
+    written = loading.table_rows(datasets.LAPS, loading.read_entries(datasets.LAPS, documents))
+    assert tuples(written, "lap", "driver_id", "lap_time_seconds") == [(1, "a", 90.5)]
+
+
 def test_a_race_listed_in_several_calendars_keeps_its_earliest_date(spark):
     def calendar(doc_id, *dates):
         races = [{"season": "2020", "round": "7", "date": day, "raceName": f"listing {doc_id}"} for day in dates]
