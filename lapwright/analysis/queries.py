@@ -178,7 +178,7 @@ def stint_phase_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 def stint_lap_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers' own pace against the field on each lap of a stint, per compound."""
     study = _study(spark, data_dir)
-    tyre_laps = tyre_pace.tyre_laps_with_pace(study.silver.tyres, study.crosswalk, study.lap_context, "lap_delta_pct")
+    tyre_laps = tyre_pace.tyre_laps_with_pace(study.silver, study.crosswalk, study.lap_context, "lap_delta_pct")
     return tyre_pace.by_stint_lap(tyre_laps)
 
 

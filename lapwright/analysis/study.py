@@ -48,7 +48,7 @@ class Study:
 
     @shared_property
     def tyre_laps(self) -> DataFrame:
-        return self._keep(tyre_pace.tyre_laps_with_pace(self.silver.tyres, self.crosswalk, self.lap_context))
+        return self._keep(tyre_pace.tyre_laps_with_pace(self.silver, self.crosswalk, self.lap_context))
 
     @shared_property
     def conditions(self) -> DataFrame:

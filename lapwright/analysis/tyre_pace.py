@@ -6,18 +6,21 @@ runs. Pass ``delta="lap_delta_pct"`` for the driver's own delta against the fiel
 
 from pyspark.sql import DataFrame
 
-from lapwright.domain import ENTRY
+from lapwright.domain import ENTRY, IN_RACE_SESSION, RACE
 from lapwright.functions.numeric import band
-from lapwright.functions.sql import is_in, literal, named, over
+from lapwright.functions.sql import find, is_in, literal, named, over
+from lapwright.gold.baselines import MAX_GROUP_ROWS, oversized
 from lapwright.operators.frames import literal_rows, union_all, with_total
 from lapwright.operators.quantiles import describe
 from lapwright.runtime import materialise
-from lapwright.silver.crosswalk import race_rows_by_driver
+from lapwright.silver.crosswalk import driver_ids, race_rows_by_driver
+from lapwright.sources.tables import Silver
 
 AGE_LIMITS = (5, 10, 15, 20, 30, 40)
 DRY_COMPOUNDS = ("SOFT", "MEDIUM", "HARD")
 PHASES = ("start", "middle", "end")
 
+_COLUMNS = [*ENTRY, "lap_number", "stint", "compound", "tyre_life", "delta"]
 _STATISTICS = {
     "mean_delta_pct": "mean_value",
     "p25_delta_pct": "p25",
@@ -28,17 +31,46 @@ _QUARTILES = ("p25_delta_pct", "p75_delta_pct")
 
 
 def tyre_laps_with_pace(
-    tyres: DataFrame, crosswalk: DataFrame, context: DataFrame, delta: str = "context_delta_pct"
+    silver: Silver,
+    crosswalk: DataFrame,
+    context: DataFrame,
+    delta: str = "context_delta_pct",
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """The race's tyre records with their driver, and with their lap's ``delta`` where that lap is comparable."""
+    """The race's tyre records with their driver, and with their lap's ``delta`` where that lap is comparable.
+
+    The laps are partitioned by race already, so the tyres are shuffled once, to meet them there. Only races with more
+    than ``max_group_rows`` laps and tyre records are joined lap by lap instead.
+    """
+    tyres = silver.tyres.where(IN_RACE_SESSION)
     paced = context.where("comparable").selectExpr(*ENTRY, "lap AS lap_number", f"{delta} AS delta")
+    races = oversized(tyres.select(*RACE).union(silver.laps.select(*RACE)), RACE, max_group_rows)
+    if races is None:
+        return _race_by_race(tyres, crosswalk, paced)
+    usual, large = ([rows.join(races, RACE, how) for rows in (tyres, crosswalk, paced)] for how in ("anti", "semi"))
+    return _race_by_race(*usual).union(_lap_by_lap(*large))
+
+
+def _race_by_race(tyres: DataFrame, crosswalk: DataFrame, paced: DataFrame) -> DataFrame:
+    codes = driver_ids(crosswalk).groupBy(*RACE).agg(*named(codes="collect_list(struct(timing_code, driver_id))"))
+    entries = paced.groupBy(*ENTRY).agg(*named(laps="collect_list(struct(lap_number, delta))"))
+    fields = entries.groupBy(*RACE).agg(*named(cars="collect_list(struct(driver_id, laps))"))
     return (
-        race_rows_by_driver(tyres, crosswalk)
-        .join(paced.hint("merge"), [*ENTRY, "lap_number"], "left")
-        .selectExpr(*ENTRY, "lap_number", "stint", "compound", "tyre_life", "delta")
+        tyres.join(codes.hint("merge"), RACE)
+        .selectExpr("* EXCEPT (codes)", f"{find('codes', 'timing_code')}.driver_id AS driver_id")
+        .where("driver_id IS NOT NULL")
+        .join(fields.hint("merge"), RACE, "left")
+        .selectExpr("*", f"{find('cars', 'driver_id')}.laps AS laps")
+        .selectExpr("*", f"{find('laps', 'lap_number')}.delta AS delta")
+        .select(*_COLUMNS)
     )
 
 
+def _lap_by_lap(tyres: DataFrame, crosswalk: DataFrame, paced: DataFrame) -> DataFrame:
+    with_driver = race_rows_by_driver(tyres, crosswalk)
+    return with_driver.join(paced.hint("merge"), [*ENTRY, "lap_number"], "left").select(*_COLUMNS)
+
+
 def by_compound(tyre_laps: DataFrame) -> DataFrame:
     """Pace per compound and season, and over all seasons under a null season."""
     return _by_season(tyre_laps.where("compound IS NOT NULL"), ["compound"])
@@ -55,11 +87,10 @@ def by_tyre_age(tyre_laps: DataFrame) -> DataFrame:
 
 def with_stint_lap(tyre_laps: DataFrame) -> DataFrame:
     """The paced records of numbered stints with ``stint_lap``, counted from the first lap on that set of tyres."""
-    stint = [*ENTRY, "stint"]
+    run = [*ENTRY, "stint", "compound"]
     return (
         tyre_laps.where("stint IS NOT NULL")
-        .repartition(*stint)
-        .selectExpr("*", f"bigint(lap_number) - min(lap_number) {over([*stint, 'compound'])} + 1 AS stint_lap")
+        .selectExpr("*", f"bigint(lap_number) - min(lap_number) {over(run)} + 1 AS stint_lap")
         .where("delta IS NOT NULL")
     )
 

@@ -50,6 +50,11 @@ def one_row_each(records: Iterable[Mapping[str, str]]) -> str:
     return f"inline({array(map(record, records))})"
 
 
+def find(records: str, key: str) -> str:
+    """The first struct in the short array ``records`` whose field ``key`` equals the column of that name, or null."""
+    return f"get({records}, int(array_position({records}.{key}, {key})) - 1)"
+
+
 def is_in(value: str, choices: Iterable) -> str:
     """Whether ``value`` is one of the Python ``choices``; false if there are none."""
     listed = ", ".join(map(literal, choices))

@@ -31,18 +31,20 @@ def lap_baselines(laps: DataFrame, pit_stops: DataFrame, max_group_rows: int = M
             pit_stops.where("lap IS NOT NULL").selectExpr(*ENTRY, "lap", "true AS is_stop"),
         ]
     )
-
-    def oversized(part: DataFrame, key: list[str]) -> DataFrame:
-        return part.groupBy(*key).count().where(f"count > {max_group_rows}")
-
-    if oversized(rows, RACE).isEmpty():
+    races = oversized(rows, RACE, max_group_rows)
+    if races is None:
         return _race_by_race(rows)
-    races = stage(oversized(rows, RACE))
     usual, large = rows.join(races, RACE, "left_anti"), rows.join(races, RACE, "left_semi")
-    split = _lap_by_lap if oversized(large, RACE_LAP).isEmpty() else _bucket_by_bucket
+    split = _lap_by_lap if oversized(large, RACE_LAP, max_group_rows) is None else _bucket_by_bucket
     return _race_by_race(usual).union(split(_flagged_laps(large)).selectExpr(*COLUMNS))
 
 
+def oversized(rows: DataFrame, key: list[str], max_rows: int) -> DataFrame | None:
+    """The keys that have more than ``max_rows`` rows, or None if there are none."""
+    found = rows.groupBy(*key).count().where(f"count > {max_rows}").select(*key)
+    return None if found.isEmpty() else stage(found)
+
+
 def _race_by_race(rows: DataFrame) -> DataFrame:
     """Stops travel with the laps instead of being joined: one shuffle, whose partitioning later steps can reuse."""
     stayed_out = "filter(cars, car -> car.lap_time_seconds IS NOT NULL AND NOT array_contains(stopped, car.driver_id))"

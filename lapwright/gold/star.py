@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lapwright.domain import ENTRY, ENTRY_KEYS, RACE
+from lapwright.functions.sql import find, named
 from lapwright.gold import dimensions, measures, pace
-from lapwright.gold.baselines import lap_baselines
+from lapwright.gold.baselines import lap_baselines, oversized
 from lapwright.gold.stints import race_stints
 from lapwright.operators.frames import lookup
 from lapwright.operators.numbering import number_rows
@@ -60,6 +61,9 @@ FACT_COLUMNS = {
 
 TABLES = [*DIMENSIONS, *FACT_COLUMNS]
 
+# The most drivers whose keys travel with a race as one list. A real race has a few dozen.
+MAX_FIELD = 1000
+
 _WEATHER_ORDER = ["season", "weather_time_seconds", "event_date", "session_code", "round"]
 
 
@@ -79,6 +83,22 @@ def measured_results(silver: Silver) -> DataFrame:
     )
 
 
+def with_entry_keys(laps: DataFrame, entries: DataFrame, max_field: int = MAX_FIELD) -> DataFrame:
+    """Laps with the surrogate keys of their entry; those of other entries are left out.
+
+    A race's keys come as one list, so laps that are partitioned by race stay where they are, and the drivers who start
+    everywhere make no hot key. Only races with more than ``max_field`` entries are joined entry by entry.
+    """
+    races = oversized(entries, RACE, max_field)
+    usual = entries if races is None else entries.join(races, RACE, "left_anti")
+    fields = usual.groupBy(*RACE).agg(*named(field="collect_list(struct(driver_id, race_key, driver_key))"))
+    found = laps.join(fields, RACE).selectExpr("*", f"{find('field', 'driver_id')} AS entry").where("entry IS NOT NULL")
+    keyed = found.select(*laps.columns, *(f"entry.{key}" for key in ENTRY_KEYS))
+    if races is None:
+        return keyed
+    return keyed.unionByName(laps.join(races, RACE, "left_semi").join(entries, ENTRY))
+
+
 def _in_shared_folder(name: str, rows: DataFrame) -> DataFrame:
     """The lap fact is by far the largest, and its readers want only a few of its columns."""
     return stage(rows) if name == "fact_laps" else materialise(rows)
@@ -132,15 +152,15 @@ class Star:
 
     @shared_property
     def fact_laps(self) -> DataFrame:
-        return self._detail_fact("fact_laps", "paced_laps")
+        return self._fact("fact_laps", with_entry_keys(*self.build("paced_laps", "keyed_lap_entries").values()))
 
     @shared_property
     def fact_pit_stops(self) -> DataFrame:
-        return self._detail_fact("fact_pit_stops", "classified_stops")
+        return self._fact("fact_pit_stops", self._keyed("classified_stops"))
 
     @shared_property
     def fact_stints(self) -> DataFrame:
-        return self._detail_fact("fact_stints", "stints")
+        return self._fact("fact_stints", self._keyed("stints"))
 
     @shared_property
     def fact_weather(self) -> DataFrame:
@@ -164,6 +184,15 @@ class Star:
             .join(teams.select("constructor_id", "team_key", "constructor_name"), "constructor_id", "left")
         )
 
+    @shared_property
+    def lap_entries(self) -> DataFrame:
+        """Everybody who has laps in a race, with or without a result there."""
+        return materialise(self.silver.laps.select(*ENTRY).distinct())
+
+    @shared_property
+    def keyed_lap_entries(self) -> DataFrame:
+        return materialise(self._keyed("lap_entries"))
+
     @shared_property
     def paced_laps(self) -> DataFrame:
         return pace.lap_pace(lap_baselines(self.silver.laps, self.silver.pit_stops))
@@ -185,11 +214,11 @@ class Star:
         weather = listed(self.silver.weather, self.silver.calendar).selectExpr(*RACE, *readings)
         return number_rows(weather, list(dict.fromkeys(_WEATHER_ORDER + readings)), "weather_key")
 
-    def _detail_fact(self, name: str, source: str) -> DataFrame:
+    def _keyed(self, source: str) -> DataFrame:
         """Rows of races or drivers that the dimensions lack are left out."""
         rows, races, drivers = self.build(source, "dim_race", "dim_driver").values()
         with_race = rows.join(races.select(*RACE, "race_key"), RACE)
-        return self._fact(name, with_race.join(drivers.select("driver_id", "driver_key"), "driver_id"))
+        return with_race.join(drivers.select("driver_id", "driver_key"), "driver_id")
 
     def _fact(self, name: str, rows: DataFrame) -> DataFrame:
         return self._keep(name, rows.selectExpr(*FACT_COLUMNS[name]))

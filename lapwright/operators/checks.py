@@ -35,15 +35,15 @@ def unique(name: str, df: DataFrame, key: Sequence[str]) -> Check:
     return Check(name, df.selectExpr(*key, "1L AS _rows", "1L AS _allowed"))
 
 
-def foreign_key(name: str, child: DataFrame, parent: DataFrame, key: Sequence[str]) -> Check:
-    """Every child row whose key the parent lacks is a violation."""
-    children = child.selectExpr(*key, "1L AS _rows", "0L AS _allowed")
+def foreign_key(name: str, child: DataFrame, parent: DataFrame, key: Sequence[str], weight: str = "1L") -> Check:
+    """Every child row whose key the parent lacks is ``weight`` violations."""
+    children = child.selectExpr(*key, f"{weight} AS _rows", "0L AS _allowed")
     return Check(name, children.union(parent.selectExpr(*key, "0L", f"{_ANY_NUMBER}L")))
 
 
-def never(name: str, df: DataFrame, condition: str) -> Check:
-    """Every row for which ``condition`` is true is a violation."""
-    return Check(name, df.where(condition).selectExpr("1L AS _rows", "0L AS _allowed"))
+def never(name: str, df: DataFrame, condition: str, weight: str = "1L") -> Check:
+    """Every row for which ``condition`` is true is ``weight`` violations."""
+    return Check(name, df.where(condition).selectExpr(f"{weight} AS _rows", "0L AS _allowed"))
 
 
 def run_checks(checks: Sequence[Check]) -> DataFrame:

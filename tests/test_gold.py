@@ -1,18 +1,66 @@
 """Pace rules, the plans behind them, and publication."""
 
+import pyarrow as pa
 import pytest
 
 from lapwright.analysis.pace import lap_context
 from lapwright.gold import pace, publishing
 from lapwright.gold.baselines import lap_baselines
-from lapwright.gold.star import TABLES, Star
-from lapwright.operators.checks import CheckFailed
+from lapwright.gold.star import TABLES, Star, with_entry_keys
+from lapwright.operators.checks import CheckFailed, run_checks
 from lapwright.sources.tables import Silver
 from tests import awkward_tables
 from tests.builders import table, tuples
 from tests.comparison import assert_same_rows
 
 
+# For each check, the table to damage and how: by repeating one row, or by giving it other values.
+DAMAGE = {
+    "dim_race_unique": ("dim_race", None),
+    "dim_driver_unique": ("dim_driver", None),
+    "dim_team_unique": ("dim_team", None),
+    "weather_key_unique": ("fact_weather", None),
+    "driver_race_grain": ("fact_driver_race", None),
+    "laps_grain": ("fact_laps", None),
+    "pit_grain": ("fact_pit_stops", None),
+    "stint_grain": ("fact_stints", None),
+    "driver_race_fk_race": ("fact_driver_race", {"race_key": -1}),
+    "driver_race_fk_driver": ("fact_driver_race", {"driver_key": -1}),
+    "laps_fk_race": ("fact_laps", {"race_key": -1}),
+    "laps_fk_driver": ("fact_laps", {"driver_key": -1}),
+    "pit_classification": ("fact_pit_stops", {"duration_seconds": 60.0, "extreme": True}),
+    "pit_classification_extreme": ("fact_pit_stops", {"duration_seconds": 60.5, "extreme": None}),
+    "pace_bounds": ("fact_driver_race", {"pace_coverage_pct": 100.5}),
+    "pace_count": ("fact_driver_race", {"analysed_laps": 3, "available_laps": 2}),
+    "stint_consistency": ("stints", {"compounds_recorded": 2}),
+}
+
+
+@pytest.fixture(scope="module")
+def sound_tables(spark, tiny_dir):
+    tables = Star(Silver.open(spark, tiny_dir)).build(*TABLES, "stints")
+    return tables | {"stints": tables["stints"].where("compounds_recorded <= 1")}
+
+
+@pytest.mark.parametrize("check", DAMAGE)
+def test_each_check_fails_alone_on_a_table_damaged_for_it(spark, sound_tables, check):
+    name, values = DAMAGE[check]
+    sound = sound_tables[name].toArrow()
+    first, *others = sound.to_pylist()
+    rows = [first | values, *others] if values else [first, first, *others]
+    schema = pa.schema([field.with_nullable(True) for field in sound.schema])
+    tables = sound_tables | {name: spark.createDataFrame(pa.Table.from_pylist(rows, schema))}
+    violations = dict(tuples(run_checks(publishing.star_checks(tables, tables["stints"])), "check_name", "violations"))
+    assert violations == dict.fromkeys(DAMAGE, 0) | {check: 1}
+
+
+def test_laps_get_the_same_keys_in_an_oversized_field(sample):
+    laps, entries = Star(sample).build("paced_laps", "keyed_lap_entries").values()
+    sizes = sorted(size for (size,) in tuples(entries.groupBy("race_key").count(), "count"))
+    assert sizes[0] < sizes[-1]
+    assert_same_rows(with_entry_keys(laps, entries, sizes[-1] - 1).toArrow(), with_entry_keys(laps, entries).toArrow())
+
+
 def test_pit_laps_and_stoppages_are_left_out_of_the_comparison(spark):
     times = {1: (90.0, 100.0, 130.0), 2: (90.0, 90.0, None), 3: (400.0, 400.0, 400.0), 4: (None, None, None)}
     laps = [

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from lapwright.analysis import lap_times
+from lapwright.analysis import lap_times, tyre_pace
+from lapwright.analysis.study import Study
 from lapwright.gold import pace
 from lapwright.gold.baselines import lap_baselines
+from lapwright.gold.star import Star, with_entry_keys
 from lapwright.operators.frames import lookup
+from lapwright.runtime import materialise
 from lapwright.silver.datasets import LAPS
 from lapwright.silver.loading import read_entries, table_rows
 from lapwright.sources.tables import read_table
@@ -29,6 +32,24 @@ def test_pace_takes_one_shuffle_and_no_join(sample, plan_of):
     assert "race_name" not in plan
 
 
+def shuffle_keys(plan):
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    return [re.sub(r"#\d+L?", "", key) for key in keys]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_tyres_laps_and_crosswalk_are_each_shuffled_once_by_race(sample, plan_of):
+    study = Study(sample)
+    tyre_laps = tyre_pace.tyre_laps_with_pace(sample, materialise(study.crosswalk.repartition(2)), study.lap_context)
+    assert shuffle_keys(plan_of(tyre_pace.with_stint_lap(tyre_laps))) == ["season, round"] * 3
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_laps_get_their_keys_where_they_are(sample, plan_of):
+    keyed = with_entry_keys(*Star(sample).build("paced_laps", "keyed_lap_entries").values())
+    assert shuffle_keys(plan_of(keyed)) == ["season, round"] * 2
+
+
 def test_oversized_races_are_taken_out_before_races_are_gathered(sample, plan_of):
     plan = plan_of(lap_baselines(sample.laps, sample.pit_stops, max_group_rows=1000))
     by_race = re.search(r"Exchange hashpartitioning\(season#\d+, round#\d+L, \d", plan).start()
