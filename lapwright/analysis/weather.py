@@ -7,7 +7,7 @@ from lapwright.functions.numeric import percent, to_millis
 from lapwright.functions.sql import UP_TO_HERE, is_in, named, over
 from lapwright.operators.asof import asof_join
 from lapwright.operators.correlation import Pair, correlations
-from lapwright.operators.frames import first_per_key, literal_rows, melt, with_total
+from lapwright.operators.frames import first_per_key, literal_rows, melt, union_all, with_total
 from lapwright.operators.quantiles import describe, histogram
 
 MEASURES = ("air_temp", "track_temp", "humidity", "pressure", "wind_direction", "wind_speed")
@@ -60,10 +60,12 @@ def distribution(weather: DataFrame) -> DataFrame:
 
 
 def temperature_correlation(weather: DataFrame) -> DataFrame:
-    """How closely the track follows the air within each race, and overall under a null race."""
+    """How closely the track follows the air within each race, and overall under a null race, which is always there."""
     readings = weather.select(*RACE, "air_temp", "track_temp").dropna()
     found = correlations(with_total(readings, *RACE), [Pair("air_temp", "track_temp")], RACE)
-    return found.select(*RACE, "n", "pearson", "spearman")
+    overall = literal_rows(weather.sparkSession, [[0]], "n BIGINT")
+    figures = named(n="max(n)", pearson="max(pearson)", spearman="max(spearman)")
+    return union_all([found, overall]).groupBy(*RACE).agg(*figures)
 
 
 def rain_and_wet_tyres(weather: DataFrame, tyres: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwright.quality import gaps, profiles
+from lapwright.quality import gaps, profiles, reconciliation
 from lapwright.silver import crosswalk
 from lapwright.sources.tables import LOGICAL_KEYS, Silver
 
@@ -52,3 +52,9 @@ def quality_missing_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_timing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of session in the tyre and weather tables, per season."""
     return gaps.timing_sessions(Silver.open(spark, data_dir))
+
+
+def tyre_lap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each race's tyre records match a lap, and what explains the rest."""
+    silver = Silver.open(spark, data_dir)
+    return reconciliation.tyres_against_laps(silver, crosswalk.build(silver.tyres, silver.results))

@@ -2,11 +2,12 @@
 
 import pytest
 
-from lapwright.analysis import combined, scenarios, tyres, winners
+from lapwright.analysis import combined, scenarios, tyre_pace, tyres, weather, winners
 from lapwright.analysis.study import Study
 from lapwright.operators.frames import literal_rows
+from lapwright.quality.reconciliation import tyres_against_laps
 from lapwright.sources.tables import Silver
-from tests.builders import tuples
+from tests.builders import table, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -45,3 +46,31 @@ def test_the_combined_base_stops_rather_than_multiply_results(study):
 def test_the_stint_audit_stops_rather_than_multiply_records(study):
     with pytest.raises(Exception, match="the crosswalk has more than one row"):
         tyres.stint_audit(study.silver.tyres, study.crosswalk.union(study.crosswalk)).collect()
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_tyres_meet_the_same_laps_in_an_oversized_race(study):
+    sources = study.silver, study.crosswalk, study.lap_context
+    most_laps = study.silver.laps.groupBy("season", "round").count().agg({"count": "max"}).first()[0]
+    split = tyre_pace.tyre_laps_with_pace(*sources, max_group_rows=most_laps - 1)
+    assert_same_rows(split.toArrow(), tyre_pace.tyre_laps_with_pace(*sources).toArrow())
+
+
+def test_a_dead_track_sensor_leaves_the_overall_correlation_row(spark):
+    readings = table(spark, "weather_readings", [{"air_temp": 20.0}, {"air_temp": 21.0}])
+    assert tuples(weather.temperature_correlation(readings)) == [(None, None, 0, None, None)]
+
+
+def test_tyre_records_are_reconciled_in_order_of_their_explanations(spark):
+    records = [("A", 1), ("A", 1), ("A", 3), ("A", 9), ("B", 1), (None, 1)]
+    tables = {
+        "tyre_laps": [{"timing_code": code, "lap_number": number} for code, number in records],
+        "lap_times": [{"driver_id": "a", "lap": 1}, {"driver_id": "a", "lap": 2}, {"round": 2, "lap": 1}],
+        "race_results": [{"driver_id": "a", "laps": 2}],
+    }
+    silver = Silver.of(spark, {name: table(spark, name, rows) for name, rows in tables.items()})
+    columns = "season INT, round BIGINT, timing_code STRING, driver_id STRING, match_status STRING"
+    crosswalk = literal_rows(spark, [(2020, 1, "A", "a", "MATCH_OK"), (2020, 1, "B", "b", "AMBIGUO")], columns)
+    counts = 6, 2, 2, 1, 1, 50.0, 2, 1
+    assert tuples(tyres_against_laps(silver, crosswalk)) == [(None, None, *counts), (2020, 1, *counts)]
+    assert tuples(tyres_against_laps(silver.in_seasons([]), crosswalk)) == [(None, None, 0, 0, 0, 0, 0, None, 0, 0)]
