@@ -16,13 +16,14 @@ from lapwright.gold.star import Star
 from lapwright.landing.bronze import BronzeFolder
 from lapwright.landing.plan import landing_plan
 from lapwright.landing.sessions import land_sessions
-from lapwright.ml import dataset, evaluation
+from lapwright.ml import dataset
 from lapwright.ml.features import TEST_SEASONS
 from lapwright.ml.models import GRID
-from lapwright.ml.serving import WinModel
+from lapwright.ml.training import Setup
 from lapwright.operators.checks import CheckFailed
 from lapwright.operators.frames import union_all
 from lapwright.plans import analysis_report, bronze_to_gold, responses_to_silver, win_model
+from lapwright.quality import profiles
 from lapwright.runtime import session_builder
 from lapwright.silver import loading, maintenance
 from lapwright.silver.datasets import DATASETS
@@ -98,12 +99,16 @@ def _gold(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.inventory(publishing.publish(Star(Silver.open(spark, args.silver)), args.output, args.warnings))
 
 
-def _refresh_laps(spark: SparkSession, args: Namespace) -> DataFrame:
-    """merge landed and re-timed races into a stored lap table"""
-    table = maintenance.lap_table(spark, f"{args.lake}/silver")
-    maintenance.seed_laps(table, read_table(spark, args.inputs, "lap_times"))
-    maintenance.refresh_laps(table, _documents(spark, args))
-    return table.read().groupBy("refreshed").count()
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """merge landed and re-timed races into the stored silver tables, and republish the star schema"""
+    expected = read_table(spark, args.inputs, "expected_events")
+    return publishing.inventory(bronze_to_gold.refresh(_documents(spark, args), expected, args.lake, args.warnings))
+
+
+def _adopt(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store existing silver tables in the lake by season, as the history that 'refresh' merges into"""
+    maintenance.store_by_season(Silver.open(spark, args.silver), f"{args.lake}/silver")
+    return profiles.table_coverage(Silver.open(spark, f"{args.lake}/silver").tables())
 
 
 def _consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,14 +140,14 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """build the model dataset, compare models, and save the final forest"""
-    return win_model.run(spark, args.gold, args.output, args.test_seasons, args.circuit, GRID if args.search else ())
+    grid, setup = GRID if args.search else (), Setup(args.partitions, args.max_deep_rows)
+    return win_model.run(spark, args.gold, args.output, args.test_seasons, args.circuit, grid, final=None, setup=setup)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """score the races of some seasons with a saved model"""
-    rows = dataset.from_gold(publishing.read_tables(spark, args.gold, dataset.GOLD_SOURCES), args.seasons)
-    predictions = evaluation.with_race_rank(WinModel.load(spark, args.model).predict(rows))
-    return write_table(predictions, table_path(args.output, "predictions"))
+    gold = publishing.read_tables(spark, args.gold, dataset.GOLD_SOURCES)
+    return win_model.score(win_model.entries_to_score(gold, args.seasons), args.model, args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -184,7 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
     build.add_argument("--start-at", choices=bronze_to_gold.STAGES, default=bronze_to_gold.STAGES[0])
     build.add_argument("--warnings", **warnings)
     command("gold", _gold, "silver", "output").add_argument("--warnings", **warnings)
-    command("refresh-laps", _refresh_laps, "inputs", "lake")
+    command("adopt", _adopt, "silver", "lake")
+    command("refresh", _refresh, "inputs", "lake").add_argument("--warnings", **warnings)
     command("consolidate", _consolidate, "silver", "output").add_argument("--dataset", choices=LOGICAL_KEYS)
 
     report = command("report", _report, "silver", "output")
@@ -199,6 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--test-seasons", nargs="+", type=int, default=TEST_SEASONS)
     train.add_argument("--search", action="store_true", help="choose the settings by grid search")
     train.add_argument("--circuit", **circuit)
+    train.add_argument("--partitions", type=int, default=Setup.partitions, help="tasks per fit; part of the seed")
+    train.add_argument("--max-deep-rows", type=int, default=Setup.max_deep_rows, help="rows for fully grown trees")
     predict = command("predict", _predict, "model", "gold", "output")
     predict.add_argument("--seasons", nargs="+", type=int, required=True)
 

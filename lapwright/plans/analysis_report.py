@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from lapwright.analysis import combined, extremes, lap_times, pace, pit_stops, results, tyre_pace, tyres, weather
 from lapwright.analysis.study import Study
 from lapwright.operators.frames import literal_rows
-from lapwright.quality import gaps, profiles
+from lapwright.quality import gaps, profiles, reconciliation
 from lapwright.runtime import concurrently, materialise
+from lapwright.silver import crosswalk
 from lapwright.sources.files import write_table
 from lapwright.sources.tables import LOGICAL_KEYS, Silver, table_path
 
@@ -22,6 +23,8 @@ SECTIONS: dict[str, dict[str, Callable[[Study], DataFrame]]] = {
         "missing_times_by_status": lambda s: gaps.missing_times_by_status(s.silver.results),
         "gaps_by_season": lambda s: gaps.gaps_by_season(s.silver),
         "missing_laps": lambda s: gaps.missing_laps(s.silver.results, s.silver.laps),
+        "crosswalk_coverage": lambda s: crosswalk.coverage(s.silver.tyres, s.silver.results),
+        "tyre_lap_reconciliation": lambda s: reconciliation.tyres_against_laps(s.silver, s.crosswalk),
     },
     "results": {
         "race_overview": lambda s: results.race_overview(s.silver.results),
@@ -45,6 +48,7 @@ SECTIONS: dict[str, dict[str, Callable[[Study], DataFrame]]] = {
         "stops_by_driver_race": lambda s: pit_stops.stops_with_outcome(s.stops, s.silver.results, s.pace),
         "outcomes_by_stop_count": lambda s: pit_stops.outcomes_by_stop_count(s.silver.results, s.stops, s.pace),
         "extreme_stop_context": lambda s: s.extreme_stops,
+        "extreme_stop_causes": lambda s: pit_stops.extreme_stop_causes(s.extreme_stops),
     },
     "tyres": {
         "stint_audit": lambda s: tyres.stint_audit(s.silver.tyres, s.crosswalk),
@@ -64,6 +68,7 @@ SECTIONS: dict[str, dict[str, Callable[[Study], DataFrame]]] = {
     },
     "statistics": {
         "combined_base": lambda s: s.base,
+        "combined_base_coverage": lambda s: profiles.column_fill(s.base),
         "race_context": lambda s: combined.race_context(s.base),
         "performance_correlations": lambda s: combined.performance_correlations(s.base),
         "spearman_matrix": lambda s: combined.spearman_matrix(s.base),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lapwright.gold import publishing
 from lapwright.gold.star import Star
-from lapwright.silver import crosswalk, loading
+from lapwright.silver import crosswalk, loading, maintenance
 from lapwright.sources.tables import Silver, table_path
 
 STAGES = ("silver", "crosswalk", "gold")
@@ -36,3 +36,18 @@ def run(
         crosswalk.publish(silver.tyres, silver.results, silver_folder)
     stored_crosswalk = spark.read.parquet(table_path(silver_folder, "driver_crosswalk"))
     return publishing.publish(Star(silver, stored_crosswalk), f"{folder}/gold", warnings)
+
+
+def refresh(
+    documents: DataFrame,
+    expected_events: DataFrame,
+    folder: str,
+    warnings: Collection[str] = publishing.USUAL_WARNINGS,
+) -> dict[str, DataFrame]:
+    """Merge new and re-timed races into the history in ``silver``, and republish ``gold`` from the merged tables.
+
+    Unlike ``run``, this needs only the new documents and not all of their seasons'. A check that blocks publication
+    leaves the earlier star schema.
+    """
+    maintenance.merge_documents(documents, expected_events, f"{folder}/silver")
+    return run(documents, expected_events, folder, "crosswalk", warnings)

@@ -1,11 +1,19 @@
 """The multi-stage runs as functions of a session and a folder of input tables. Output goes to a new workspace."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.domain import ENTRY, RACE
+from lapwright.gold import publishing
+from lapwright.gold.star import Star
+from lapwright.ml import dataset
+from lapwright.ml.models import FINAL_FOREST, GRID
+from lapwright.ml.serving import WinModel
 from lapwright.plans import analysis_report as report
-from lapwright.plans import bronze_to_gold, responses_to_silver
-from lapwright.runtime import workspace
+from lapwright.plans import bronze_to_gold, responses_to_silver, win_model
+from lapwright.runtime import concurrently, materialise, workspace
+from lapwright.silver.maintenance import store_by_season
 from lapwright.sources.tables import Silver, read_table
 
 
@@ -17,19 +25,53 @@ def landing_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from bronze documents to gold, and return the published central fact with its natural keys."""
-    gold = bronze_to_gold.run(
-        read_table(spark, data_dir, "bronze_documents"),
-        read_table(spark, data_dir, "expected_events"),
-        workspace(spark, "lake"),
-    )
+    return _central_fact(bronze_to_gold.run(*_bronze(spark, data_dir), workspace(spark, "lake")))
+
+
+def gold_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored history, merge the landed documents into it, and set the new central fact beside the old."""
+    lake = workspace(spark, "lake")
+    store_by_season(Silver.open(spark, data_dir), f"{lake}/silver")
+    earlier = publishing.publish(Star(Silver.open(spark, f"{lake}/silver")), f"{lake}/gold", publishing.USUAL_WARNINGS)
+    remembered = "false AS is_new", "pace_pct AS previous_pace_pct", "available_laps AS previous_available_laps"
+    previous = materialise(_central_fact(earlier).selectExpr(*ENTRY, *remembered))
+    refreshed = _central_fact(bronze_to_gold.refresh(*_bronze(spark, data_dir), lake))
+    return refreshed.join(previous, ENTRY, "left").fillna({"is_new": True})
+
+
+def win_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the modelling workflow with the whole grid search, and give each stage's settings and metrics per model."""
+    folder = workspace(spark, "model")
+    publishing.write_unchecked(Silver.open(spark, data_dir), f"{folder}/gold", dataset.GOLD_SOURCES)
+    return win_model.run(spark, f"{folder}/gold", folder, grid=GRID).drop("errors", "fit_seconds", "predict_seconds")
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the final forest, trained on the stored history, and score the newly landed races with it as loaded."""
+    folder = workspace(spark, "scoring")
+
+    def train() -> None:
+        development = materialise(dataset.development_rows(Silver.open(spark, data_dir)))
+        WinModel.train(development, FINAL_FOREST).save(spark, f"{folder}/model")
+
+    _, gold = concurrently(spark, [train, lambda: bronze_to_gold.run(*_bronze(spark, data_dir), folder)])
+    return win_model.score(win_model.entries_to_score(gold), f"{folder}/model", folder)
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all tables of the historical analysis, and list them."""
+    return report.run(Silver.open(spark, data_dir), workspace(spark, "report"))
+
+
+def _bronze(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "bronze_documents"), read_table(spark, folder, "expected_events")
+
+
+def _central_fact(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """The central fact with its natural keys."""
     central = gold["fact_driver_race"]
     return (
         central.join(gold["dim_race"].select("race_key", *RACE), "race_key")
         .join(gold["dim_driver"].select("driver_key", "driver_id"), "driver_key")
         .selectExpr(*ENTRY, *central.columns)
     )
-
-
-def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all tables of the historical analysis, and list them."""
-    return report.run(Silver.open(spark, data_dir), workspace(spark, "report"))

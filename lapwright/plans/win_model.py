@@ -1,14 +1,22 @@
-"""The whole modelling workflow, from the published star schema to a saved and explained model."""
+"""The whole modelling workflow, from the published star schema to a saved and explained model, and its use."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwright.domain import ENTRY, RACE
+from lapwright.functions.sql import literal
 from lapwright.gold.publishing import read_tables
-from lapwright.ml import dataset, evaluation, reports, splitting, tuning
-from lapwright.ml.features import TEST_SEASONS
-from lapwright.ml.models import FOREST, TUNED, Candidate
+from lapwright.ml import dataset, evaluation, exploration, reports, splitting, tuning
+from lapwright.ml.features import CATEGORICAL, MODEL_SEASONS, NUMERIC, NUMERIC_AND_RAIN, TARGET, TEST_SEASONS
+from lapwright.ml.models import FINAL_FOREST, FOREST, TUNED, UNTUNED, Candidate
 from lapwright.ml.serving import WinModel
+from lapwright.ml.training import Setup, Stopwatch, out_of_fold
+from lapwright.operators.checks import require_columns
+from lapwright.operators.frames import union_all
+from lapwright.runtime import materialise
+from lapwright.sources.files import write_report
+from lapwright.sources.tables import table_path
 
 
 def run(
@@ -18,26 +26,74 @@ def run(
     test_seasons: Collection[int] = TEST_SEASONS,
     circuit_id: str | None = None,
     grid: Sequence[Candidate] = (),
+    final: Candidate | None = FINAL_FOREST,
+    setup: Setup = Setup(),
 ) -> DataFrame:
-    """Write the datasets, reports and final forest into ``folder``; return the forest's metrics on the test seasons.
+    """Write the datasets, reports and final model into ``folder``; return each stage's metrics per model.
 
-    Models that ``grid`` has candidates for take the best of these as their settings, the others their defaults. The
-    test seasons are scored once, after all choices are made.
+    Stage 'initial' cross-validates the untuned models. Stage 'tuned' does so with the best of each model's candidates
+    in ``grid``, or its usual tuned settings if there are none. Stage 'final' scores the test seasons, once and after
+    all choices are made, with the settings ``final``; None stands for the tuned forest.
     """
-    data_folder, report_folder = f"{folder}/data", f"{folder}/reports"
+    report_folder = f"{folder}/reports"
     gold = read_tables(spark, gold_folder, dataset.GOLD_SOURCES)
-    wide = dataset.publish_dataset(dataset.from_gold(gold, circuit_id=circuit_id), data_folder)
-    reports.explore_dataset(wide, report_folder)
-    base = dataset.publish_base(wide, data_folder)
-    splitting.publish_split(base, data_folder, test_seasons)
-    development, test = splitting.split(base, test_seasons)
+    development, test = _prepare(dataset.from_gold(gold, circuit_id=circuit_id), folder, test_seasons)
 
+    def cross_validate(stage: str, candidates: Sequence[Candidate], numeric: Sequence[str]) -> DataFrame:
+        stopwatch = Stopwatch()
+        scored = out_of_fold(development, candidates, numeric, setup, stopwatch)
+        reports.write_out_of_fold(scored, f"{report_folder}/{stage}")
+        return reports.summarise_stage(stage, scored, candidates, stopwatch, report_folder)
+
+    initial = cross_validate("initial", UNTUNED, NUMERIC)
     chosen = {candidate.model: candidate for candidate in TUNED}
     if grid:
-        chosen |= tuning.best_candidates(tuning.grid_search(development, f"{folder}/search", grid))
-    reports.compare_tuned_models(development, report_folder, list(chosen.values()))
+        chosen |= tuning.best_candidates(tuning.grid_search(development, f"{folder}/search", grid, setup=setup))
+    tuned = cross_validate("tuned", list(chosen.values()), NUMERIC_AND_RAIN)
+    return union_all([initial, tuned, _finish(development, test, final or chosen[FOREST], setup, folder)])
+
+
+def _prepare(rows: DataFrame, folder: str, test_seasons: Collection[int]) -> list[DataFrame]:
+    """Write the dataset, its reports, the base and both sets; return the development and the test set as stored."""
+    data_folder, report_folder = f"{folder}/data", f"{folder}/reports"
+    wide = dataset.publish_dataset(rows, data_folder)
+    write_report(exploration.coverage_by_season(wide), report_folder, "coverage_by_season")
+    reports.explore_dataset(wide, report_folder)
+    splitting.publish_split(dataset.publish_base(wide, data_folder), data_folder, test_seasons)
+    return [rows.sparkSession.read.parquet(table_path(data_folder, name)) for name in ("development", "test")]
 
-    model = WinModel.train(development, chosen[FOREST])
-    model.save(spark, f"{folder}/model")
+
+def _finish(development: DataFrame, test: DataFrame, candidate: Candidate, setup: Setup, folder: str) -> DataFrame:
+    stopwatch, report_folder = Stopwatch(), f"{folder}/reports"
+    with stopwatch.timing(candidate.model, "fit"):
+        model = WinModel.train(development, candidate, setup=setup)
+    with stopwatch.timing(candidate.model, "predict"):
+        predictions = reports.holdout_predictions(model, test)
+    model.save(development.sparkSession, f"{folder}/model")
     reports.explain(development, report_folder, model)
-    return evaluation.metrics(reports.evaluate_holdout(development, test, report_folder, model))
+    scored = reports.write_holdout(predictions, report_folder).selectExpr("*", f"{literal(candidate.model)} AS model")
+    return reports.summarise_stage("final", scored, [candidate], stopwatch, report_folder)
+
+
+def entries_to_score(gold: Mapping[str, DataFrame], seasons: Collection[int] = MODEL_SEASONS) -> DataFrame:
+    """The model dataset of a star schema, with each row's ``driver_id``."""
+    drivers = gold["dim_driver"].select("driver_key", "driver_id")
+    return dataset.from_gold(gold, seasons).join(drivers, "driver_key", "left")
+
+
+def score(rows: DataFrame, model_folder: str, folder: str) -> DataFrame:
+    """Score entries with a saved model, rank each race's drivers, and write the predictions as CSV into ``folder``.
+
+    ``rows`` need season, round, driver_id and all feature columns. Null features and unknown compounds drop no row.
+    If the outcome is among the columns it is passed on, but never used.
+    """
+    features = [*NUMERIC_AND_RAIN, *CATEGORICAL]
+    require_columns(rows, [*ENTRY, *features])
+    missing = " + ".join(f"int({feature} IS NULL)" for feature in features)
+    keep = [*ENTRY, "grid", "pace_pct", *([TARGET] if TARGET in rows.columns else []), "missing_features"]
+    model = WinModel.load(rows.sparkSession, model_folder)
+    scored = model.predict(rows.selectExpr("*", f"{missing} AS missing_features"), keep)
+    decided = scored.selectExpr("*", f"{evaluation.IS_PREDICTED} AS predicted")
+    predictions = materialise(evaluation.with_race_rank(decided, RACE, "driver_id"))
+    write_report(predictions, folder, "predictions")
+    return predictions

@@ -1,11 +1,15 @@
 """Comparing Spark results with the SQL definitions, run by DuckDB."""
 
+from typing import Self
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from lapwright.definitions import Definitions
+from lapwright.domain import SESSION
+from lapwright.silver.datasets import DATASETS
 from lapwright.sources.tables import SCHEMAS, table_path
 
 
@@ -18,6 +22,22 @@ class Expected:
         for name in SCHEMAS:
             self.database.execute(f"CREATE VIEW {name} AS FROM '{table_path(folder, name)}'")
 
+    @classmethod
+    def from_documents(cls, folder: str, merged: bool = False) -> Self:
+        """The definitions over the loaded documents: in place of the given silver tables, or ``merged`` into them."""
+        expected = cls(folder)
+        for dataset in DATASETS.values():
+            loaded, stored = f"silver_{dataset.name}", f"'{table_path(folder, dataset.table)}'"
+            assert expected[loaded].num_rows
+            columns = expected.query(f"FROM {stored}").column_names
+            rows = f"SELECT {', '.join(columns)} FROM {loaded}"
+            if merged:
+                unit = [column for column in SESSION if column in columns]
+                same = " AND ".join(f"old.{column} IS NOT DISTINCT FROM new.{column}" for column in unit)
+                rows += f" UNION ALL SELECT old.* FROM {stored} old ANTI JOIN {loaded} new ON {same}"
+            expected.database.execute(f"CREATE OR REPLACE VIEW {dataset.table} AS {rows}")
+        return expected
+
     def __getitem__(self, name: str) -> pa.Table:
         for step, sql in self.definitions.steps(name).items():
             self.database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {sql}")

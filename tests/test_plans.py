@@ -2,15 +2,44 @@
 
 import pytest
 
+from lapwright.catalog import QUERIES
 from lapwright.cli import main
 from lapwright.gold import publishing
+from lapwright.operators.checks import CheckFailed
+from lapwright.plans import queries, win_model
 from lapwright.plans.analysis_report import SECTIONS
-from lapwright.silver.datasets import DATASETS
-from lapwright.silver.maintenance import lap_table
 from lapwright.sources.tables import table_path
 from tests.builders import tuples
 from tests.comparison import Expected, assert_same_rows
 
+CENTRAL_FACT = """SELECT season, round, driver_id, fact.* FROM gold_fact_driver_race fact
+    JOIN gold_dim_race USING (race_key) JOIN gold_dim_driver USING (driver_key)"""
+
+# The definitions of the report's tables, where they have another name there.
+REPORT_DEFINITIONS = {
+    "table_coverage": "quality_table_coverage",
+    "null_profile": "quality_null_profile",
+    "duplicate_keys": "quality_duplicate_keys",
+    "orphans": "quality_orphans",
+    "missing_times_by_status": "quality_missing_times_by_status",
+    "gaps_by_season": "quality_gaps_by_season",
+    "missing_laps": "quality_missing_laps",
+    "trimmed_summary": "percentile_trimmed_summary",
+    "threshold_sweep": "pace_threshold_sweep",
+    "lap_comparability": "lap_comparability_summary",
+    "durations_by_season": "pit_duration_by_season",
+    "stops_by_driver_race": "pit_driver_race",
+    "outcomes_by_stop_count": "pit_count_outcomes",
+    "extreme_stop_context": "extreme_pit_context",
+    "extreme_stop_causes": "extreme_pit_causes",
+    "compound_usage": "compound_usage_by_season",
+    "stint_lengths": "stint_length_by_compound",
+    "strategies": "tyre_strategies",
+    "by_session": "weather_by_race",
+    "distribution": "weather_distribution",
+    "association_ranking": "finish_association_ranking",
+}
+
 
 def run(command, *extra, **folders):
     return main([command, *extra, *(f"--{name}={path}" for name, path in folders.items())])
@@ -18,12 +47,13 @@ def run(command, *extra, **folders):
 
 @pytest.fixture(scope="module")
 def expected_from_bronze(sample_dir):
-    """The definitions over the loaded documents instead of the given silver tables."""
-    expected = Expected(sample_dir)
-    for dataset in DATASETS.values():
-        assert expected[f"silver_{dataset.name}"].num_rows
-        expected.database.execute(f"CREATE OR REPLACE VIEW {dataset.table} AS FROM silver_{dataset.name}")
-    return expected
+    return Expected.from_documents(sample_dir)
+
+
+def central_fact(expected):
+    for name in ("gold_fact_driver_race", "gold_dim_race", "gold_dim_driver"):
+        assert expected[name].num_rows
+    return expected.query(CENTRAL_FACT)
 
 
 def test_the_chain_gives_the_same_star_schema_when_it_is_restarted(spark, sample_dir, expected_from_bronze, tmp_path):
@@ -33,6 +63,42 @@ def test_the_chain_gives_the_same_star_schema_when_it_is_restarted(spark, sample
             assert_same_rows(rows.toArrow(), expected_from_bronze[f"gold_{name}"])
 
 
+def test_the_chain_returns_the_central_fact_with_its_natural_keys(spark, tiny_dir):
+    found = QUERIES["bronze_to_gold_run"](spark, tiny_dir)
+    assert_same_rows(found.toArrow(), central_fact(Expected.from_documents(tiny_dir)))
+
+
+def test_a_refresh_shows_what_is_new_and_what_was_re_timed(spark, sample_dir, expected):
+    merged = Expected.from_documents(sample_dir, merged=True)
+    merged.database.register("earlier", central_fact(expected))
+    merged.database.register("later", central_fact(merged))
+    wanted = merged.query("""SELECT later.*, earlier.race_key IS NULL AS is_new, earlier.pace_pct AS previous_pace_pct,
+        earlier.available_laps AS previous_available_laps
+        FROM later LEFT JOIN earlier USING (season, round, driver_id)""")
+    found = QUERIES["gold_refresh_run"](spark, sample_dir)
+    assert_same_rows(found.toArrow(), wanted)
+    assert not found.where("is_new").isEmpty() and not found.where("pace_pct != previous_pace_pct").isEmpty()
+
+
+def test_a_repeated_refresh_equals_a_fresh_build_from_the_merged_tables(spark, tiny_dir, tmp_path):
+    merged = Expected.from_documents(tiny_dir, merged=True)
+    assert run("adopt", silver=tiny_dir, lake=tmp_path) == 0
+    for _ in range(2):
+        assert run("refresh", inputs=tiny_dir, lake=tmp_path) == 0
+    for name, rows in publishing.read_tables(spark, f"{tmp_path}/gold").items():
+        assert_same_rows(rows.toArrow(), merged[f"gold_{name}"])
+
+
+def test_every_table_of_the_report_matches_its_definition(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "workspace", lambda *_: str(tmp_path))
+    expected, listing = Expected(tiny_dir), QUERIES["analysis_report"](spark, tiny_dir).collect()
+    assert [row[:2] for row in listing] == [(section, name) for section in SECTIONS for name in SECTIONS[section]]
+    for section, name, row_count, column_count in listing:
+        wanted = expected[REPORT_DEFINITIONS.get(name, name)]
+        assert (row_count, column_count) == wanted.shape, name
+        assert_same_rows(spark.read.parquet(table_path(f"{tmp_path}/{section}", name)).toArrow(), wanted)
+
+
 def test_the_report_writes_every_table_for_the_chosen_seasons(spark, sample_dir, expected, tmp_path):
     assert run("report", "--seasons", "2017", "2021", silver=sample_dir, output=tmp_path) == 0
     for section, tables in SECTIONS.items():
@@ -48,21 +114,29 @@ def test_a_saved_model_repeats_its_holdout_predictions(spark, tiny_dir, tmp_path
     assert spark.read.csv(f"{tmp_path}/driver_vs_race_winner.csv", header=True).count() > 0
     assert run("train", gold=tmp_path / "gold", output=tmp_path) == 0
     assert run("predict", "--seasons", "2025", model=tmp_path / "model", gold=tmp_path / "gold", output=tmp_path) == 0
-    holdout = spark.read.csv(f"{tmp_path}/reports/holdout_predictions.csv", header=True, inferSchema=True)
-    columns = "driver_race_key", "probability", "race_rank"
-    predicted = tuples(spark.read.parquet(table_path(str(tmp_path), "predictions")), *columns)
-    assert predicted and predicted == tuples(holdout.where("season = 2025"), *columns)
 
+    def report(name):
+        return spark.read.csv(f"{tmp_path}/{name}.csv", header=True, inferSchema=True)
+
+    columns = "grid", "won", "probability", "race_rank"
+    predicted = tuples(report("predictions"), *columns)
+    assert predicted and predicted == tuples(report("reports/holdout_predictions").where("season = 2025"), *columns)
+    assert tuples(report("reports/holdout_roc_curve"), "min(tpr)", "max(tpr)", "max(fpr)") == [(0, 1, 1)]
+    assert report("reports/{initial,tuned,final}_metrics").where("fit_seconds * predict_seconds > 0").count() == 7
 
-def test_loaded_tables_can_be_consolidated_and_laps_refreshed(spark, tiny_dir, tmp_path):
+    rows = win_model.entries_to_score(publishing.read_tables(spark, f"{tmp_path}/gold"), [2025])
+    without_outcome = win_model.score(rows.drop("won"), f"{tmp_path}/model", str(tmp_path))
+    assert tuples(without_outcome, "probability") == sorted((row[2],) for row in predicted)
+    with pytest.raises(CheckFailed, match="missing columns: pit_count"):
+        win_model.score(rows.drop("pit_count"), f"{tmp_path}/model", str(tmp_path))
+
+
+def test_loaded_tables_can_be_consolidated(spark, tiny_dir, tmp_path):
     expected = Expected(tiny_dir)
     assert run("load", "--datasets", "laps", inputs=tiny_dir, lake=tmp_path) == 0
     assert run("consolidate", "--dataset", "lap_times", silver=tmp_path / "silver", output=tmp_path) == 0
     assert_same_rows(spark.read.parquet(table_path(str(tmp_path), "lap_times")).toArrow(), expected["silver_laps"])
 
-    assert run("refresh-laps", inputs=tiny_dir, lake=tmp_path) == 0
-    assert_same_rows(lap_table(spark, f"{tmp_path}/silver").read().toArrow(), expected["silver_laps_refresh"])
-
 
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert run("query", "race_overview", inputs=tmp_path) == 1
