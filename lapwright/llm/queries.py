@@ -47,7 +47,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that never saw the labels of the ``held_out`` fifth."""
     docs, held_out = _texts(spark, data_dir), _in_fold(0, of=5)
-    model = fit_quality_model(docs, read_quality_labels(spark, data_dir).where(~held_out))
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    model = fit_quality_model(docs, labels.where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 

@@ -4,6 +4,7 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwright.sources.files import Folder
 from lapwright.sources.tables import table_path
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -19,7 +20,9 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_quality_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id`` and ``label``: 1 for a good document, 0 for a bad one."""
+    """``doc_id`` and ``label``: 1 for a good document, 0 for a bad one. It is empty if the folder has no labels."""
+    if not Folder(spark, table_path(folder, "labels")).has():
+        return spark.range(0).selectExpr("id AS doc_id", "int(id) AS label")
     return read_corpus_table(spark, folder, "labels").selectExpr("doc_id", "quality AS label")
 
 

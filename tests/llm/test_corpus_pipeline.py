@@ -14,12 +14,11 @@ from lapwright.llm.syncmers import with_fingerprints
 from lapwright.llm.tokenizing import vocabulary_path
 from lapwright.runtime import stage
 from tests.builders import tuples
-from tests.llm.corpus import documents, frame, prose, with_clashes, words
+from tests.llm.corpus import documents, prose, with_clashes, words
 
 
-def corpus_folder(spark, docs, folder):
+def corpus_folder(docs, folder):
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [], "doc_id LONG, quality INT").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -29,7 +28,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     copies = [(100, clean[0][1]), (101, clean[1][1] + " Thanks.")]
     junk = [(200, "Too short."), (201, " | ".join(words(99, 80)))]
     docs = documents(spark, clean + copies + junk).withColumn("source", F.expr("if(doc_id % 6 = 0, 'books', 'web')"))
-    folder, outputs = corpus_folder(spark, docs, tmp_path), [docs]
+    folder, outputs = corpus_folder(docs, tmp_path), [docs]
     for _, function in corpus_pipeline.STAGES:
         outputs.append(stage(function(spark, outputs[-1], folder)))
     _, good, unique, private, mixed, pieces = outputs
@@ -50,12 +49,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_odd_rows(spark, odd_docs, tmp_path):
     docs = with_clashes(odd_docs, "kept", "slot", "pseudonyms", "ids").withColumn("source", F.lit(None).cast("string"))
-    pieces = corpus_pipeline.run(spark, corpus_folder(spark, docs, tmp_path))
+    pieces = corpus_pipeline.run(spark, corpus_folder(docs, tmp_path))
     assert tuples(pieces.where("start = 0"), "doc_id") == [(None,), (3,), (8,), (9,)]
 
 
 def test_an_empty_table(spark, no_docs, tmp_path):
-    assert corpus_pipeline.run(spark, corpus_folder(spark, no_docs, tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, corpus_folder(no_docs, tmp_path)).collect() == []
 
 
 @pytest.mark.parametrize("operator", [with_fingerprints, scan_licenses, lambda docs: pseudonymise_documents(docs, "k")])
