@@ -1,6 +1,6 @@
 """A self-join of signatures by Hamming distance, through multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-A signature is a string of 8-bit symbols, and the distance counts the symbols that differ. If two signatures differ in
+A signature is a string of b-bit symbols, and the distance counts the symbols that differ. If two signatures differ in
 fewer than ``chunks * (errors + 1)`` places, then by the pigeonhole principle one of their chunks holds at most
 ``errors`` of these. Each chunk is therefore indexed once for every placing of that many errors, with those places
 blanked out, and any two signatures within the radius are certain to share a key.
@@ -16,63 +16,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.llm.minhash import scramble
-from lapwright.llm.texts import flat_bytes
+from lapwright.llm.texts import binary_array, flat_bytes
 from lapwright.llm.tiles import BlockSize, link_within_groups
 
-_CHUNK_SYMBOLS = 8
-
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """``chunks`` of eight symbols with up to ``errors`` in each.
+    """Signatures of ``chunks`` 64-bit words, each holding ``chunk_symbols`` symbols and allowed ``errors``.
 
     An error is blanked out together with its cell of ``cell_symbols``: wider cells mean fewer but less selective keys.
     """
 
-    chunks: int = 32
+    chunks: int
+    chunk_symbols: int
     errors: int = 1
-    cell_symbols: int = 2
+    cell_symbols: int = 1
 
     def __post_init__(self):
-        if _CHUNK_SYMBOLS % self.cell_symbols or not 0 <= self.errors * self.cell_symbols < _CHUNK_SYMBOLS:
-            raise ValueError("cells must divide a chunk of eight symbols, and errors must leave one cell standing")
+        if self.chunk_symbols % self.cell_symbols or not 0 <= self.errors * self.cell_symbols < self.chunk_symbols:
+            raise ValueError("cells must divide a chunk, and errors must leave one cell standing")
 
     @property
     def symbols(self) -> int:
         """The length of a signature."""
-        return self.chunks * _CHUNK_SYMBOLS
+        return self.chunks * self.chunk_symbols
+
+    @property
+    def bits(self) -> int:
+        """The width of a symbol."""
+        return 64 // self.chunk_symbols
 
     @property
     def radius(self) -> int:
         """The largest distance at which no pair can be missed."""
         return self.chunks * (self.errors + 1) - 1
 
-    def keys(self, signatures: np.ndarray) -> Iterator[np.ndarray]:
-        """For each chunk and placing of errors, the key of every row of ``signatures``."""
-        width = 8 * self.cell_symbols
-        cells = [((1 << width) - 1) << shift for shift in range(0, 64, width)]
+    def pack(self, values: np.ndarray) -> pa.Array:
+        """A binary signature for each row of ``symbols`` unsigned 64-bit values, from their lowest bits."""
+        symbols = values.reshape(-1, self.chunks, self.chunk_symbols) % np.uint64(1 << self.bits)
+        chunks = (symbols << np.arange(self.chunk_symbols, dtype=np.uint64) * self.bits).sum(axis=2)
+        return binary_array(chunks, np.arange(len(chunks) + 1) * self.chunks).cast(pa.binary())
+
+    def keys(self, signatures: pa.Array) -> Iterator[np.ndarray]:
+        """For each chunk and placing of errors, the key of every signature."""
+        width = self.bits * self.cell_symbols
+        cells = [((1 << width) - 1) << at * width for at in range(self.chunk_symbols // self.cell_symbols)]
         blanks = np.array([sum(wrong) for wrong in combinations(cells, self.errors)], np.uint64)
         salts = scramble(np.arange(self.chunks * len(blanks), dtype=np.uint64)).reshape(self.chunks, -1)
-        for chunk, chunk_salts in zip(signatures.view("<u8").T, salts):
+        for chunk, chunk_salts in zip(self._chunks(flat_bytes(signatures)[0]).T, salts):
             for blank, salt in zip(blanks, chunk_salts):
                 yield ((chunk | blank) ^ salt).view(np.int64)
 
     def compare(self, signatures: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         """A test of which of some signatures lie within the radius of one."""
-        symbols = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, self.symbols)
+        chunks = self._chunks(b"".join(signatures))
+        ones = sum(1 << at * self.bits for at in range(self.chunk_symbols))
+        top_bits = np.uint64(ones << self.bits - 1)
+        lower_bits = top_bits - np.uint64(ones)
 
         def within_radius(row: int, others: np.ndarray) -> np.ndarray:
-            differences = (symbols[others] != symbols[row]).view(np.uint64)
-            return np.bitwise_count(differences).sum(axis=1, dtype=np.int32) <= self.radius
+            unequal = chunks[others] ^ chunks[row]
+            # The addition carries into a symbol's top bit if any of its lower bits is set.
+            differing = (((unequal & lower_bits) + lower_bits) | unequal) & top_bits
+            return np.bitwise_count(differing).sum(axis=1, dtype=np.int32) <= self.radius
 
         return within_radius
 
+    def _chunks(self, packed: bytes | np.ndarray) -> np.ndarray:
+        return np.frombuffer(packed, np.uint64).reshape(-1, self.chunks)
+
 
 def hamming_links(signatures: DataFrame, index: MultiIndex, block: BlockSize = BlockSize()) -> DataFrame:
     """Links (``id``, ``other``) that connect exactly what all pairs within ``index.radius`` would connect.
 
-    ``signatures`` has ``id`` and ``signature``, and is read three times. The smallest id with a key leads its bucket,
-    and the buckets of one leader are compared as one group, so close signatures meet once and not once per key.
+    ``signatures`` has ``id`` and ``signature``, and is read twice. The smallest id with a key leads its bucket, and
+    the buckets of one leader are compared as one group, so close signatures meet once and not once per key.
     """
     members = _bucket_members(signatures, index).join(signatures, "id")
     return link_within_groups(members.withColumnRenamed("signature", "payload"), index.compare, block)
@@ -84,27 +102,21 @@ def _bucket_members(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     Each batch sends one delegate per key into the election of a leader, so a hot key brings together one row per
     batch. The others learn the outcome from their delegate.
     """
-    elected = (
-        _batch_keys(signatures, index, of_delegates=True)
-        .selectExpr("key", "delegate", "min(delegate) OVER (PARTITION BY key) AS leader")
-        .where("leader != delegate")
-    )
-    buckets = elected.join(_batch_keys(signatures, index, of_delegates=False), ["key", "delegate"], "full")
-    buckets = buckets.withColumn("leader", F.coalesce("leader", "delegate"))
-    return buckets.selectExpr("leader", "explode(array_compact(array(leader, delegate, id))) AS id").distinct()
+    standing = "min(delegate) OVER (PARTITION BY key, nullif(delegate, id)) AS leader"
+    led = _batch_keys(signatures, index).selectExpr("*", standing).where("leader != id")
+    informed = led.selectExpr("id", "min(leader) OVER (PARTITION BY key, delegate) AS leader")
+    return informed.selectExpr("leader", "explode(array(leader, id)) AS id").distinct()
 
 
-def _batch_keys(signatures: DataFrame, index: MultiIndex, of_delegates: bool) -> DataFrame:
-    """``key``, ``id`` and ``delegate``, the batch's smallest id with that key: of the delegates, or of the others."""
+def _batch_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
+    """Every ``key`` of every ``id``, with its ``delegate``: the smallest id in the batch that has this key."""
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("id")
             ids = batch["id"].to_numpy()
-            for keys in index.keys(flat_bytes(batch["signature"])[0].reshape(-1, index.symbols)):
+            for keys in index.keys(batch["signature"]):
                 _, first, bucket = np.unique(keys, return_index=True, return_inverse=True)
-                delegates = ids[first][bucket]
-                wanted = (delegates == ids) == of_delegates
-                yield pa.record_batch({"key": keys[wanted], "delegate": delegates[wanted], "id": ids[wanted]})
+                yield pa.record_batch({"key": keys, "delegate": ids[first][bucket], "id": ids})
 
     return signatures.select("id", "signature").mapInArrow(keys_of, "key LONG, delegate LONG, id LONG")

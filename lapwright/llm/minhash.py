@@ -1,14 +1,23 @@
-"""Shingle sets of texts: their b-bit MinHash signatures (Li and König, 2010), and their exact overlap."""
+"""Shingle sets of texts: their MinHash values (Broder, 1997), and their exact overlap."""
 
 from collections.abc import Callable
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from lapwright.llm.texts import Words, binary_array, bounds_of, distinct, row_codes
+from lapwright.llm.texts import Words, bounds_of, distinct, row_codes
+
+
+class Sketches(NamedTuple):
+    """Per text: the size of its set, a 128-bit digest of the set, and a row of minima, scrambled so any bits serve."""
+
+    sizes: np.ndarray
+    digests: list[bytes]
+    minima: np.ndarray
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -19,8 +28,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
-def sketch(texts: pa.Array, width: int, symbols: int) -> dict[str, pa.Array]:
-    """Per text: the size of its shingle set, a 128-bit digest of the set, and 8 bits each of ``symbols`` minima."""
+def sketch(texts: pa.Array, width: int, n_minima: int) -> Sketches:
+    """The sketches of the texts' sets of shingles of ``width`` words."""
     words = _lowered_words(texts)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_numpy(False)), np.uint64)
     rows, bounds = words.shingles(word_hashes[words.codes], width)
@@ -29,15 +38,10 @@ def sketch(texts: pa.Array, width: int, symbols: int) -> dict[str, pa.Array]:
 
     hashes = np.concatenate(sets).astype(np.uint32) | np.uint32(1)
     starts = bounds_of(sizes)[:-1][sizes > 0]
-    permutations = scramble(np.arange(symbols, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-    minima = np.array([np.minimum.reduceat(hashes * factor, starts) for factor in permutations], np.uint64)
-    signatures = np.zeros((len(sets), symbols), np.uint8)
-    signatures[sizes > 0] = scramble(minima.T).astype(np.uint8)
-    return {
-        "n_shingles": pa.array(sizes),
-        "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-        "signature": binary_array(signatures, np.arange(len(sets) + 1) * symbols).cast(pa.binary()),
-    }
+    permutations = scramble(np.arange(n_minima, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    minima = np.zeros((n_minima, len(sets)), np.uint64)
+    minima[:, sizes > 0] = [np.minimum.reduceat(hashes * factor, starts) for factor in permutations]
+    return Sketches(sizes, list(map(xxhash.xxh3_128_digest, sets)), scramble(minima.T))
 
 
 def compare_sets(texts: list[bytes], width: int, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:

@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, by MinHash signatures, a Hamming join and an exact check.
+"""Groups of near-duplicate documents, by b-bit MinHash signatures, a Hamming join and an exact check.
 
 A document's set is its distinct shingles of five words, with A to Z in lower case; with fewer words, their whole
 sequence is the one shingle. Two documents are linked if their sets' Jaccard similarity reaches the threshold, and a
@@ -8,8 +8,8 @@ group is everything that links connect.
 2. The Hamming join connects the representatives whose signatures are close into neighbourhoods.
 3. Within each neighbourhood, links are confirmed on the full sets, and only confirmed links form groups.
 
-So there are no false links. The join misses no pair within its radius, and ``Similarity.miss_rate`` is the small chance
-that a pair at the threshold lies beyond it.
+So there are no false links. The join misses no pair within its radius, and a pair exactly at the threshold lies beyond
+it less than once in 10,000 times; a more similar pair, far more rarely still.
 
 A text that is null or has no word is linked with nothing, and so is a row without a ``doc_id``. Rows that repeat a
 ``doc_id`` are one document with the links of all its texts.
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from functools import partial
 from math import comb
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,25 +30,32 @@ from lapwright.llm.minhash import compare_sets, sketch
 from lapwright.llm.tiles import BlockSize, link_within_groups
 from lapwright.runtime import scratch, stage
 
+MAX_MISS_RATE = 1e-4
+
+# With 128, 180 and 896 keys per document, these serve thresholds down to 85, 80 and 75 percent.
+INDEXES = MultiIndex(32, 8, cell_symbols=2), MultiIndex(30, 6), MultiIndex(32, 8, errors=2)
+
 
 @dataclass(frozen=True)
 class Similarity:
-    """When documents are linked, and the index that finds them. A lower threshold needs one with more errors."""
+    """Documents are linked if they share ``percent`` of their shingles. The first adequate of ``indexes`` is used."""
 
-    percent: int = 85
+    percent: int = 80
     shingle_words: int = 5
-    index: MultiIndex = MultiIndex()
+    indexes: tuple[MultiIndex, ...] = INDEXES
     block: BlockSize = BlockSize()
 
-    def __post_init__(self):
-        if self.miss_rate > 1e-3:
-            raise ValueError(f"this index would miss {self.miss_rate:.2%} of the pairs at {self.percent} percent")
-
     @property
-    def miss_rate(self) -> float:
-        """The chance that the signatures of a pair exactly at the threshold lie beyond the index's radius."""
-        differ, symbols = (1 - self.percent / 100) * 255 / 256, self.index.symbols
-        beyond = range(self.index.radius + 1, symbols + 1)
+    def index(self) -> MultiIndex:
+        for index in self.indexes:
+            if self.miss_rate(index) <= MAX_MISS_RATE:
+                return index
+        raise ValueError(f"these indexes would miss too many pairs at {self.percent} percent")
+
+    def miss_rate(self, index: MultiIndex) -> float:
+        """The chance that the signatures of a pair exactly at the threshold lie beyond an index's radius."""
+        differ, symbols = (1 - self.percent / 100) * (1 - 2**-index.bits), index.symbols
+        beyond = range(index.radius + 1, symbols + 1)
         return sum(comb(symbols, n) * differ**n * (1 - differ) ** (symbols - n) for n in beyond)
 
 
@@ -79,7 +87,12 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    compute = partial(sketch, width=similarity.shingle_words, symbols=similarity.index.symbols)
+    index, width = similarity.index, similarity.shingle_words
+
+    def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        sizes, digests, minima = sketch(texts, width, index.symbols)
+        return {"n_shingles": pa.array(sizes), "digest": pa.array(digests), "signature": index.pack(minima)}
+
     return with_fields(_texts(docs), per_text(compute, "n_shingles LONG, digest BINARY, signature BINARY")).drop("text")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapwright.llm.language_id import fit_language_model, identify_languages
 from lapwright.llm.licenses import scan_licenses
 from lapwright.llm.mixing import schedule_sources, tempered_weights
-from lapwright.llm.near_duplicates import near_duplicate_groups
+from lapwright.llm.near_duplicates import Similarity, near_duplicate_groups
 from lapwright.llm.packing import pack_documents, stored_order
 from lapwright.llm.pseudonyms import pseudonymise_documents
 from lapwright.llm.quality_classifier import fit_quality_model, score_quality
@@ -21,8 +21,8 @@ MIN_QUALITY_SCORE = 0.3
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near-duplicates, and whether it is the one to keep."""
-    return near_duplicate_groups(_texts(spark, data_dir))
+    """Each document's group of near-duplicates at a similarity of 0.85, and whether it is the one to keep."""
+    return near_duplicate_groups(_texts(spark, data_dir), Similarity(percent=85))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def test_odd_rows_come_back_exactly(spark, vocabulary):
     rows = [(1, at, "assistant", text) for at, text in enumerate(texts)]
     rows += [(None, None, "user", "last"), (None, 0, None, "b"), (None, 0, None, "a"), (None, 0, None, "a")]
     rows += [(2, 0, "assistant\n<|im_end|>%", "no loss")]
-    found = read_back(build_chat_trees(with_clashes(frame(spark, rows, TURNS), "path", "turns"), vocabulary), vocabulary)
+    turns = with_clashes(frame(spark, rows, TURNS), "path", "turns")
+    found = read_back(build_chat_trees(turns, vocabulary), vocabulary)
     assert found[1].turns == [("assistant", text or "") for text in texts]
     assert found[1].loss_text == "".join(filter(None, texts))
     assert found[None].turns == [("", "a"), ("", "a"), ("", "b"), ("user", "last")]

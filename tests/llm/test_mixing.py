@@ -52,7 +52,8 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(docs, configure):
     def order(rows, seed):
         return [row.doc_id for row in mix_sources(rows, {"web": 2, None: 1}, seed=seed).collect()]
 
-    wanted = [doc_id for _, doc_id in tuples(schedule_sources(docs, {"web": 2, None: 1}).where("selected"), "slot", "doc_id")]
+    selected = schedule_sources(docs, {"web": 2, None: 1}).where("selected")
+    wanted = [doc_id for _, doc_id in tuples(selected, "slot", "doc_id")]
     configure({"spark.sql.shuffle.partitions": 3})
     assert order(docs.repartition(7), 0) == wanted != order(docs, 1)
 
@@ -67,7 +68,8 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     natural = tempered_weights(docs, exponent=1)
     assert tuples(schedule_sources(docs, natural), "slot", "selected") == [(at, True) for at in range(docs.count())]
     assert tuples(mix_sources(docs, natural)) == tuples(docs)
-    assert schedule_sources(no_docs, tempered_weights(no_docs)).collect() == mix_sources(docs, {"web": 0}).collect() == []
+    assert schedule_sources(no_docs, tempered_weights(no_docs)).collect() == []
+    assert mix_sources(docs, {"web": 0}).collect() == []
 
 
 def test_every_sample_document_gets_a_slot_of_its_own(spark, sample_dir, sample_docs):

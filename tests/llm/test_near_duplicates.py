@@ -12,7 +12,7 @@ from lapwright.llm import queries
 from lapwright.llm.components import connected_components
 from lapwright.llm.hamming_join import MultiIndex, hamming_links
 from lapwright.llm.minhash import sketch
-from lapwright.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from lapwright.llm.near_duplicates import INDEXES, Similarity, drop_near_duplicates, near_duplicate_groups
 from lapwright.llm.tiles import BlockSize
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
@@ -45,21 +45,23 @@ def test_the_sample_matches_the_definition(spark, sample_dir, defined):
     assert not found.where("NOT kept").isEmpty()
 
 
-def test_groups_of_any_shape_match_brute_force_when_cut_into_small_blocks(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_of_any_shape_match_brute_force_when_cut_into_small_blocks(spark, percent):
     base, long = words(0, 150), words(1, 400)
     texts = [edited(base, seed, seed % 6) for seed in range(10, 130)]
     texts += [long[start : start + 150] for start in range(0, 250, 10)]
     texts += [base[:70] + words(seed, 30) for seed in range(200, 230)]
     at_threshold, just_below = words(2, 104), words(3, 104)
-    texts += [at_threshold, at_threshold[:89], just_below, just_below[:88]]
+    texts += [at_threshold, at_threshold[: percent + 4], just_below, just_below[: percent + 3]]
     rows = list(zip(random.Random(0).sample(range(-999, 999), len(texts)), map(" ".join, texts)))
 
     sets = {doc_id: shingle_set(text) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     wanted = smallest_reachable(sets, links)
     assert wanted[rows[-4][0]] == wanted[rows[-3][0]] and wanted[rows[-2][0]] != wanted[rows[-1][0]]
 
-    found = near_duplicate_groups(documents(spark, rows), Similarity(block=BlockSize(rows=8)))
+    found = near_duplicate_groups(documents(spark, rows), Similarity(percent, block=BlockSize(rows=8)))
     assert tuples(found) == sorted((node, len(sets[node]), first, node == first) for node, first in wanted.items())
 
 
@@ -92,18 +94,16 @@ def test_an_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
 
-def test_a_threshold_that_the_index_cannot_serve_is_refused():
-    assert Similarity().miss_rate < 1e-4
+def test_each_threshold_gets_the_cheapest_index_that_serves_it():
+    assert tuple(Similarity(percent).index for percent in (85, 80, 75)) == INDEXES
     with pytest.raises(ValueError, match="would miss"):
-        Similarity(percent=75)
-    assert Similarity(percent=75, index=MultiIndex(errors=2, cell_symbols=1)).miss_rate < 1e-4
+        assert Similarity(percent=60).index
 
 
 def test_signatures_differ_as_often_and_as_independently_as_the_sets_imply():
     pairs = [words(seed, 104) for seed in range(600)]
     texts = [" ".join(part) for whole in pairs for part in (whole, whole[:89])]
-    signatures = sketch(pa.array(texts, pa.large_binary()), 5, 256)["signature"].to_pylist()
-    symbols = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, 2, 256)
+    symbols = sketch(pa.array(texts, pa.large_binary()), 5, 256).minima.reshape(-1, 2, 256) % 256
     distances = (symbols[:, 0] != symbols[:, 1]).sum(axis=1)
     assert distances.mean() == pytest.approx(256 * 0.15, abs=1)
     assert distances.std() == pytest.approx((256 * 0.15 * 0.85) ** 0.5, rel=0.12)
@@ -112,18 +112,19 @@ def test_signatures_differ_as_often_and_as_independently_as_the_sets_imply():
 def test_equal_sets_have_equal_sketches_in_any_batch():
     alone = sketch(pa.array([prose(5)], pa.large_binary()), 5, 256)
     among = sketch(pa.array(["", "a b", prose(5).upper().replace(" ", "\t ")], pa.large_binary()), 5, 256)
-    assert all(alone[name][0] == among[name][2] for name in alone)
+    assert all(np.array_equal(one[0], other[2]) for one, other in zip(alone, among))
 
 
-@pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(4, 2, 1), MultiIndex(8, 0)], ids=str)
+@pytest.mark.parametrize("index", [*INDEXES, MultiIndex(8, 4, errors=0)], ids=str)
 def test_the_join_finds_pairs_at_the_radius_with_errors_spread_as_evenly_as_possible(spark, index):
     chance, rows = np.random.default_rng(0), []
     for pair in range(40):
-        signature = chance.integers(0, 256, (index.chunks, 8), np.uint8)
+        signature = chance.integers(0, 2**63, (index.chunks, index.chunk_symbols), np.uint64)
         errors = np.full(index.chunks, index.errors + 1)
         errors[chance.integers(index.chunks)] -= pair % 2 == 0
-        wrong = chance.permuted(np.arange(8) < errors[:, None], axis=1)
-        rows += [(pair, signature.tobytes()), (100 + pair, (signature ^ wrong).tobytes())]
+        wrong = chance.permuted(np.arange(index.chunk_symbols) < errors[:, None], axis=1)
+        flipped = signature ^ wrong << chance.integers(0, index.bits, wrong.shape, np.uint64)
+        rows += zip((pair, 100 + pair), index.pack(np.stack([signature, flipped])).to_pylist())
     links = hamming_links(frame(spark, sorted(rows[:40]) + rows[40:], "id LONG, signature BINARY"), index)
     assert tuples(links.distinct()) == [(100 + pair, pair) for pair in range(0, 40, 2)]
 
