@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.llm.byte_gru import PADDING, ByteGru, Training
@@ -43,26 +43,30 @@ class LanguageModel:
 
 def fit_language_model(
     docs: DataFrame,
-    max_per_language: int = 1000,
+    per_language: int = 1000,
     max_documents: int = 50_000,
     max_windows: int = 4,
     training: Training = Training(),
 ) -> LanguageModel:
     """Learn from the documents that have a ``lang`` and a ``text`` with a letter.
 
-    The sample has at most ``max_per_language`` rows of a language and ``max_documents`` in all, drawn by a hash, and
-    from each at most ``max_windows`` windows, spread over its text. Copies of a window count once.
+    Rows are drawn by a hash, at rates that give about ``per_language`` of each language, however common or rare. The
+    sample has at most ``max_documents`` rows, and from each at most ``max_windows`` windows, spread over its text.
+    Copies of a window count once.
     """
     last_window = f"(octet_length(text) - 1) DIV {WINDOW_BYTES}"
     numbers = f"transform(sequence(1, {max_windows}), i -> (i * ({last_window} + 1)) DIV {max_windows + 1})"
     window = f"substring(CAST(text AS BINARY), int(n * {WINDOW_BYTES} + 1), {WINDOW_BYTES})"
-    excerpts = docs.where(F.col("lang").isNotNull() & _has_letter()).selectExpr(
-        "CAST(lang AS STRING) AS lang",
-        "xxhash64(doc_id, text) AS draw",
-        f"transform(array_distinct({numbers}), n -> {window}) AS windows",
+    labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "text", "CAST(lang AS STRING) AS lang")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_documents)
+    place = F.expr(f"pmod(xxhash64(doc_id, text), {2**52}) / {2**52} * count")
+    drawn = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where((place < per_language) & _has_letter())
+        .select(place.alias("place"), "lang", F.expr(f"transform(array_distinct({numbers}), n -> {window}) AS windows"))
+        .orderBy("place", "lang")
+        .limit(max_documents)
     )
-    ranked = excerpts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    drawn = ranked.where(F.col("place") <= max_per_language).orderBy("place", "lang").limit(max_documents)
     sample = sorted({(row.lang, bytes(window)) for row in drawn.collect() for window in row.windows})
     if not sample:
         return LanguageModel([], None)

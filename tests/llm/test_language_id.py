@@ -23,7 +23,7 @@ def network():
 
 @pytest.fixture(scope="module")
 def model(sample_docs):
-    return fit_language_model(sample_docs, max_per_language=60, training=Training(steps=120))
+    return fit_language_model(sample_docs, per_language=60, training=Training(steps=120))
 
 
 def test_backpropagation_matches_finite_differences(network):
