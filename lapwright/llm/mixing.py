@@ -10,11 +10,12 @@ every block finds its slot from it by arithmetic, so the documents are never put
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from heapq import heappop, heappush
 from math import gcd
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwright.llm.columns import spare_prefix
@@ -26,7 +27,20 @@ MAX_PERIOD = 100_000
 # Weights by source. The key None stands for all sources that aren't named, and for rows without one, together.
 type Weights = Mapping[str | None, float]
 
-_SCHEDULE = "target_share", "block", "release", "deadline", "slot", "selected"
+_SCHEDULE = "target_share", "epoch", "block", "release", "deadline", "slot", "selected"
+
+
+@dataclass(frozen=True)
+class Dealing:
+    """How a source is dealt out: in blocks of ``block_size`` documents, at most ``epochs`` times, in a seeded order."""
+
+    block_size: int = 1
+    epochs: int = 1
+    seed: int = 0
+
+    def __post_init__(self):
+        if self.block_size < 1 or self.epochs < 1:
+            raise ValueError("a mixture needs at least one document per block and one epoch")
 
 
 def pfair_cycle(weights: Sequence[int]) -> list[list[int]]:
@@ -61,57 +75,85 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_named: int = 10
     return {source: int(size * scale) for source, size in wanted.items()}
 
 
-def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
-    """``docs`` with their place in the mixture, in blocks of ``block_size`` documents.
+def weights_for_sizes(docs: DataFrame, shares: Weights, size: Column) -> dict[str | None, float]:
+    """Weights, which count documents, under which the sources get ``shares`` of the total ``size``, such as tokens."""
+    means = dict(docs.groupBy(_lane(shares)).agg(F.avg(F.coalesce(size, F.lit(0)).cast("double"))).collect())
+    return {name: share / means[_lane_name(name)] for name, share in shares.items() if means.get(_lane_name(name))}
+
 
-    The columns ``target_share``, ``block``, ``release``, ``deadline``, ``slot`` and ``selected`` replace any of the
-    same names. ``selected`` marks the slots before the first one whose source has run dry: the longest mixture that
-    keeps to the weights without repeating a document. A source's last block may be short.
+def schedule_sources(docs: DataFrame, weights: Weights, dealing: Dealing = Dealing()) -> DataFrame:
+    """``docs`` with their place in the mixture.
+
+    The columns ``target_share``, ``epoch``, ``block``, ``release``, ``deadline``, ``slot`` and ``selected`` replace any
+    of the same names. ``selected`` marks the slots before the first one whose source has run dry: the longest mixture
+    that keeps to the weights. Every document has a row for epoch 0, and one for each later epoch that selects it. A
+    source's last block may be short.
 
     Weights of sources without documents are ignored. Documents without a positive weight get nulls and aren't
     selected. Texts and ids may be null, and each of several equal rows counts as a document.
     """
-    scheduled, name = _scheduled(docs, weights, block_size, seed)
+    scheduled, name = _scheduled(docs, weights, dealing)
     return scheduled.withColumns({field: F.col(name)[field] for field in _SCHEDULE}).drop(name)
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, dealing: Dealing = Dealing()) -> DataFrame:
     """The rows that ``schedule_sources`` selects, unchanged and in the order of their slots."""
-    scheduled, name = _scheduled(docs, weights, block_size, seed)
+    scheduled, name = _scheduled(docs, weights, dealing)
     return scheduled.where(F.col(name)["selected"]).orderBy(F.col(name)["slot"], "doc_id").drop(name)
 
 
-def _scheduled(docs: DataFrame, weights: Weights, block_size: int, seed: int) -> tuple[DataFrame, str]:
-    """``docs`` with one more column, a struct of the schedule's fields, and that column's name."""
-    if block_size < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("blocks need at least one document, and weights must not be negative")
-    own = spare_prefix(docs)
-    lane, rank, slots = f"{own}lane", f"{own}rank", f"{own}slots"
+def _lane(weights: Weights) -> Column:
+    """Whose weight a row comes under, as a name that is never null."""
     source = F.col("source").cast("string")
     named = source.isin([name for name in weights if name is not None])
-    laned = docs.withColumn(lane, F.when(named, F.concat(F.lit("="), source)).otherwise("*"))
-    ranked, sizes = _ranked(laned, lane, rank, seed)
+    return F.when(named, F.concat(F.lit(_lane_name("")), source)).otherwise(_lane_name(None))
+
+
+def _lane_name(source: str | None) -> str:
+    return "*" if source is None else f"={source}"
 
-    by_lane = {"*" if name is None else f"={name}": weight for name, weight in weights.items()}
+
+def _scheduled(docs: DataFrame, weights: Weights, dealing: Dealing) -> tuple[DataFrame, str]:
+    """``docs`` with one more column, a struct of the schedule's fields, and that column's name."""
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError("weights must not be negative")
+    own = spare_prefix(docs)
+    lane, rank, size, slots, epoch = (own + name for name in ("lane", "rank", "size", "slots", "epoch"))
+    ranked, sizes = _ranked(docs.withColumn(lane, _lane(weights)), lane, rank, dealing.seed)
+
+    by_lane = {_lane_name(name): weight for name, weight in weights.items()}
     whole = _whole_numbers({name: by_lane[name] for name in sorted(by_lane) if name in sizes})
-    cycle = dict(zip(whole, pfair_cycle(list(whole.values()))))
-    period = sum(whole.values())
-    first_missing = {name: divmod(-(-sizes[name] // block_size), weight) for name, weight in whole.items()}
-    horizon = min((cycles * period + cycle[name][at] for name, (cycles, at) in first_missing.items()), default=0)
-
-    columns = pa.array(list(cycle), pa.string()), pa.array(list(cycle.values()), pa.list_(pa.int64()))
-    table = docs.sparkSession.createDataFrame(pa.table(columns, [lane, slots]))
-    block, weight = f"({rank} DIV {block_size})", f"array_size({slots})"
+    cycle, period = dict(zip(whole, pfair_cycle(list(whole.values())))), sum(whole.values())
+    rows = [{lane: name, size: sizes[name], slots: own_slots} for name, own_slots in cycle.items()]
+    lanes = pa.Table.from_pylist(rows, pa.schema({lane: pa.string(), size: pa.int64(), slots: pa.list_(pa.int64())}))
+
+    block = f"(({rank} + {epoch} * {size}) DIV {dealing.block_size})"
+    weight = f"array_size({slots})"
     slot = f"{block} DIV {weight} * {period} + {slots}[int({block} % {weight})]"
     fields = F.expr(f"""struct(
         {weight} / {max(period, 1)} AS target_share,
-        if({slots} IS NOT NULL, {block}, NULL) AS block,
+        {epoch} AS epoch,
+        {block} AS block,
         {block} * {period} DIV {weight} AS release,
         (({block} + 1) * {period} + {weight} - 1) DIV {weight} AS deadline,
         {slot} AS slot,
-        coalesce({slot} < {horizon}, false) AS selected)""")
-    placed = ranked.join(F.broadcast(table), lane, "left")
-    return placed.select(*(f"`{column.replace('`', '``')}`" for column in docs.columns), fields.alias(own)), own
+        coalesce({slot} < {_first_dry_slot(cycle, sizes, dealing)}, false) AS selected)""")
+    placed = (
+        ranked.withColumn(epoch, F.explode(F.lit(list(range(dealing.epochs)))))
+        .join(F.broadcast(docs.sparkSession.createDataFrame(lanes)), lane, "left")
+        .select(*(f"`{column.replace('`', '``')}`" for column in docs.columns), fields.alias(own))
+    )
+    return placed.where(f"{own}.epoch = 0 OR {own}.selected"), own
+
+
+def _first_dry_slot(cycle: Mapping[str, list[int]], sizes: Mapping[str, int], dealing: Dealing) -> int:
+    period = sum(map(len, cycle.values()))
+
+    def after_last_block(lane: str) -> int:
+        cycles, place = divmod(-(-sizes[lane] * dealing.epochs // dealing.block_size), len(cycle[lane]))
+        return cycles * period + cycle[lane][place]
+
+    return min(map(after_last_block, cycle), default=0)
 
 
 def _whole_numbers(weights: Mapping[str, float]) -> dict[str, int]:

@@ -6,9 +6,10 @@ from fractions import Fraction
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lapwright.llm import queries
-from lapwright.llm.mixing import mix_sources, pfair_cycle, schedule_sources, tempered_weights
+from lapwright.llm.mixing import Dealing, mix_sources, pfair_cycle, schedule_sources, tempered_weights, weights_for_sizes
 from tests.builders import tuples
 from tests.llm.corpus import with_clashes
 
@@ -36,7 +37,7 @@ def test_no_source_is_ever_a_whole_block_off(weights):
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("block_size", [1, 4])
 def test_the_mixture_keeps_to_its_weights_until_a_source_runs_dry(docs, block_size):
-    rows = schedule_sources(docs, {"web": 0.5, "books": 0.3, "code": 0.2, "absent": 9}, block_size).collect()
+    rows = schedule_sources(docs, {"web": 0.5, "books": 0.3, "code": 0.2, "absent": 9}, Dealing(block_size)).collect()
     assert {(row.slot, row.block, row.selected) for row in rows if row.source is None} == {(None, None, False)}
     assert all(row.release <= row.slot < row.deadline for row in rows if row.source)
 
@@ -50,7 +51,7 @@ def test_the_mixture_keeps_to_its_weights_until_a_source_runs_dry(docs, block_si
 
 def test_the_order_follows_the_seed_and_not_the_partitioning(docs, configure):
     def order(rows, seed):
-        return [row.doc_id for row in mix_sources(rows, {"web": 2, None: 1}, seed=seed).collect()]
+        return [row.doc_id for row in mix_sources(rows, {"web": 2, None: 1}, Dealing(seed=seed)).collect()]
 
     selected = schedule_sources(docs, {"web": 2, None: 1}).where("selected")
     wanted = [doc_id for _, doc_id in tuples(selected, "slot", "doc_id")]
@@ -58,6 +59,21 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(docs, configure):
     assert order(docs.repartition(7), 0) == wanted != order(docs, 1)
 
 
+def test_more_epochs_repeat_a_small_source_evenly(docs):
+    mixed = mix_sources(docs, {"web": 2, "code": 1}, Dealing(epochs=5)).collect()
+    assert largest_deviation([row.source for row in mixed], {"web": 2, "code": 1}) < 1
+    uses = Counter((row.source, row.doc_id) for row in mixed)
+    documents_by_uses = Counter((source, count) for (source, _), count in uses.items())
+    # The 450 rows of code last for 450 cycles and the first slot of the next, which gives 901 rows of web.
+    assert documents_by_uses == {("code", 5): 90, ("web", 1): 499, ("web", 2): 201}
+
+
+def test_weights_can_aim_at_shares_of_the_total_size(docs):
+    size = F.expr("if(source = 'books', 12, 3)")
+    mixed = mix_sources(docs, weights_for_sizes(docs, {"books": 0.5, None: 0.5, "absent": 1}, size))
+    assert tuples(mixed.groupBy(size).agg(F.sum(size))) == [(3, pytest.approx(2400, abs=12)), (12, 2400)]
+
+
 def test_tempering_damps_the_large_sources_and_pools_the_unnamed(docs):
     assert tempered_weights(docs) == {"web": 418, "books": 200, "code": 90, None: 10}
     assert tempered_weights(docs, exponent=1, max_named=1) == {"web": 700, None: 300}
