@@ -5,6 +5,7 @@ however long or short the texts are. The document's probabilities are the mean o
 several languages they are the languages' shares.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.llm.byte_gru import PADDING, ByteGru, Training
-from lapwright.llm.columns import per_text, spare_prefix
+from lapwright.llm.columns import per_text, spare_prefix, with_fields
 from lapwright.llm.texts import bounds_of, flat_bytes, ranges
 
 UNDETERMINED = "und"
@@ -34,11 +35,32 @@ class LanguageModel:
         """Texts by languages: the mean probability over all bytes, or zero for an empty text."""
         windows, bounds, lengths = _windows(texts)
         sums = np.zeros((len(windows) + 1, len(self.languages)))
+        for rows, probabilities in self._read(windows):
+            sums[rows] = probabilities.sum(axis=0).T
+        totals = np.add.reduceat(sums, bounds[:-1]) * (lengths > 0)[:, None]
+        return np.minimum(totals / np.maximum(lengths, 1)[:, None], 1)
+
+    def spans(self, texts: pa.Array) -> pa.Array:
+        """For each text, the runs of characters whose first bytes have the same likeliest language."""
+        windows, window_bounds, _ = _windows(texts)
+        labels = np.full(windows.shape, len(self.languages), np.int32)
+        for rows, probabilities in self._read(windows):
+            labels[rows] = probabilities.argmax(axis=1).T
+        is_character = (windows != PADDING) & (windows >> 6 != 0b10)
+        labels = labels[is_character]
+        bounds = bounds_of(is_character.sum(axis=1))[window_bounds]
+
+        cuts = np.union1d(bounds, np.flatnonzero(np.diff(labels)) + 1)
+        runs = np.searchsorted(cuts, bounds)
+        origins = np.repeat(bounds[:-1], np.diff(runs))
+        names = pa.array([*self.languages, UNDETERMINED]).take(labels[cuts[:-1]])
+        spans = pa.record_batch({"start": cuts[:-1] - origins, "end": cuts[1:] - origins, "lang": names})
+        return pa.ListArray.from_arrays(runs.astype(np.int32), spans.to_struct_array())
+
+    def _read(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         for start in range(0, len(windows) if self.network else 0, _WINDOWS_AT_ONCE):
-            batch = np.ascontiguousarray(windows[start : start + _WINDOWS_AT_ONCE].T)
-            sums[start : start + batch.shape[1]] = self.network.probabilities(batch).sum(axis=0).T
-        per_text = np.add.reduceat(sums, bounds[:-1]) * (lengths > 0)[:, None]
-        return np.minimum(per_text / np.maximum(lengths, 1)[:, None], 1)
+            rows = slice(start, min(start + _WINDOWS_AT_ONCE, len(windows)))
+            yield rows, self.network.probabilities(np.ascontiguousarray(windows[rows].T))
 
 
 def fit_language_model(
@@ -99,6 +121,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn(name, per_text(pool, "pooled ARRAY<DOUBLE>")["pooled"]).withColumns(verdict).drop(name)
 
 
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_spans``, the labels before pooling: runs of characters from ``start`` to before ``end``.
+
+    The runs cover the whole text, so a null or empty one has none.
+    """
+    schema = "lang_spans ARRAY<STRUCT<start: LONG, end: LONG, lang: STRING>>"
+    return with_fields(docs, per_text(lambda texts: {"lang_spans": model.spans(texts)}, schema))
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

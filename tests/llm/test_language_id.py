@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapwright.llm import queries
 from lapwright.llm.byte_gru import PADDING, ByteGru, Training
-from lapwright.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from lapwright.llm.language_id import UNDETERMINED, fit_language_model, identify_languages, language_spans
 from tests.builders import tuples
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
 
@@ -57,14 +57,24 @@ def test_held_out_languages_are_predicted_and_never_learned(spark, sample_docs,
     assert found.score.between(0.25, 1).all()
 
 
-def test_the_whole_text_counts_so_a_mixed_one_gets_its_shares(model, sample_docs):
+def test_the_whole_text_counts_so_a_mixed_one_gets_its_shares_and_spans(spark, model, sample_docs):
     def text_in(lang, size):
         longest = sample_docs.where(F.col("lang") == lang).where("text NOT RLIKE '[!|#]'").orderBy(F.desc("n_chars"))
-        return " ".join(row.text for row in longest.take(5)).encode()[:size]
+        return " ".join(row.text for row in longest.take(5)).encode()[:size].decode(errors="ignore")
 
-    (shares,) = model.pooled(pa.array([text_in("de", 3000) + text_in("fr", 9000)]))
+    german, french = text_in("de", 3000), text_in("fr", 9000)
+    (shares,) = model.pooled(pa.array([german + french]))
     assert dict(zip(model.languages, shares)) == pytest.approx({"de": 0.25, "en": 0, "es": 0, "fr": 0.75}, abs=0.06)
 
+    spans = language_spans(documents(spark, [(1, german + french)]), model).first().lang_spans
+    labels = np.array([lang for start, end, lang in spans for _ in range(start, end)])
+    assert (labels == ["de"] * len(german) + ["fr"] * len(french)).mean() > 0.95
+
+
+def test_spans_cover_every_character_of_odd_texts(odd_docs, model):
+    for row in language_spans(odd_docs, model).collect():
+        assert [at for start, end, _ in row.lang_spans for at in range(start, end)] == list(range(len(row.text or "")))
+
 
 def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, [*ODD_ROWS, (20, "12 345 !?"), (21, "語")]), "score", "lang_pred")
