@@ -16,7 +16,7 @@ from lapwright.llm.pseudonyms import pseudonymised
 from lapwright.llm.quality_rules import fit_line_model, keep_good_documents
 from lapwright.llm.settings import PACKING_VOCABULARY, pseudonym_key, read_corpus_table, read_quality_labels
 from lapwright.llm.tokenizing import vocabulary_path
-from lapwright.runtime import scratch, session_builder, stage
+from lapwright.runtime import scratch, session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch(spark) as keep:
         for _, function in preparing:
             docs = keep(function(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+        # Packing stores the tokens itself, so its result outlives the stages' tables.
+        return last(spark, docs, sf_dir)
 
 
 def main() -> None:
