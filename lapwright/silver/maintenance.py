@@ -7,6 +7,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from lapwright.domain import RACE, SESSION
 from lapwright.functions.sql import named
@@ -72,8 +73,7 @@ def merge_documents(documents: DataFrame, expected_events: DataFrame, folder: st
     def merge(dataset: Dataset) -> None:
         entries = materialise(read_entries(dataset, documents, expected_events))
         rows, path = table_rows(dataset, entries), table_path(folder, dataset.table)
-        is_new = PartitionedTable(spark, path, rows.schema).read().isEmpty()
-        table = PartitionedTable(spark, path, (rows if is_new else spark.read.parquet(path, mergeSchema=True)).schema)
+        table = _stored_by_season(spark, path, rows.schema)
         table.replace_groups(rows, SESSION if "session_code" in rows.columns else RACE, rows)
         delivered = entries.selectExpr("doc_season AS season", "doc_round AS round")
         quarantine_table(dataset, entries, folder).replace_groups(quarantine_rows(entries), RACE, delivered)
@@ -81,6 +81,16 @@ def merge_documents(documents: DataFrame, expected_events: DataFrame, folder: st
     concurrently(spark, (partial(merge, dataset) for dataset in DATASETS.values()))
 
 
+def _stored_by_season(spark: SparkSession, path: str, schema_if_new: StructType) -> PartitionedTable:
+    new = PartitionedTable(spark, path, schema_if_new)
+    any_row = new.read().selectExpr("season", "input_file_name() AS file").first()
+    if any_row is None:
+        return new
+    if any_row.file.split("/")[-2] != f"season={any_row.season}":
+        raise CheckFailed(f"{path} must be stored with one folder per season before documents are merged into it")
+    return PartitionedTable(spark, path, spark.read.parquet(path, mergeSchema=True).schema)
+
+
 def store_by_season(silver: Silver, folder: str, names: Iterable[str] = LOGICAL_KEYS) -> None:
     """Write silver tables in the layout of the loads, one folder per season."""
 

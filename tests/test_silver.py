@@ -154,6 +154,22 @@ def test_a_refresh_replaces_delivered_races_whole_and_can_be_repeated(spark, tmp
         assert rows == [(1, "c", True), (2, "a", False), (2, "b", False)]
 
 
+def test_a_merge_leaves_other_seasons_alone_and_refuses_a_table_without_season_folders(spark, tmp_path):
+    stored = table(spark, "race_results", [{"season": season, "driver_id": "old"} for season in (2019, 2020)])
+    delivered = [document(1, "results", results_body("new")), document(2, "results", "{", season=2019)]
+    bronze = table(spark, "bronze_documents", delivered), table(spark, "expected_events", [])
+    stored.write.parquet(table_path(f"{tmp_path}/flat", "race_results"))
+    with pytest.raises(CheckFailed, match="one folder per season"):
+        maintenance.merge_documents(*bronze, f"{tmp_path}/flat")
+
+    maintenance.store_by_season(Silver.of(spark, {"race_results": stored}), str(tmp_path), ["race_results"])
+    untouched = set(tmp_path.glob("race_results.parquet/season=2019/*"))
+    maintenance.merge_documents(*bronze, str(tmp_path))
+    assert tuples(Silver.open(spark, str(tmp_path)).results, "season", "driver_id") == [(2019, "old"), (2020, "new")]
+    assert set(tmp_path.glob("race_results.parquet/season=2019/*")) == untouched
+    assert tuples(spark.read.parquet(table_path(f"{tmp_path}/quarantine", "race_results")), "doc_id") == [(2,)]
+
+
 def test_consolidation_refuses_repeated_stops_but_finishes_the_other_tables(spark, tiny_dir, tmp_path):
     tables = Silver.open(spark, tiny_dir).tables()
     tables["pit_stops"] = tables["pit_stops"].union(tables["pit_stops"].limit(1))
