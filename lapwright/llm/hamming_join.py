@@ -13,7 +13,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapwright.llm.minhash import scramble
 from lapwright.llm.texts import binary_array, flat_bytes

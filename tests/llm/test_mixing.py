@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapwright.llm import queries
-from lapwright.llm.mixing import Dealing, mix_sources, pfair_cycle, schedule_sources, tempered_weights, weights_for_sizes
+from lapwright.llm.mixing import (
+    Dealing,
+    mix_sources,
+    pfair_cycle,
+    schedule_sources,
+    tempered_weights,
+    weights_for_sizes,
+)
 from tests.builders import tuples
 from tests.llm.corpus import with_clashes
 

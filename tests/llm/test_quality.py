@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from lapwright.llm import queries
