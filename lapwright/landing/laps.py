@@ -33,6 +33,7 @@ def land_laps(responses: DataFrame, documents: DataFrame, bronze: BronzeFolder)
     arrived since the last run, in which case the report covers the races that have news.
     """
     points = restart_points(bronze)
+    points.publish_pending()
     downloads = _resumed(responses, points).join(landed_races(documents, "laps"), RACE, "left")
     races = materialise(_judged(paging.walked(downloads)))
 

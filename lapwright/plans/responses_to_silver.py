@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lapwright.domain import RACE
 from lapwright.functions.sql import literal, named
 from lapwright.landing.bronze import BronzeFolder
 from lapwright.landing.laps import land_laps

@@ -45,7 +45,7 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, empty any others that ``covering`` does, and leave the rest."""
-        self._publish_pending()
+        self.publish_pending()
         self._write(rows, self.folder.path, "dynamic")
         if covering is not None:
             both = rows.selectExpr(*self.layout.values(), "true AS filled")
@@ -76,6 +76,13 @@ class PartitionedTable:
 
         self._update(groups, change)
 
+    def publish_pending(self) -> None:
+        """Publish the partitions that an update has prepared. Every write begins by finishing a stopped one."""
+        if self.folder.flag(_UNPUBLISHED):
+            pending = self._load(f"{self.folder.path}/{_PENDING}", [""])
+            self._write(pending, self.folder.path, "dynamic", rebalance=False)
+            self.folder.set_flag(_UNPUBLISHED, False)
+
     def _update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the rows of ``touching`` fall in as ``change`` of their present rows.
 
@@ -83,7 +90,7 @@ class PartitionedTable:
         stay. The new partitions are therefore written in full beside the table first, and the next write finishes
         publishing them if this one is stopped. ``change`` must give the same rows when it is applied twice.
         """
-        self._publish_pending()
+        self.publish_pending()
         stored = [name for name in self._partitions_of(touching) if self.folder.has(name)]
         rows = change(self._load(self.folder.path, stored))
         if not stored:
@@ -91,7 +98,7 @@ class PartitionedTable:
             return
         self._write(rows, f"{self.folder.path}/{_PENDING}", "static")
         self.folder.set_flag(_UNPUBLISHED, True)
-        self._publish_pending()
+        self.publish_pending()
         self._empty(name for name in stored if not self.folder.has(f"{_PENDING}/{name}"))
 
     def _empty(self, partitions: Iterable[str]) -> None:
@@ -105,12 +112,6 @@ class PartitionedTable:
     def _name(self, values: Sequence[int]) -> str:
         return "/".join(f"{level}={value}" for level, value in zip(self.layout, values))
 
-    def _publish_pending(self) -> None:
-        if self.folder.flag(_UNPUBLISHED):
-            pending = self._load(f"{self.folder.path}/{_PENDING}", [""])
-            self._write(pending, self.folder.path, "dynamic", rebalance=False)
-            self.folder.set_flag(_UNPUBLISHED, False)
-
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str, rebalance: bool = True) -> None:
         """Rebalancing gives each partition files of a good size, and still spreads a large one over many tasks."""
         levels = [f"{sql} AS {level}" for level, sql in self.layout.items() if level not in self.schema.names]
