@@ -5,6 +5,7 @@ Every leaf is declared as text and typed afterwards, so a junk value costs one f
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapwright.domain import RACE
 from lapwright.functions.sql import is_in, literal
@@ -102,7 +103,7 @@ def parse_bodies(df: DataFrame, schema: str) -> DataFrame:
     null. Exploding a one-element array keeps the optimiser from copying the parse into every later filter.
     """
     is_object = r"""body RLIKE r'^\s*\{\s*["}]' AND json_array_length(concat('[', body, ']')) = 1"""
-    marked = literal(f"{schema.removesuffix('>')}, _misshapen: STRING>")
+    marked = literal(StructType.fromDDL(schema).add("_misshapen", "string").simpleString())
     parsed = f"if({is_object}, from_json(body, {marked}, map('columnNameOfCorruptRecord', '_misshapen')), NULL)"
     entry_by_entry = f"coalesce(try_variant_get(try_parse_json(body), '$', {marked}), doc)"
     checked = f"transform(array({parsed}), doc -> if(doc._misshapen IS NULL, doc, {entry_by_entry}))"
