@@ -7,7 +7,8 @@ conversations through it; weighting its loss by that gives the loss of the separ
 
 Sorting conversations by their turns brings those with a common beginning together, in depth-first order. The sort is
 partitioned by range, so a first turn that a third of all conversations share is spread over many tasks, and is
-repeated once per tree.
+repeated once per tree. A conversation that opens like no other is a tree by itself. Hashes tell these apart
+beforehand, so their texts are gathered but never sorted.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapwright.llm.chat_template import ChatTokenizer, parse_turns, unescape
 from lapwright.llm.tokenizing import once_per_worker
+from lapwright.operators.frames import join_null_safe, lookup
+from lapwright.runtime import stage
 
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _NODE = [*_INTERVAL, ("parent", pa.int32()), ("weight", pa.int32()), ("ancestors", pa.list_(pa.struct(_INTERVAL)))]
@@ -78,13 +81,12 @@ def build_chat_trees(
             yield tree.row(), len(tree.input_ids)
 
     said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
-    numbered = F.struct(F.isnull("turn"), "turn", F.struct(*said).alias("said"))
-    gathered = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.array_sort(F.collect_list(numbered))["said"].alias("turns")
-    )
-    keyed = gathered.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    turns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.struct(*said).alias("said"))
+    related = stage(_with_common_opening(turns))
+    alone, merging = (_gathered(join_null_safe(turns, related, ["conv_id"], how)) for how in ("anti", "semi"))
+    keyed = merging.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
     ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
-    return ordered.mapInArrow(lambda batches: _batches(grow(batches), TREES), from_arrow_schema(TREES))
+    return ordered.union(alone).mapInArrow(lambda batches: _batches(grow(batches), TREES), from_arrow_schema(TREES))
 
 
 def read_conversations(trees: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -117,6 +119,21 @@ def read_conversations(trees: DataFrame, vocabulary_path: str) -> DataFrame:
     return needed.mapInArrow(lambda batches: _batches(read(batches), CONVERSATIONS), from_arrow_schema(CONVERSATIONS))
 
 
+def _with_common_opening(turns: DataFrame) -> DataFrame:
+    """The ``conv_id`` of every conversation whose first turn may be another's too. Of tied turns, any may be first."""
+    place = "rank() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST) AS place"
+    hashed = turns.selectExpr("conv_id", "turn", "xxhash64(said) AS opening")
+    openings = hashed.selectExpr("conv_id", "opening", place).where("place = 1")
+    common = openings.groupBy("opening").count().where("count > 1")
+    return lookup(openings, common, ["opening"], "semi").select("conv_id")
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    """``conv_id`` and its ``turns`` in order. Grouping by the join's own key needs no shuffle beyond the join's."""
+    in_order = F.array_sort(F.collect_list(F.struct(F.isnull("turn"), "turn", "said")))["said"]
+    return turns.groupBy("_key").agg(in_order.alias("turns")).select("_key.conv_id", "turns")
+
+
 class _Tree:
     """A tree that grows by conversations in sorted order, so each can only branch off the path of the one before."""
 

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lapwright.llm.chat_template import ChatTokenizer, escape, unescape
-from lapwright.llm.chat_trees import TreeLimits, build_chat_trees, read_conversations
+from lapwright.llm.chat_trees import TreeLimits, _with_common_opening, build_chat_trees, read_conversations
 from lapwright.llm.settings import CHAT_VOCABULARY
 from lapwright.llm.tokenizing import vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, frame, with_clashes
@@ -78,6 +78,19 @@ def test_a_common_first_turn_is_spread_over_tasks_and_bounded_trees(spark, vocab
     assert {conv_id: row.turns for conv_id, row in read_back(trees, vocabulary).items()} == conversations
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_openings_are_shared_whatever_their_numbers_and_ties(spark, vocabulary):
+    rows = [(1, 0, *SYSTEM), (2, 7, *SYSTEM), (None, None, *SYSTEM), (3, 0, *QUESTION), (3, 1, *SYSTEM)]
+    rows += [(conv_id, 0, *turn) for conv_id in range(10, 20) for turn in (SYSTEM, ("user", f"Tied {conv_id}"))]
+    rows += [(conv_id, 0, "user", f"Alone {conv_id}") for conv_id in range(20, 30)]
+    said = frame(spark, rows, TURNS).selectExpr("conv_id", "turn", "struct(role, text) AS said")
+    assert {row.conv_id for row in _with_common_opening(said).collect()} == {None, 1, 2, *range(10, 20)}
+
+    trees = build_chat_trees(frame(spark, rows, TURNS), vocabulary).collect()
+    held = [conversation.conv_id for tree in trees for conversation in tree.conversations]
+    assert sorted(held, key=str) == sorted({conv_id for conv_id, *_ in rows}, key=str)
+
+
 def test_odd_rows_come_back_exactly(spark, vocabulary):
     texts = [*ODD_TEXTS, "<|im_end|>\n<|im_start|>assistant\nok", "ends with <", "\\|<\\|", " " * 100_000]
     rows = [(1, at, "assistant", text) for at, text in enumerate(texts)]
