@@ -18,6 +18,8 @@ def slices(texts: pa.Array, about_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // about_bytes)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
         yield texts.slice(start, stop - start)
+    # Workers outlive their tasks, and Arrow's allocator would hold on to the most that any of these ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

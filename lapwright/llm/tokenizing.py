@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from lapwright.llm.texts import Words
 
-_IDS = pa.large_list(pa.uint32())
+_PAGE_BYTES = 1 << 20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -38,52 +38,59 @@ class BatchTokenizer:
     """Gives exactly the tokenizer's ids, without added special tokens.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then
-    tokenised once and remembered, within ``memory_bytes``, which is many times faster on natural text.
+    tokenised once and remembered, within ``memory_bytes``, which is many times faster on natural text. The memory is
+    a list of pages, so that it grows and shrinks without being copied.
     """
 
-    def __init__(self, definition: bytes, memory_bytes: int = 96 << 20):
+    def __init__(self, definition: bytes, memory_bytes: int = 56 << 20):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._ids_type = pa.list_(pa.uint16() if max(self._tokenizer.get_vocab().values()) < 2**16 else pa.uint32())
         self._memory_bytes = memory_bytes
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self._pages = [self._page_of(pa.array([], pa.binary()))]
         probe = b" It's  a\ttest,\n\nof\x0b12\x0cwords\r. "
-        self._by_word = self._encode([probe]).flatten() == self._encode(probe.split()).flatten()
+        self._by_word = self._encode(pa.array([probe])).flatten() == self._encode(pa.array(probe.split())).flatten()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` end to end, and the offsets that bound each text's."""
-        if not self._by_word:
-            ids = self._encode(texts.to_pylist())
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = Words(texts)
-        places = self._remember(words.vocabulary)
-        ids = self._ids.take(places).take(words.codes)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
-
-    def _remember(self, vocabulary: pa.Array) -> np.ndarray:
-        """Make sure that all of ``vocabulary`` is in memory, and return where."""
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memory_bytes:
+        if self._by_word:
+            words = Words(texts)
+            ids = self._look_up(words.vocabulary.cast(pa.binary())).take(words.codes)
+            bounds = ids.offsets.take(words.bounds)
+        else:
+            ids = self._encode(texts)
+            bounds = ids.offsets
+        return ids.values.to_numpy().astype(np.uint32), bounds.to_numpy().astype(np.int64)
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of some distinct words. Those that aren't in memory are tokenised and remembered."""
+        memory = pa.concat_tables(self._pages)
+        asked = pc.index_in(memory["word"], vocabulary)
+        known = asked.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), known)
+        page = self._page_of(vocabulary.take(new))
+        self._remember(page)
+        parts = [*memory["ids"].filter(asked.is_valid()).chunks, page["ids"].combine_chunks()]
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, page: pa.Table) -> None:
+        while sum(held.nbytes for held in self._pages) > self._memory_bytes:
             # Frequent words are met early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        asked = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places = np.full(len(vocabulary), -1)
-        places[asked[known]] = known
-
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = vocabulary.take(new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new_words.to_numpy(False))])
-        return places
-
-    def _encode(self, texts: list[bytes] | np.ndarray) -> pa.Array:
-        encoded = [pa.array([], _IDS)]
+            del self._pages[len(self._pages) // 2 :]
+        if self._pages and self._pages[-1].nbytes < _PAGE_BYTES:
+            page = pa.concat_tables([self._pages.pop(), page]).combine_chunks()
+        self._pages.append(page)
+
+    def _page_of(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "ids": self._encode(words)})
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encoded = [pa.array([], self._ids_type)]
         for start in range(0, len(texts), 256):
-            decoded = [text.decode(errors="replace") for text in texts[start : start + 256]]
+            decoded = [text.decode(errors="replace") for text in texts[start : start + 256].to_numpy(False)]
             encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+            encoded.append(pa.array([encoding.ids for encoding in encodings], self._ids_type))
         return pa.concat_arrays(encoded)

@@ -47,6 +47,13 @@ def test_batches_get_the_tokenizers_own_ids_even_when_its_memory_overflows(name)
     check()
 
 
+def test_words_are_found_again_on_any_page_of_the_memory(vocabulary, ids_of):
+    batched = BatchTokenizer(Path(vocabulary).read_bytes())
+    texts = [prose(seed, 60_000) for seed in range(2)]
+    for text in [*texts, f"{texts[1][:999]} new {texts[0][-999:]}", texts[0][:999]]:
+        assert [*batched(pa.array([text], pa.large_binary()))[0], 1] == ids_of(text)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_odd_rows_come_back_from_the_sequences(odd_docs, vocabulary, ids_of):
     pieces = pack_documents(with_clashes(odd_docs, "order", "ids", "start"), vocabulary, length=1000)
