@@ -73,13 +73,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns: the smallest ``doc_id``, and of its rows the smallest text."""
+    """One row of each group, with all its columns: the smallest ``doc_id``, and of its rows the smallest text.
+
+    Rows without an id all stay. Only the rows of a repeated id are ranked; the others are merely filtered.
+    """
     with scratch(docs.sparkSession) as keep:
-        duplicates = _duplicates(docs, keep(_sketches(docs, similarity)), similarity)
-    firsts = docs.where("doc_id IS NOT NULL").join(duplicates.selectExpr("id AS doc_id"), "doc_id", "left_anti")
-    place, by_text = spare_prefix(docs), Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    once = firsts.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
-    return docs.where("doc_id IS NULL").unionByName(once)
+        sketches = keep(_sketches(docs, similarity))
+        duplicates = _duplicates(docs, sketches, similarity).select("id")
+        repeated = sketches.groupBy("id").count().where("id IS NOT NULL AND count > 1").select("id")
+        repeated = stage(repeated.join(duplicates, "id", "anti"))
+    spare, by_text = spare_prefix(docs), Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
+    same_id = F.col("doc_id") == F.col(spare)
+    single = docs.join(duplicates.union(repeated).toDF(spare), same_id, "anti")
+    ranked = docs.join(repeated.toDF(spare), same_id, "semi").withColumn(spare, F.row_number().over(by_text))
+    return single.union(ranked.where(F.col(spare) == 1).drop(spare))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
