@@ -83,13 +83,20 @@ def _link_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
 
 
 def _spanning_links(size: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Each row with the first row of its component. Rows already reached are never compared again."""
+    """Each row with the first row of its component. Rows already reached are never compared again.
+
+    Likeness is mutual, so the smaller side asks: among many copies, a few strays cost one comparison each.
+    """
     unreached = np.arange(size)
     while len(unreached) > 1:
         root, unreached = unreached[0], unreached[1:]
         frontier = [root]
         while frontier and len(unreached):
-            found = similar(frontier.pop(), unreached)
+            if len(frontier) <= len(unreached):
+                found = similar(frontier.pop(), unreached)
+            else:
+                asked, frontier = np.array(frontier), []
+                found = np.array([similar(row, asked).any() for row in unreached])
             reached, unreached = unreached[found].tolist(), unreached[~found]
             frontier += reached
             yield from ((row, root) for row in reached)

@@ -13,7 +13,7 @@ from lapwright.llm.components import connected_components
 from lapwright.llm.hamming_join import MultiIndex, hamming_links
 from lapwright.llm.minhash import sketch
 from lapwright.llm.near_duplicates import INDEXES, Similarity, drop_near_duplicates, near_duplicate_groups
-from lapwright.llm.tiles import BlockSize
+from lapwright.llm.tiles import BlockSize, _spanning_links
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, frame, prose, with_clashes, words
@@ -129,6 +129,17 @@ def test_the_join_finds_pairs_at_the_radius_with_errors_spread_as_evenly_as_poss
     assert tuples(links.distinct()) == [(100 + pair, pair) for pair in range(0, 40, 2)]
 
 
+def test_a_few_strays_among_many_copies_cost_a_few_comparisons():
+    places, askers = np.array([0] * 500 + [1, 2, 10, 11, 20]), []
+
+    def similar(row, others):
+        askers.append(row)
+        return abs(places[others] - places[row]) <= 1
+
+    assert dict(_spanning_links(len(places), similar)) == dict.fromkeys(range(1, 502), 0) | {503: 502}
+    assert len(askers) < 12
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     chance = random.Random(0)
     chain = chance.sample(range(300), 300)
