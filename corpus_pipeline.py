@@ -2,6 +2,9 @@
 
 Each stage takes what the one before kept, and is written as Parquet before the next begins, so a lost executor costs
 no more than part of one stage. Run ``python corpus_pipeline.py TABLES OUTPUT`` to write the finished sequences.
+
+Every stage makes an empty table of an empty one. All but the last pass further columns on unchanged, whatever their
+names, and read texts whole, however long.
 """
 
 import argparse
@@ -20,27 +23,44 @@ from lapwright.runtime import scratch, session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or mostly boilerplate."""
+    """Drop documents that are too short, too repetitive or mostly boilerplate.
+
+    Null and empty texts are too short. Only the text counts, so repeated rows share their fate and ids may be null.
+    """
     return keep_good_documents(docs, fit_line_model(docs, read_quality_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that similarities of 0.8 or more connect."""
+    """Keep one document of each group that similarities of 0.8 or more connect.
+
+    The smallest id stays, and of its rows the one with the smallest text. Texts without words are linked with nothing,
+    and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data. Texts keep their length, so ``n_chars`` stays true."""
+    """Replace personal data. Texts keep their length, so ``n_chars`` stays true.
+
+    Null and empty texts stay so, and repeated rows stay equal.
+    """
     return docs.withColumn("text", pseudonymised(F.col("text"), pseudonym_key(spark))["text"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources with the large ones damped, and drop what these have in excess."""
+    """Interleave the sources with the large ones damped, and drop what these have in excess.
+
+    Rows without a source count as one source. Every row is a document, be it repeated or without an id or a text.
+    Of equal deadlines, the source that sorts first is served first.
+    """
     return mix_sources(docs, tempered_weights(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents, in the order in which the mixture was stored, into the pieces of sequences."""
+    """Cut the documents, in the order in which the mixture was stored, into the pieces of sequences.
+
+    Every row is packed, even if its id is null or repeated. A null or empty text is the end token alone.
+    """
     pieces = pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), order=stored_order())
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
