@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lapwright.llm.texts import Words
+from lapwright.llm.texts import Words, bounds_of
 
 _PAGE_BYTES = 1 << 20
+_WORD_MARK = b" ~ "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -50,6 +52,7 @@ class BatchTokenizer:
         self._tokenizer.no_padding()
         self._ids_type = pa.list_(pa.uint16() if max(self._tokenizer.get_vocab().values()) < 2**16 else pa.uint32())
         self._memory_bytes = memory_bytes
+        self._mark_ids = self._encode(pa.array([_WORD_MARK])).values.to_numpy()
         self._pages = [self._page_of(pa.array([], pa.binary()))]
         probe = b" It's  a\ttest,\n\nof\x0b12\x0cwords\r. "
         self._by_word = self._encode(pa.array([probe])).flatten() == self._encode(pa.array(probe.split())).flatten()
@@ -85,7 +88,21 @@ class BatchTokenizer:
         self._pages.append(page)
 
     def _page_of(self, words: pa.Array) -> pa.Table:
-        return pa.table({"word": words, "ids": self._encode(words)})
+        parts = [self._encode_together(words[start : start + 1024]) for start in range(0, len(words), 1024)]
+        return pa.table({"word": words, "ids": pa.chunked_array(parts, self._ids_type).combine_chunks()})
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """The tokenizer spends as much on starting a text as on a word, so it gets runs of words, each with a mark.
+
+        If the marks don't come back one for one, as when a word holds one itself, the words go singly.
+        """
+        runs = [_WORD_MARK.join(run) + _WORD_MARK for run in batched(words.to_numpy(False), 64)]
+        ids = self._encode(pa.array(runs)).values.to_numpy()
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(marks) != len(words):
+            return self._encode(words)
+        bounds = bounds_of(np.diff(marks, prepend=-1) - 1).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, marks))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         encoded = [pa.array([], self._ids_type)]

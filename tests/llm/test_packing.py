@@ -18,7 +18,7 @@ from lapwright.llm.tokenizing import BatchTokenizer, vocabulary_path
 from tests.builders import tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 
-FRAGMENTS = st.sampled_from([" ", "\n", " ", "́", "'s", "Σ", "<|endoftext|>", "word"]) | st.text(max_size=4)
+FRAGMENTS = st.sampled_from([" ", "\n", " ", "́", "'s", "Σ", "<|endoftext|>", "word", "~"]) | st.text(max_size=4)
 
 
 @pytest.fixture(scope="module")
