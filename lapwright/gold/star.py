@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from lapwright.gold.baselines import lap_baselines, oversized
 from lapwright.gold.stints import race_stints
 from lapwright.operators.frames import lookup
 from lapwright.operators.numbering import number_rows
+from lapwright.operators.salting import MAX_KEY_ROWS, HotKeys
 from lapwright.runtime import concurrently, materialise, shared_property, stage
 from lapwright.silver import crosswalk as crosswalks
 from lapwright.sources.tables import Silver
@@ -109,6 +111,7 @@ class Star:
 
     Details are worked out under the natural keys, on which the silver tables join without any lookup, and get their
     surrogate keys last. ``keep(name, rows)`` decides where a finished fact is held: by default in the shared folder.
+    Drivers and teams with more than ``max_key_rows`` results get their keys in several tasks.
     """
 
     def __init__(
@@ -116,12 +119,14 @@ class Star:
         silver: Silver,
         crosswalk: DataFrame | None = None,
         keep: Callable[[str, DataFrame], DataFrame] = _in_shared_folder,
+        max_key_rows: int = MAX_KEY_ROWS,
     ):
         self.silver = silver
         self._crosswalk = crosswalk
         self._keep = keep
+        self._max_key_rows = max_key_rows
 
-    def build(self, *names: str) -> dict[str, DataFrame]:
+    def build(self, *names: str) -> dict[str, Any]:
         """Several of the properties by name, built side by side."""
         return dict(zip(names, concurrently(self.silver.spark, (partial(getattr, self, name) for name in names))))
 
@@ -175,13 +180,21 @@ class Star:
             results.selectExpr(*ENTRY, "constructor_id", *measures.RESULT_COLUMNS), ENTRY, "driver_race_key"
         )
 
+    @shared_property
+    def hot_drivers(self) -> HotKeys:
+        return HotKeys.of(self.silver.results, "driver_id", self._max_key_rows)
+
+    @shared_property
+    def hot_teams(self) -> HotKeys:
+        return HotKeys.of(self.silver.results, "constructor_id", self._max_key_rows)
+
     @shared_property
     def keyed_entries(self) -> DataFrame:
-        entries, races, drivers, teams = self.build("entries", *DIMENSIONS).values()
+        entries, races, drivers, teams, *_ = self.build("entries", *DIMENSIONS, "hot_drivers", "hot_teams").values()
         return (
             entries.join(races.select(*RACE, "race_key", "race_name"), RACE, "left")
-            .join(drivers.select("driver_id", "driver_key", "full_name"), "driver_id", "left")
-            .join(teams.select("constructor_id", "team_key", "constructor_name"), "constructor_id", "left")
+            .transform(self.hot_drivers.join, drivers.select("driver_id", "driver_key", "full_name"), RACE)
+            .transform(self.hot_teams.join, teams.select("constructor_id", "team_key", "constructor_name"), ENTRY)
         )
 
     @shared_property
@@ -216,9 +229,9 @@ class Star:
 
     def _keyed(self, source: str) -> DataFrame:
         """Rows of races or drivers that the dimensions lack are left out."""
-        rows, races, drivers = self.build(source, "dim_race", "dim_driver").values()
+        rows, races, drivers, hot_drivers = self.build(source, "dim_race", "dim_driver", "hot_drivers").values()
         with_race = rows.join(races.select(*RACE, "race_key"), RACE)
-        return with_race.join(drivers.select("driver_id", "driver_key"), "driver_id")
+        return hot_drivers.join(with_race, drivers.select("driver_id", "driver_key"), RACE, "inner")
 
     def _fact(self, name: str, rows: DataFrame) -> DataFrame:
         return self._keep(name, rows.selectExpr(*FACT_COLUMNS[name]))

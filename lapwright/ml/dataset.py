@@ -14,6 +14,7 @@ from lapwright.gold.stints import stint_features
 from lapwright.ml.features import BASE_COLUMNS, DATASET_COLUMNS, LEAKING, MODEL_SEASONS, ROW_KEY, TARGET, TEST_SEASONS
 from lapwright.operators.checks import Check, CheckFailed, never, require, require_columns, unique
 from lapwright.operators.frames import lookup
+from lapwright.operators.salting import HotKeys
 from lapwright.runtime import concurrently, materialise
 from lapwright.sources.files import write_table
 from lapwright.sources.tables import Silver, table_path
@@ -30,14 +31,15 @@ def from_gold(
     races = gold["dim_race"].where(is_in("season", seasons))
     if circuit_id is not None:
         races = races.where(is_in("circuit_id", [circuit_id]))
+    hot_drivers, hot_teams = (HotKeys.of(gold["fact_driver_race"], key) for key in ("driver_key", "team_key"))
     return (
         gold["fact_driver_race"]
         .selectExpr("*", _WON)
         .join(stint_features(gold["fact_stints"], ENTRY_KEYS).drop("stint_count", "compound_count"), ENTRY_KEYS, "left")
         .join(races.select("race_key", *RACE, "race_name"), "race_key")
         .transform(lookup, climate_features(gold["fact_weather"], ["race_key"]), ["race_key"])
-        .join(gold["dim_driver"].select("driver_key", "full_name"), "driver_key", "left")
-        .join(gold["dim_team"].select("team_key", "constructor_name"), "team_key", "left")
+        .transform(hot_drivers.join, gold["dim_driver"].select("driver_key", "full_name"), ENTRY_KEYS)
+        .transform(hot_teams.join, gold["dim_team"].select("team_key", "constructor_name"), ENTRY_KEYS)
         .selectExpr(*DATASET_COLUMNS)
     )
 

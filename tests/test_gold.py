@@ -61,6 +61,14 @@ def test_laps_get_the_same_keys_in_an_oversized_field(sample):
     assert_same_rows(with_entry_keys(laps, entries, sizes[-1] - 1).toArrow(), with_entry_keys(laps, entries).toArrow())
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_facts_are_the_same_when_busy_drivers_and_teams_are_split(sample, expected):
+    star = Star(sample, max_key_rows=5)
+    assert star.hot_drivers.parts and star.hot_teams.parts
+    for name, rows in star.build("fact_driver_race", "fact_laps", "fact_pit_stops", "fact_stints").items():
+        assert_same_rows(rows.toArrow(), expected[f"gold_{name}"])
+
+
 def test_pit_laps_and_stoppages_are_left_out_of_the_comparison(spark):
     times = {1: (90.0, 100.0, 130.0), 2: (90.0, 90.0, None), 3: (400.0, 400.0, 400.0), 4: (None, None, None)}
     laps = [
