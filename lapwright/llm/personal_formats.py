@@ -11,6 +11,17 @@ from lapwright.llm.feistel import Feistel
 
 # Dates are permuted among the days of 1900 to 2099, of which there are 17 * 4297.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = "1900-01-01", "2099-12-31", (17, 4297)
+# Three days in five lie after a 12th, so this many steps fail to reach one with a chance below 1e-25.
+_MAX_WALK = 64
+
+# The countries whose IBANs end on a full group of four, by the number of groups after the check digits (ISO 13616).
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -63,10 +74,10 @@ def _with_luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, feistel: Feistel) -> Column:
-    """Valid by its Luhn digit. The first digit, which names the industry, stays."""
+    """Valid by its Luhn digit. The first two digits, which name the network, stay."""
 
     def rewrite(digits: Column) -> Column:
-        first, body = digits.substr(1, 1), digits.substr(F.lit(2), F.length(digits) - 2)
+        first, body = digits.substr(1, 2), digits.substr(F.lit(3), F.length(digits) - 3)
         valid = _with_luhn_digit(F.concat(first, body)) == digits
         return F.when(valid, let(F.concat(first, feistel.characters(body)), _with_luhn_digit))
 
@@ -124,23 +135,50 @@ def _ip_address(value: Column, feistel: Feistel) -> Column:
     return F.when(F.forall(octets, lambda octet: octet.cast("int") <= 255), pseudonym)
 
 
-def date_format(layout: str) -> Format:
-    """Real days of 1900 to 2099, written with ``yyyy``, ``MM``, ``dd`` and separators as in ``layout``."""
+def _permuted_day(day: Column, feistel: Feistel) -> Column:
+    first, low_radix = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
+    number = F.datediff(day, first)
+    digits = feistel.digits(F.array(F.floor(number / low_radix), number % low_radix), F.lit(list(_DAY_RADICES)))
+    return let(digits, lambda new: F.date_add(first, (new[0] * low_radix + new[1]).cast("int")))
+
+
+def date_format(layout: str, from_day: int = 1) -> Format:
+    """Real days of 1900 to 2099, written with ``yyyy``, ``MM``, ``dd`` and separators as in ``layout``.
+
+    The days of a month before ``from_day`` are neither matched nor produced: the permutation is applied again until it
+    gives a later one, which is known as cycle walking.
+    """
 
     def pseudonym(value: Column, feistel: Feistel) -> Column:
         fields = (value.substr(layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-        day, first = F.concat_ws("-", *fields).try_cast("date"), F.lit(_FIRST_DAY).cast("date")
-        number, low_radix = F.datediff(day, first), _DAY_RADICES[1]
-        digits = feistel.digits(F.array(F.floor(number / low_radix), number % low_radix), F.lit(list(_DAY_RADICES)))
-        new_day = let(digits, lambda new: F.date_add(first, (new[0] * low_radix + new[1]).cast("int")))
+        day = F.concat_ws("-", *fields).try_cast("date")
+
+        def walk(reached: Column, step: Column) -> Column:
+            arrived = (step > 1) & (F.dayofmonth(reached) >= from_day)
+            return F.when(arrived, reached).otherwise(_permuted_day(reached, feistel))
+
+        new_day = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_WALK if from_day > 1 else 1)), day, walk)
         written = F.date_format(new_day.cast("timestamp_ntz"), layout)
-        return F.when(day.between(first, F.lit(_LAST_DAY).cast("date")), written)
+        return F.when(day.between(F.lit(_FIRST_DAY).cast("date"), F.lit(_LAST_DAY).cast("date")), written)
 
-    return Format("date", "".join(r"\d" if each in "yMd" else f"[{each}]" for each in layout), pseudonym)
+    days = "|".join(f"{day:02}" for day in range(from_day, 32))
+    around = ("".join(r"\d" if each in "yM" else f"[{each}]" for each in part) for part in layout.split("dd"))
+    return Format("date", rf"(?=\d)(?:{days})".join(around), pseudonym)
 
 
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
-_INTERNATIONAL_PHONE = r"\+[2-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
+# A phone number has no fixed length, so it has to stop short of a card, social security number or date that follows.
+_NEXT_VALUE = (
+    r" (?:\d{4}(?:(?: \d{4}){3}(?! \d{4})|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    r"|\d{3}-\d\d-\d{4}"
+    r"|\d{4}[-/]\d\d[-/]\d\d|\d\d[-/]\d\d[-/]\d{4})(?!\d)"
+)
+_INTERNATIONAL_PHONE = r"\+[2-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6}" + rf"(?:(?!{_NEXT_VALUE})[ .-]?\d){{0,6}}"
+# A year that stands before four groups of digits isn't the first group of a card.
+_GROUPED_CARD = r"(?!20\d\d(?: \d{4}){4})[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+# Where no short last group shows the end of an IBAN, its country does; else a following "BIC" would be taken for one.
+_FULL_IBAN = "|".join(rf"(?:{codes})\d\d(?: [A-Z\d]{{4}}){{{groups}}}" for groups, codes in _FULL_IBAN_GROUPS.items())
+_ANY_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 _CREDENTIAL_LABEL = r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?"""
 
 # Where several patterns match at one place, the earlier one counts.
@@ -151,14 +189,19 @@ FORMATS = (
         _middle(r"()(.*)(\.[^.]*)"),
         cue="@",
     ),
-    Format("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
+    Format("card", rf"[2-6]\d{{12,18}}|{_GROUPED_CARD}", _card),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_FULL_IBAN}|{_ANY_IBAN})", _iban),
     Format("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("phone", f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", _phone),
     Format("ip_address", r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}", _ip_address),
     date_format("yyyy-MM-dd"),
+    date_format("yyyy/MM/dd"),
     date_format("dd.MM.yyyy"),
+    # These are read month first wherever that is possible, so a date read day first has to stay after a 12th.
+    date_format("dd/MM/yyyy", from_day=13),
     date_format("MM/dd/yyyy"),
+    date_format("dd-MM-yyyy", from_day=13),
+    date_format("MM-dd-yyyy"),
     Format(
         "credential",
         rf"{_CREDENTIAL_LABEL}[A-Fa-f\d]{{16,256}}(?![\w-])",
