@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from lapwright.llm.texts import Words, bounds_of, distinct, row_codes
+from lapwright.llm.texts import Words, bounds_of, distinct, ranges, row_codes
 
 
 class Sketches(NamedTuple):
@@ -50,17 +50,40 @@ def compare_sets(texts: list[bytes], width: int, percent: int) -> Callable[[int,
     rows, bounds = words.shingles(words.codes + 1, width)
     sets = _sets(row_codes(rows), bounds)
     sizes = np.array([len(shingles) for shingles in sets])
-    shingles, starts = np.concatenate(sets), bounds_of(sizes)[:-1]
+    overlaps = _overlaps(np.concatenate(sets), sizes)
 
     def similar(row: int, others: np.ndarray) -> np.ndarray:
-        in_row = np.zeros(len(shingles), bool)
-        in_row[sets[row]] = True
-        shared = np.add.reduceat(in_row.take(shingles), starts, dtype=np.int64)[others]
+        shared = overlaps(row, others)
         return 100 * shared >= percent * (sizes[row] + sizes[others] - shared)
 
     return similar
 
 
+def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """For sets of small numbers, given end to end, a function that counts what some of them share with one.
+
+    Shingles that one set in 64 has, such as a template's, are bits in a row per set. The rarer ones are found through
+    lists of their owners. Neither takes more room than the sets, and a query never has to read all of these.
+    """
+    owners, frequency = np.repeat(np.arange(len(sizes)), sizes), np.bincount(shingles)
+    is_common = frequency * 64 >= len(sizes)
+    common = is_common[shingles]
+    places = (np.cumsum(is_common, dtype=np.uint64) - is_common)[shingles[common]]
+    bits = np.zeros((len(sizes), np.count_nonzero(is_common) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (owners[common], places // 64), 1 << places % 64)
+
+    rare_owners = owners[~common][np.argsort(shingles[~common])]
+    n_owners = frequency * ~is_common
+    list_starts, bounds = bounds_of(n_owners), bounds_of(sizes)
+
+    def overlaps(row: int, others: np.ndarray) -> np.ndarray:
+        own = shingles[bounds[row] : bounds[row + 1]]
+        rare = np.bincount(rare_owners[ranges(list_starts[own], n_owners[own])], minlength=len(sizes))
+        return rare[others] + np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
+
+    return overlaps
+
+
 def _lowered_words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts.view(pa.large_string())))
 

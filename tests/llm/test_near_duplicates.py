@@ -11,7 +11,7 @@ import pytest
 from lapwright.llm import queries
 from lapwright.llm.components import connected_components
 from lapwright.llm.hamming_join import MultiIndex, hamming_links
-from lapwright.llm.minhash import sketch
+from lapwright.llm.minhash import compare_sets, sketch
 from lapwright.llm.near_duplicates import INDEXES, Similarity, drop_near_duplicates, near_duplicate_groups
 from lapwright.llm.tiles import BlockSize, _spanning_links
 from tests.builders import tuples
@@ -65,6 +65,19 @@ def test_groups_of_any_shape_match_brute_force_when_cut_into_small_blocks(spark,
     assert tuples(found) == sorted((node, len(sets[node]), first, node == first) for node, first in wanted.items())
 
 
+@pytest.mark.parametrize("percent", [1, 50, 80, 100])
+def test_overlaps_are_exact_for_a_template_rare_passages_and_both(percent):
+    template = words(0, 150)
+    texts = [edited(template, seed, seed % 4)[: 50 * (seed % 7)] + words(1 + seed // 3, 40) for seed in range(400)]
+    texts = [" ".join(text) for text in [*texts, texts[5], ["alone"]]]
+    sets, rows = list(map(shingle_set, texts)), np.arange(len(texts))
+    similar = compare_sets([text.encode() for text in texts], 5, percent)
+    for row, own in enumerate(sets):
+        shared = np.array([len(own & other) for other in sets])
+        united = len(own) + np.array(list(map(len, sets))) - shared
+        assert np.array_equal(similar(row, rows), 100 * shared >= percent * united)
+
+
 def test_odd_rows(odd_docs):
     assert tuples(near_duplicate_groups(with_clashes(odd_docs, "kept", "signature"))) == [
         (None, 0, None, True),
