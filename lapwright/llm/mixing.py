@@ -5,30 +5,35 @@ released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``.
 with the earliest deadline. After any number of slots ``t``, every source is then less than one block away from
 ``w * t``.
 
-With whole-number weights the schedule repeats after their sum. Only one such cycle is worked out in sequence, and
-every block finds its slot from it by arithmetic, so the documents are never put in one line.
+With whole-number weights the schedule repeats after their sum. Only one such cycle is worked out, in ranges side by
+side, and every block finds its slot from it by arithmetic, so the documents are never put in one line.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from heapq import heappop, heappush
-from math import gcd
+from math import gcd, lcm
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwright.llm.columns import spare_prefix
+from lapwright.llm.deadlines import END_OF_TIME, assign_slots
 from lapwright.runtime import shuffle_partitions, stage
 
-# Weights are resolved to one part in this many. It bounds the cycle, which is all that is broadcast.
-MAX_PERIOD = 100_000
-
 # Weights by source. The key None stands for all sources that aren't named, and for rows without one, together.
 type Weights = Mapping[str | None, float]
 
 _SCHEDULE = "target_share", "epoch", "block", "release", "deadline", "slot", "selected"
 
+# A block's number times the period outgrows 64 bits long before a slot does.
+_WHOLE = "DECIMAL(38, 0)"
+
+# A source's blocks are listed in runs of this many, so that a hot source is spread over all tasks.
+_RUN = 4096
+
 
 @dataclass(frozen=True)
 class Dealing:
@@ -71,8 +76,7 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_named: int = 10
         sizes[None] = total - sum(sizes.values())
     mean = total / max(len(sizes), 1)
     wanted = {source: min(size, mean * (size / mean) ** exponent) for source, size in sizes.items()}
-    scale = min(1, MAX_PERIOD / max(sum(wanted.values()), 1))
-    return {source: int(size * scale) for source, size in wanted.items()}
+    return {source: int(size) for source, size in wanted.items()}
 
 
 def weights_for_sizes(docs: DataFrame, shares: Weights, size: Column) -> dict[str | None, float]:
@@ -118,55 +122,90 @@ def _scheduled(docs: DataFrame, weights: Weights, dealing: Dealing) -> tuple[Dat
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
     own = spare_prefix(docs)
-    lane, rank, size, slots, epoch = (own + name for name in ("lane", "rank", "size", "slots", "epoch"))
+    lane, rank, size, weight, epoch, place, in_cycle = (
+        own + name for name in ("lane", "rank", "size", "weight", "epoch", "place", "slot")
+    )
     ranked, sizes = _ranked(docs.withColumn(lane, _lane(weights)), lane, rank, dealing.seed)
 
-    by_lane = {_lane_name(name): weight for name, weight in weights.items()}
-    whole = _whole_numbers({name: by_lane[name] for name in sorted(by_lane) if name in sizes})
-    cycle, period = dict(zip(whole, pfair_cycle(list(whole.values())))), sum(whole.values())
-    rows = [{lane: name, size: sizes[name], slots: own_slots} for name, own_slots in cycle.items()]
-    lanes = pa.Table.from_pylist(rows, pa.schema({lane: pa.string(), size: pa.int64(), slots: pa.list_(pa.int64())}))
+    blocks = f"(size * {dealing.epochs} + {dealing.block_size - 1}) DIV {dealing.block_size} AS blocks"
+    lanes = stage(sizes.join(_lane_weights(weights, sizes), "lane").selectExpr("lane", "size", "weight", blocks))
+    cycle, period = _cycle(lanes)
 
     block = f"(({rank} + {epoch} * {size}) DIV {dealing.block_size})"
-    weight = f"array_size({slots})"
-    slot = f"{block} DIV {weight} * {period} + {slots}[int({block} % {weight})]"
+    slot = _slot(block, weight, period, in_cycle)
     fields = F.expr(f"""struct(
-        {weight} / {max(period, 1)} AS target_share,
+        double({weight}) / {period} AS target_share,
         {epoch} AS epoch,
         {block} AS block,
-        {block} * {period} DIV {weight} AS release,
-        (({block} + 1) * {period} + {weight} - 1) DIV {weight} AS deadline,
+        {", ".join(_window(block, weight, period))},
         {slot} AS slot,
-        coalesce({slot} < {_first_dry_slot(cycle, sizes, dealing)}, false) AS selected)""")
+        coalesce({slot} < {_first_dry_slot(lanes, cycle, period)}, false) AS selected)""")
     placed = (
         ranked.withColumn(epoch, F.explode(F.lit(list(range(dealing.epochs)))))
-        .join(F.broadcast(docs.sparkSession.createDataFrame(lanes)), lane, "left")
+        .join(lanes.drop("blocks").toDF(lane, size, weight), lane, "left")
+        .withColumn(place, F.expr(f"bigint({block} % {weight})"))
+        .join(cycle.toDF(lane, place, in_cycle), [lane, place], "left")
         .select(*(f"`{column.replace('`', '``')}`" for column in docs.columns), fields.alias(own))
     )
     return placed.where(f"{own}.epoch = 0 OR {own}.selected"), own
 
 
-def _first_dry_slot(cycle: Mapping[str, list[int]], sizes: Mapping[str, int], dealing: Dealing) -> int:
-    period = sum(map(len, cycle.values()))
+def _window(block: str, weight: str, period: int) -> tuple[str, str]:
+    """SQL for a block's release and deadline."""
+    whole = f"CAST({period} AS {_WHOLE})"
+    return (
+        f"{block} * {whole} DIV {weight} AS release",
+        f"(({block} + 1) * {whole} + {weight} - 1) DIV {weight} AS deadline",
+    )
+
+
+def _slot(block: str, weight: str, period: int, in_cycle: str) -> str:
+    return f"bigint({block} DIV {weight} * {period} + {in_cycle})"
 
-    def after_last_block(lane: str) -> int:
-        cycles, place = divmod(-(-sizes[lane] * dealing.epochs // dealing.block_size), len(cycle[lane]))
-        return cycles * period + cycle[lane][place]
 
-    return min(map(after_last_block, cycle), default=0)
+def _cycle(lanes: DataFrame) -> tuple[DataFrame, int]:
+    """The ``slot`` of each ``lane`` and ``place`` in one cycle, and the cycle's length.
+
+    A lane that runs dry within the cycle takes part up to its first missing block, which marks the mixture's end. The
+    work therefore follows the number of blocks, however large the weights are.
+    """
+    lanes = lanes.withColumn("places", F.expr("bigint(least(weight, blocks + 1))"))
+    totals = lanes.selectExpr("sum(weight)", "sum(places)", "max(blocks + 2)", "max((blocks + 1) / double(weight))")
+    period, places, most_blocks, most_cycles = (total or 1 for total in totals.first())
+    period = int(period)
+    if most_blocks * period >= 10**38 or most_cycles * period >= END_OF_TIME:
+        raise ValueError("the weights are too far apart for their slots to be numbered")
+
+    parts = min(shuffle_partitions(lanes.sparkSession), -(-places // _RUN))
+    runs = lanes.selectExpr("*", f"explode(sequence(0L, places - 1, {_RUN}L)) AS run").repartition(parts, "lane", "run")
+    listed = runs.selectExpr("lane", "weight", f"explode(sequence(run, least(run + {_RUN}, places) - 1)) AS place")
+    return stage(assign_slots(listed.selectExpr("lane", "place", *_window("place", "weight", period)), parts)), period
+
+
+def _first_dry_slot(lanes: DataFrame, cycle: DataFrame, period: int) -> int:
+    missing = lanes.withColumn("place", F.expr("bigint(blocks % weight)")).join(cycle, ["lane", "place"])
+    return missing.selectExpr(f"min({_slot('blocks', 'weight', period, 'slot')})").first()[0] or 0
+
+
+def _lane_weights(weights: Weights, sizes: DataFrame) -> DataFrame:
+    """The positive whole ``weight`` of each ``lane`` that has one."""
+    present = {row.lane for row in sizes.collect()}
+    by_lane = {_lane_name(name): weight for name, weight in weights.items()}
+    whole = _whole_numbers({name: weight for name, weight in by_lane.items() if name in present})
+    columns = {"lane": pa.array(list(whole), pa.string()), "weight": pa.array(list(whole.values()), pa.decimal128(38))}
+    return sizes.sparkSession.createDataFrame(pa.table(columns))
 
 
 def _whole_numbers(weights: Mapping[str, float]) -> dict[str, int]:
-    """The smallest positive whole numbers in the same proportions, as far as ``MAX_PERIOD`` resolves them."""
-    total = sum(weights.values())
-    if total > MAX_PERIOD or any(weight != int(weight) for weight in weights.values()):
-        weights = {name: round(MAX_PERIOD * weight / total) for name, weight in weights.items()}
-    common = gcd(*map(int, weights.values()))
-    return {name: int(weight) // common for name, weight in weights.items() if weight}
+    """The smallest positive whole numbers in the same proportions. A fraction counts with the 15 digits of a float."""
+    exact = {name: Fraction(int(w) if w == int(w) else f"{w:.15g}") for name, w in weights.items() if w}
+    numerators, denominators = [w.numerator for w in exact.values()], [w.denominator for w in exact.values()]
+    unit = Fraction(gcd(*numerators), lcm(*denominators))
+    return {name: weight // unit for name, weight in exact.items()}
 
 
-def _ranked(docs: DataFrame, lane: str, rank: str, seed: int) -> tuple[DataFrame, dict[str, int]]:
-    """``docs`` numbered from 0 within each lane in the order of a hash, and the size of each lane.
+def _ranked(docs: DataFrame, lane: str, rank: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` numbered from 0 within each lane in the order of a hash, and the ``size`` of each ``lane``.
 
     The hash's leading bits cut a lane into buckets that are numbered side by side, so a hot source is spread over
     all tasks. Counting the buckets reads texts only for rows without an id.
@@ -183,4 +222,4 @@ def _ranked(docs: DataFrame, lane: str, rank: str, seed: int) -> tuple[DataFrame
     in_bucket = F.row_number().over(Window.partitionBy(lane, bucket).orderBy(draw, "doc_id", F.xxhash64("text")))
     ranked = drawn.join(counts.select(lane, bucket, running.alias(before)), [lane, bucket])
     ranked = ranked.withColumn(rank, F.col(before) + in_bucket - 1).drop(draw, bucket, before)
-    return ranked, dict(counts.groupBy(lane).sum("count").collect())
+    return ranked, counts.groupBy(lane).sum("count").toDF("lane", "size")

@@ -86,6 +86,28 @@ def test_tempering_damps_the_large_sources_and_pools_the_unnamed(docs):
     assert tempered_weights(docs, exponent=1, max_named=1) == {"web": 700, None: 300}
 
 
+def test_tiny_sources_are_kept_whole_in_a_large_mixture(spark):
+    source = "CASE WHEN id < 2 THEN 'tiny' WHEN id < 7 THEN 'small' ELSE concat('large', id % 2) END AS source"
+    docs = spark.range(300_007).selectExpr("id AS doc_id", "'' AS text", source)
+    weights = tempered_weights(docs)
+    order = mix_sources(docs, weights).select("source").toArrow()["source"].to_pylist()
+    assert (order.count("tiny"), order.count("small")) == (2, 5)
+    assert weights == {"large0": 106_067, "large1": 106_067, "small": 5, "tiny": 2}
+
+    names = sorted(weights)
+    cycle = {slot: name for name, slots in zip(names, pfair_cycle([weights[name] for name in names])) for slot in slots}
+    assert order == [cycle[slot % len(cycle)] for slot in range(len(order))]
+
+
+@pytest.mark.parametrize("weights", [{"web": 10**12, "code": 1}, {"web": 0.7, "code": 1e-7 / 3}])
+def test_a_very_small_weight_still_gets_its_slots(docs, weights):
+    rows = schedule_sources(docs, weights).where("slot IS NOT NULL").collect()
+    assert len({row.slot for row in rows}) == 790
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    shares = {name: weight / sum(weights.values()) for name, weight in weights.items()}
+    assert {row.source: row.target_share for row in rows} == pytest.approx(shares, rel=1e-12, abs=0)
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     docs = with_clashes(odd_docs, "slot")
     natural = tempered_weights(docs, exponent=1)
