@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwright.llm.mixing import mix_sources, tempered_weights
+from lapwright.llm.mixing import mix_sources, tempered_weight_table
 from lapwright.llm.near_duplicates import drop_near_duplicates
 from lapwright.llm.packing import assemble_sequences, pack_documents, stored_order
 from lapwright.llm.pseudonyms import pseudonymised
@@ -53,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows without a source count as one source. Every row is a document, be it repeated or without an id or a text.
     Of equal deadlines, the source that sorts first is served first.
     """
-    return mix_sources(docs, tempered_weights(docs))
+    return mix_sources(docs, tempered_weight_table(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def _earliest_first(rows: Iterable[tuple], slot: int) -> Iterator[tuple]:
 
 
 def _settle(tried: Iterator[tuple], ends: list[int], free: list[int]) -> Iterator[tuple]:
-    """The blocks in doubt, each moved to the range that serves it. They come by range and by the slot of their trial."""
+    """The blocks in doubt, each moved to the range that serves it. They come by range and by trial slot."""
     waiting: list[tuple] = []
     row = next(tried, None)
     for part, (end, room) in enumerate(zip(ends, free)):

@@ -63,20 +63,30 @@ def pfair_cycle(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_named: int = 1000) -> dict[str | None, int]:
-    """Weights that damp large sources, and ask no source for more documents than it has.
+def tempered_weight_table(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """A ``weight`` for every ``source`` that damps the large ones, and asks none for more documents than it has.
 
     A source ``r`` times as large as the mean one, with ``r`` above 1, is weighted as if it were ``r ** exponent``
-    times as large. The ``max_named`` largest sources have weights of their own, and the others share that of None.
+    times as large. Rows without a source count as one source. Nothing is collected, however many sources there are.
     """
     counts = stage(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    sizes = dict(counts.where("source IS NOT NULL").orderBy(F.desc("count"), "source").take(max_named))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    if total > sum(sizes.values()):
-        sizes[None] = total - sum(sizes.values())
-    mean = total / max(len(sizes), 1)
-    wanted = {source: min(size, mean * (size / mean) ** exponent) for source, size in sizes.items()}
-    return {source: int(size) for source, size in wanted.items()}
+    size, mean = F.col("count"), F.col("mean")
+    # Rounding keeps a whole number that comes out a hair too small from losing a document.
+    damped = F.floor(F.round(F.least(size, mean * (size / mean) ** exponent), 6))
+    with_mean = counts.crossJoin(counts.agg(F.avg(size).alias("mean")))
+    return with_mean.select("source", F.when(size > mean, damped).otherwise(size).alias("weight"))
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_named: int | None = None) -> dict[str | None, int]:
+    """``tempered_weight_table`` as a dictionary, for weights that are to be read or adjusted by hand.
+
+    With ``max_named``, only so many of the heaviest sources are named, and None has the sum of the other weights.
+    """
+    table = tempered_weight_table(docs, exponent)
+    named = table.where("source IS NOT NULL").orderBy(F.desc("weight"), "source")
+    weights = dict(named.collect() if max_named is None else named.take(max_named))
+    rest = (table.agg(F.sum("weight")).first()[0] or 0) - sum(weights.values())
+    return weights | {None: rest} if rest else weights
 
 
 def weights_for_sizes(docs: DataFrame, shares: Weights, size: Column) -> dict[str | None, float]:
@@ -85,7 +95,7 @@ def weights_for_sizes(docs: DataFrame, shares: Weights, size: Column) -> dict[st
     return {name: share / means[_lane_name(name)] for name, share in shares.items() if means.get(_lane_name(name))}
 
 
-def schedule_sources(docs: DataFrame, weights: Weights, dealing: Dealing = Dealing()) -> DataFrame:
+def schedule_sources(docs: DataFrame, weights: Weights | DataFrame, dealing: Dealing = Dealing()) -> DataFrame:
     """``docs`` with their place in the mixture.
 
     The columns ``target_share``, ``epoch``, ``block``, ``release``, ``deadline``, ``slot`` and ``selected`` replace any
@@ -93,6 +103,9 @@ def schedule_sources(docs: DataFrame, weights: Weights, dealing: Dealing = Deali
     that keeps to the weights. Every document has a row for epoch 0, and one for each later epoch that selects it. A
     source's last block may be short.
 
+    ``weights`` may be a table of ``source`` and a whole ``weight``, which suits any number of sources. Its null source
+    stands for the rows without one alone, and several rows of one source add up.
+
     Weights of sources without documents are ignored. Documents without a positive weight get nulls and aren't
     selected. Texts and ids may be null, and each of several equal rows counts as a document.
     """
@@ -100,16 +113,19 @@ def schedule_sources(docs: DataFrame, weights: Weights, dealing: Dealing = Deali
     return scheduled.withColumns({field: F.col(name)[field] for field in _SCHEDULE}).drop(name)
 
 
-def mix_sources(docs: DataFrame, weights: Weights, dealing: Dealing = Dealing()) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights | DataFrame, dealing: Dealing = Dealing()) -> DataFrame:
     """The rows that ``schedule_sources`` selects, unchanged and in the order of their slots."""
     scheduled, name = _scheduled(docs, weights, dealing)
     return scheduled.where(F.col(name)["selected"]).orderBy(F.col(name)["slot"], "doc_id").drop(name)
 
 
-def _lane(weights: Weights) -> Column:
+def _lane(weights: Weights | DataFrame) -> Column:
     """Whose weight a row comes under, as a name that is never null."""
     source = F.col("source").cast("string")
-    named = source.isin([name for name in weights if name is not None])
+    if isinstance(weights, DataFrame):
+        named = source.isNotNull()
+    else:
+        named = source.isin([name for name in weights if name is not None])
     return F.when(named, F.concat(F.lit(_lane_name("")), source)).otherwise(_lane_name(None))
 
 
@@ -117,15 +133,19 @@ def _lane_name(source: str | None) -> str:
     return "*" if source is None else f"={source}"
 
 
-def _scheduled(docs: DataFrame, weights: Weights, dealing: Dealing) -> tuple[DataFrame, str]:
+def _scheduled(docs: DataFrame, weights: Weights | DataFrame, dealing: Dealing) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of the schedule's fields, and that column's name."""
-    if any(weight < 0 for weight in weights.values()):
+    if isinstance(weights, DataFrame):
+        if not weights.where("weight < 0 OR weight % 1 != 0").isEmpty():
+            raise ValueError("weights in a table must be whole and not negative")
+    elif any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
     own = spare_prefix(docs)
-    lane, rank, size, weight, epoch, place, in_cycle = (
-        own + name for name in ("lane", "rank", "size", "weight", "epoch", "place", "slot")
+    lane, draw, rank, size, weight, epoch, place, in_cycle = (
+        own + name for name in ("lane", "draw", "rank", "size", "weight", "epoch", "place", "slot")
     )
-    ranked, sizes = _ranked(docs.withColumn(lane, _lane(weights)), lane, rank, dealing.seed)
+    drawn = _drawn(docs.withColumn(lane, _lane(weights)), draw, dealing.seed)
+    ranked, sizes = _ranked(drawn.select(lane, draw), lane, draw, rank)
 
     blocks = f"(size * {dealing.epochs} + {dealing.block_size - 1}) DIV {dealing.block_size} AS blocks"
     lanes = stage(sizes.join(_lane_weights(weights, sizes), "lane").selectExpr("lane", "size", "weight", blocks))
@@ -140,16 +160,32 @@ def _scheduled(docs: DataFrame, weights: Weights, dealing: Dealing) -> tuple[Dat
         {", ".join(_window(block, weight, period))},
         {slot} AS slot,
         coalesce({slot} < {_first_dry_slot(lanes, cycle, period)}, false) AS selected)""")
-    placed = (
-        ranked.withColumn(epoch, F.explode(F.lit(list(range(dealing.epochs)))))
+    epochs = F.explode(F.lit(list(range(dealing.epochs))))
+    schedule = (
+        ranked.withColumn(epoch, epochs)
         .join(lanes.drop("blocks").toDF(lane, size, weight), lane, "left")
         .withColumn(place, F.expr(f"bigint({block} % {weight})"))
         .join(cycle.toDF(lane, place, in_cycle), [lane, place], "left")
-        .select(*(f"`{column.replace('`', '``')}`" for column in docs.columns), fields.alias(own))
+        .select(lane, draw, epoch, fields.alias(own))
     )
+    placed = _paired(drawn.withColumn(epoch, epochs), schedule, [lane, draw, epoch], own)
     return placed.where(f"{own}.epoch = 0 OR {own}.selected"), own
 
 
+def _paired(docs: DataFrame, schedule: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``docs`` with the column ``name`` of one row of ``schedule`` each, in place of the ``keys`` that they share.
+
+    Rows with equal keys are numbered on both sides and paired within one shuffle; a join would move the texts again.
+    """
+    is_doc, digest, copy = f"{name}is_doc", f"{name}digest", f"{name}copy"
+    marked = docs.withColumns({is_doc: F.lit(True), digest: F.xxhash64("text")})
+    both = marked.unionByName(schedule, allowMissingColumns=True).repartition(*keys)
+    on_its_side = Window.partitionBy(*keys, is_doc).orderBy("doc_id", digest, F.col(name)["block"])
+    numbered = both.withColumn(copy, F.row_number().over(on_its_side))
+    paired = numbered.withColumn(name, F.lag(name).over(Window.partitionBy(*keys).orderBy(copy, is_doc)))
+    return paired.where(is_doc).drop(*keys, is_doc, digest, copy)
+
+
 def _window(block: str, weight: str, period: int) -> tuple[str, str]:
     """SQL for a block's release and deadline."""
     whole = f"CAST({period} AS {_WHOLE})"
@@ -187,8 +223,11 @@ def _first_dry_slot(lanes: DataFrame, cycle: DataFrame, period: int) -> int:
     return missing.selectExpr(f"min({_slot('blocks', 'weight', period, 'slot')})").first()[0] or 0
 
 
-def _lane_weights(weights: Weights, sizes: DataFrame) -> DataFrame:
+def _lane_weights(weights: Weights | DataFrame, sizes: DataFrame) -> DataFrame:
     """The positive whole ``weight`` of each ``lane`` that has one."""
+    if isinstance(weights, DataFrame):
+        positive = weights.where("weight > 0").groupBy(_lane(weights).alias("lane"))
+        return positive.agg(F.sum(F.col("weight").cast(_WHOLE)).alias("weight"))
     present = {row.lane for row in sizes.collect()}
     by_lane = {_lane_name(name): weight for name, weight in weights.items()}
     whole = _whole_numbers({name: weight for name, weight in by_lane.items() if name in present})
@@ -204,22 +243,26 @@ def _whole_numbers(weights: Mapping[str, float]) -> dict[str, int]:
     return {name: weight // unit for name, weight in exact.items()}
 
 
-def _ranked(docs: DataFrame, lane: str, rank: str, seed: int) -> tuple[DataFrame, DataFrame]:
-    """``docs`` numbered from 0 within each lane in the order of a hash, and the ``size`` of each ``lane``.
+def _drawn(docs: DataFrame, draw: str, seed: int) -> DataFrame:
+    """``docs`` with the hash that shuffles them. It reads texts only for rows without an id."""
+    with_id = docs.where("doc_id IS NOT NULL").withColumn(draw, F.xxhash64(F.lit(seed), "doc_id"))
+    return with_id.union(docs.where("doc_id IS NULL").withColumn(draw, F.xxhash64(F.lit(seed), "text")))
+
+
+def _ranked(draws: DataFrame, lane: str, draw: str, rank: str) -> tuple[DataFrame, DataFrame]:
+    """``draws`` numbered from 0 within each lane in the order of their hash, and the ``size`` of each ``lane``.
 
     The hash's leading bits cut a lane into buckets that are numbered side by side, so a hot source is spread over
-    all tasks. Counting the buckets reads texts only for rows without an id.
+    all tasks.
     """
-    own = spare_prefix(docs)
-    draw, bucket, before = f"{own}draw", f"{own}bucket", f"{own}before"
-    with_id = docs.where("doc_id IS NOT NULL").withColumn(draw, F.xxhash64(F.lit(seed), "doc_id"))
-    without_id = docs.where("doc_id IS NULL").withColumn(draw, F.xxhash64(F.lit(seed), "text"))
-    bits = (8 * shuffle_partitions(docs.sparkSession)).bit_length()
-    drawn = with_id.union(without_id).withColumn(bucket, F.shiftright(draw, 64 - bits))
+    own = spare_prefix(draws)
+    bucket, before = f"{own}bucket", f"{own}before"
+    bits = (8 * shuffle_partitions(draws.sparkSession)).bit_length()
+    drawn = draws.withColumn(bucket, F.shiftright(draw, 64 - bits))
 
     counts = stage(drawn.groupBy(lane, bucket).count())
     running = F.sum("count").over(Window.partitionBy(lane).orderBy(bucket)) - F.col("count")
-    in_bucket = F.row_number().over(Window.partitionBy(lane, bucket).orderBy(draw, "doc_id", F.xxhash64("text")))
+    in_bucket = F.row_number().over(Window.partitionBy(lane, bucket).orderBy(draw))
     ranked = drawn.join(counts.select(lane, bucket, running.alias(before)), [lane, bucket])
-    ranked = ranked.withColumn(rank, F.col(before) + in_bucket - 1).drop(draw, bucket, before)
+    ranked = ranked.withColumn(rank, F.col(before) + in_bucket - 1).drop(bucket, before)
     return ranked, counts.groupBy(lane).sum("count").toDF("lane", "size")

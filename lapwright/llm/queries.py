@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapwright.llm.language_id import fit_language_model, identify_languages
 from lapwright.llm.licenses import scan_licenses
-from lapwright.llm.mixing import schedule_sources, tempered_weights
+from lapwright.llm.mixing import schedule_sources, tempered_weight_table
 from lapwright.llm.near_duplicates import Similarity, near_duplicate_groups
 from lapwright.llm.packing import pack_documents, stored_order
 from lapwright.llm.pseudonyms import pseudonymise_documents
@@ -34,7 +34,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's slot in a mixture that damps large sources, and whether the mixture lasts until then."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return schedule_sources(docs, tempered_weights(docs)).drop("text")
+    return schedule_sources(docs, tempered_weight_table(docs)).drop("text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lapwright.llm import queries
 from lapwright.llm.mixing import (
     Dealing,
     mix_sources,
     pfair_cycle,
     schedule_sources,
+    tempered_weight_table,
     tempered_weights,
     weights_for_sizes,
 )
@@ -108,6 +110,34 @@ def test_a_very_small_weight_still_gets_its_slots(docs, weights):
     assert {row.source: row.target_share for row in rows} == pytest.approx(shares, rel=1e-12, abs=0)
 
 
+def test_each_of_thousands_of_sources_has_a_weight_of_its_own(spark, tmp_path):
+    source = "if(id < 50000, concat('large', id % 1000), concat('small', id % 5000)) AS source"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "'' AS text", source)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    selected = queries.source_schedule(spark, str(tmp_path)).where("selected")
+    for mixed in selected, corpus_pipeline.mix(spark, docs, str(tmp_path)):
+        kept = Counter(tuples(mixed.groupBy("source").count(), "left(source, 5)", "count"))
+        # A large source has the weight 28, and one slot of the next cycle before the first small one is missed.
+        assert kept == {("large", 29): 1000, ("small", 10): 5000}
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_table_of_weights_gives_the_schedule_of_a_dictionary(docs, no_docs):
+    docs = with_clashes(docs, "weight", "lane", "place")
+    table = tempered_weight_table(docs)
+    assert tuples(schedule_sources(docs, table)) == tuples(schedule_sources(docs, tempered_weights(docs)))
+    assert mix_sources(no_docs, tempered_weight_table(no_docs)).collect() == []
+    with pytest.raises(ValueError, match="whole"):
+        mix_sources(docs, table.withColumn("weight", F.lit(0.5)))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_texts_are_shuffled_only_twice_even_without_broadcasts(sample_docs, capsys):
+    mix_sources(sample_docs, tempered_weight_table(sample_docs)).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in node and "text#" in node for node in nodes) == 2
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     docs = with_clashes(odd_docs, "slot")
     natural = tempered_weights(docs, exponent=1)
