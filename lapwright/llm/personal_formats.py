@@ -43,12 +43,13 @@ def _rewritten(value: Column, rewrite: Callable[[Column], Column]) -> Column:
     A value therefore has the same pseudonym however it is spelled.
     """
 
-    def pour(new: Column, old: Column) -> Column:
-        def character(at: Column) -> Column:
-            replacement = new.substr(at + 1, F.lit(1))
-            return F.when(old.substr(at + 1, F.lit(1)).between("A", "Z"), F.upper(replacement)).otherwise(replacement)
+    def in_case_of(new: Column, old: Column) -> Column:
+        return F.when(old.between("A", "Z"), F.upper(new)).otherwise(new)
 
-        filled = F.transform(F.split(value, "[0-9A-Za-z]"), lambda gap, at: F.concat(gap, character(at)))
+    def pour(new: Column, old: Column) -> Column:
+        # Arrays keep this linear in the value's length; a substring is sought from the start each time.
+        characters = F.zip_with(F.split(new, ""), F.split(old, ""), in_case_of)
+        filled = F.zip_with(F.split(value, "[0-9A-Za-z]"), characters, lambda gap, each: F.concat_ws("", gap, each))
         return F.when(new.isNotNull(), F.array_join(filled, ""))
 
     bare = F.regexp_replace(value, "[^0-9A-Za-z]", "")
@@ -204,13 +205,13 @@ FORMATS = (
     date_format("MM-dd-yyyy"),
     Format(
         "credential",
-        rf"{_CREDENTIAL_LABEL}[A-Fa-f\d]{{16,256}}(?![\w-])",
+        rf"{_CREDENTIAL_LABEL}[A-Fa-f\d]{{16,}}(?![\w-])",
         _middle(rf"({_CREDENTIAL_LABEL})(.*)()", letters=6),
         cue="=:",
     ),
     Format(
         "credential",
-        rf"AKIA[A-Z\d]{{16}}|{_CREDENTIAL_LABEL}[A-Za-z\d][\w-]{{15,255}}",
+        rf"AKIA[A-Z\d]{{16}}|{_CREDENTIAL_LABEL}[A-Za-z\d][\w-]{{15,}}",
         _middle(rf"(AKIA|{_CREDENTIAL_LABEL})(.*)()"),
         cue="K=:",
     ),
