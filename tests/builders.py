@@ -23,6 +23,17 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def many_laps(spark: SparkSession) -> DataFrame:
+    """20,000 laps with different times: 20 races in two seasons, of 20 drivers and 50 laps."""
+    return spark.range(20_000, numPartitions=2).selectExpr(
+        "int(2020 + id div 1000 % 2) AS season",
+        "id div 1000 AS round",
+        "string(id % 20) AS driver_id",
+        "int(id div 20 % 50) AS lap",
+        "90 + sin(id) AS lap_time_seconds",
+    )
+
+
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, df.selectExpr(*(columns or "*")).collect())
