@@ -13,6 +13,7 @@ from lapwright.domain import RACE, SESSION
 from lapwright.functions.sql import named
 from lapwright.operators.checks import CheckFailed
 from lapwright.operators.frames import literal_rows
+from lapwright.operators.keys import repeated_keys
 from lapwright.runtime import concurrently, materialise
 from lapwright.silver.datasets import DATASETS, LAPS, Dataset
 from lapwright.silver.loading import quarantine_rows, quarantine_table, read_entries, table_rows
@@ -142,7 +143,6 @@ def _consolidate_table(spark: SparkSession, name: str, source: str, target: str)
 
 
 def _census(table: DataFrame, key: list[str]) -> Row:
-    totals = named(
-        seasons="size(collect_set(season))", row_count="coalesce(sum(count), 0)", duplicate_groups="count_if(count > 1)"
-    )
-    return table.groupBy(*key).count().agg(*totals).first()
+    totals = named(seasons="count(season)", row_count="coalesce(sum(count), 0)")
+    sizes = table.groupBy("season").count().agg(*totals).first()
+    return Row(**sizes.asDict(), duplicate_groups=repeated_keys(table, key).count())

@@ -4,8 +4,11 @@ import pytest
 
 from lapwright.domain import RACE
 from lapwright.operators.frames import literal_rows
+from lapwright.silver import maintenance
 from lapwright.sources.partitioned import PartitionedTable
-from tests.builders import tuples
+from lapwright.sources.tables import Silver
+from tests.builders import many_laps, tuples
+from tests.effort import shuffled_rows
 
 SCHEMA = "season INT, round BIGINT, note STRING"
 STORED = [(2019, 1, "old"), (2020, 1, "old"), (2020, 1, "older"), (2020, 2, "old")]
@@ -54,3 +57,14 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, tmp_path, mo
     restarted = PartitionedTable(spark, f"{tmp_path}/notes", SCHEMA)
     restarted.replace_groups(fresh, RACE)
     assert tuples(restarted.read()) == [(2019, 1, "old"), (2020, 1, "new"), (2020, 2, "old")]
+
+
+def test_laps_are_stored_by_season_and_consolidated_without_being_shuffled(spark, tmp_path):
+    def consolidate():
+        maintenance.store_by_season(Silver.of(spark, {"lap_times": many_laps(spark)}), f"{tmp_path}/in", ["lap_times"])
+        report = maintenance.consolidate(spark, f"{tmp_path}/in", f"{tmp_path}/out", "lap_times")
+        assert tuples(report) == [("lap_times", 2, 20_000, 20_000, 0, 0)]
+
+    settings = spark.conf.getAll
+    assert shuffled_rows(spark, consolidate) < 2000
+    assert spark.conf.getAll == settings
