@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lapwright.domain import ENTRY, IN_RACE_SESSION, RACE
 from lapwright.functions.numeric import band
 from lapwright.functions.sql import find, is_in, literal, named, over
-from lapwright.gold.baselines import MAX_GROUP_ROWS, oversized
+from lapwright.gold.baselines import MAX_GROUP_ROWS, by_race, oversized
 from lapwright.operators.frames import literal_rows, union_all, with_total
 from lapwright.operators.quantiles import describe
 from lapwright.runtime import materialise
@@ -46,7 +46,7 @@ def tyre_laps_with_pace(
     paced = context.where("comparable").selectExpr(*ENTRY, "lap AS lap_number", f"{delta} AS delta")
     races = oversized(tyres.select(*RACE).union(silver.laps.select(*RACE)), RACE, max_group_rows)
     if races is None:
-        return _race_by_race(tyres, crosswalk, paced)
+        return _race_by_race(by_race(tyres, silver.laps), crosswalk, paced)
     usual, large = ([rows.join(races, RACE, how) for rows in (tyres, crosswalk, paced)] for how in ("anti", "semi"))
     return _race_by_race(*usual).union(_lap_by_lap(*large))
 

@@ -68,3 +68,12 @@ def test_laps_are_stored_by_season_and_consolidated_without_being_shuffled(spark
     settings = spark.conf.getAll
     assert shuffled_rows(spark, consolidate) < 2000
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_replacing_a_race_does_not_shuffle_its_season(spark, tmp_path):
+    laps = many_laps(spark)
+    table = PartitionedTable(spark, f"{tmp_path}/laps", laps.schema)
+    table.replace_partitions(laps)
+    assert shuffled_rows(spark, lambda: table.replace_groups(laps.where("round = 3 AND lap < 10"), RACE)) < 100
+    assert tuples(table.read()) == tuples(laps.where("round != 3 OR lap < 10"))

@@ -14,6 +14,7 @@ from lapwright.runtime import materialise
 from lapwright.silver.datasets import LAPS
 from lapwright.silver.loading import read_entries, table_rows
 from lapwright.sources.tables import read_table
+from tests.builders import many_laps, table
 
 
 @pytest.fixture
@@ -50,6 +51,16 @@ def test_laps_get_their_keys_where_they_are(sample, plan_of):
     assert shuffle_keys(plan_of(keyed)) == ["season, round"] * 2
 
 
+def test_the_laps_of_a_star_schema_are_not_shuffled_again_for_their_pace(sample, plan_of):
+    star = Star(sample)
+    assert "Exchange" not in plan_of(star.entry_pace) + plan_of(star.fact_laps)
+
+
+def test_many_laps_get_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr("lapwright.gold.baselines.LAPS_PER_TASK", 1000)
+    assert lap_baselines(many_laps(spark), table(spark, "pit_stops", [])).rdd.getNumPartitions() == 20
+
+
 def test_oversized_races_are_taken_out_before_races_are_gathered(sample, plan_of):
     plan = plan_of(lap_baselines(sample.laps, sample.pit_stops, max_group_rows=1000))
     by_race = re.search(r"Exchange hashpartitioning\(season#\d+, round#\d+L, \d", plan).start()
