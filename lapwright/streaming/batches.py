@@ -62,6 +62,6 @@ def log_and_recall(rows: DataFrame, path: str, batch_id: int, key: list[str]) ->
     and no other block is read. Rows carry their batch, so a replay replaces them.
     """
     numbered = rows.selectExpr("*", f"bigint({batch_id}) AS batch")
-    log = RaceBlockTable(rows.sparkSession, path, numbered.schema)
+    log = RaceBlockTable(rows.sparkSession, path, numbered.schema, delivery=rows)
     log.replace_groups(numbered, ["batch"], numbered)
     return log.read_groups(rows, key).drop("batch")

@@ -35,7 +35,7 @@ def apply_batch(laps: DataFrame, batch_id: int, pit_stops: DataFrame, folder: st
     """One late lap can move the medians of its whole race, so every race that the batch touches is recomputed."""
     history = batches.log_and_recall(laps, table_path(folder, "lap_log"), batch_id, RACE)
     pace = driver_pace(lap_pace(lap_baselines(history, stops_of(laps, pit_stops))))
-    _table(laps.sparkSession, folder).replace_groups(pace, RACE, laps)
+    _table(laps.sparkSession, folder, laps).replace_groups(pace, RACE, laps)
 
 
 def stops_of(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
@@ -45,5 +45,5 @@ def stops_of(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     return lookup(pit_stops.where(nearby or "false"), laps.select(*RACE).distinct(), RACE, "left_semi")
 
 
-def _table(spark: SparkSession, folder: str) -> RaceBlockTable:
-    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA)
+def _table(spark: SparkSession, folder: str, delivery: DataFrame | None = None) -> RaceBlockTable:
+    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA, delivery=delivery)

@@ -54,7 +54,7 @@ def apply_batch(pages: DataFrame, batch_id: int, folder: str) -> None:
         def upserted(stored: DataFrame) -> DataFrame:
             return first_per_key(union_all([stored, timings]), [*RACE_LAP, "driver_id"], _PREFERENCE)
 
-        table = _table(pages.sparkSession, folder)
+        table = _table(pages.sparkSession, folder, pages)
         concurrently(
             pages.sparkSession,
             [
@@ -64,5 +64,5 @@ def apply_batch(pages: DataFrame, batch_id: int, folder: str) -> None:
         )
 
 
-def _table(spark: SparkSession, folder: str) -> RaceBlockTable:
-    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA)
+def _table(spark: SparkSession, folder: str, delivery: DataFrame | None = None) -> RaceBlockTable:
+    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA, delivery=delivery)

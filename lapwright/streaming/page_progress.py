@@ -35,7 +35,7 @@ def apply_batch(responses: DataFrame, batch_id: int, folder: str) -> None:
     """Log a few numbers per response, and recompute the downloads that the batch touches from their whole log."""
     with cached(summarise_responses(responses)) as summaries:
         history = batches.log_and_recall(summaries, table_path(folder, "response_log"), batch_id, DOWNLOAD)
-        _table(responses.sparkSession, folder).replace_groups(progress(history), DOWNLOAD, summaries)
+        _table(responses.sparkSession, folder, summaries).replace_groups(progress(history), DOWNLOAD, summaries)
 
 
 def summarise_responses(responses: DataFrame) -> DataFrame:
@@ -70,5 +70,5 @@ def progress(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, folder: str) -> RaceBlockTable:
-    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA)
+def _table(spark: SparkSession, folder: str, delivery: DataFrame | None = None) -> RaceBlockTable:
+    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA, delivery=delivery)

@@ -39,7 +39,7 @@ def apply_batch(documents: DataFrame, batch_id: int, folder: str) -> None:
 
     One entry without a driver is stored too: if a document has no others, that row still holds its version.
     """
-    table = _table(documents.sparkSession, folder)
+    table = _table(documents.sparkSession, folder, documents)
     with cached(typed_entries(RESULTS, parse_bodies(documents, BODIES["results"]))) as entries:
         delivered = entries.where("reason IS NULL").selectExpr(*table.schema.names)
 
@@ -56,5 +56,5 @@ def apply_batch(documents: DataFrame, batch_id: int, folder: str) -> None:
         )
 
 
-def _table(spark: SparkSession, folder: str) -> RaceBlockTable:
-    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA)
+def _table(spark: SparkSession, folder: str, delivery: DataFrame | None = None) -> RaceBlockTable:
+    return RaceBlockTable(spark, table_path(folder, NAME), _SCHEMA, delivery=delivery)

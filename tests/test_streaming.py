@@ -66,6 +66,15 @@ def test_a_batch_of_one_race_rewrites_one_block_of_each_table(spark, configure,
     assert laps_per_race == dict.fromkeys(range(50), 1) | {12: 3}
 
 
+def test_a_first_batch_of_many_races_gets_larger_blocks_which_later_batches_keep(spark, tmp_path):
+    for batch_id, races in enumerate([range(0, 2048, 16), [32]]):
+        laps = [{"round": race, "lap": batch_id, "driver_id": "a", "lap_time_seconds": 90.0} for race in races]
+        driver_pace.apply_batch(table(spark, "lap_times", laps), batch_id, table(spark, "pit_stops", []), str(tmp_path))
+        assert len(list(tmp_path.glob("*.parquet/season=*/block=*"))) == 2 * 64
+    laps_per_race = dict(tuples(driver_pace.read(spark, str(tmp_path)), "round", "available_laps"))
+    assert laps_per_race == dict.fromkeys(range(0, 2048, 16), 1) | {32: 2}
+
+
 def test_a_batch_reads_only_the_stops_near_its_races(spark, sample, capsys):
     laps = table(spark, "lap_times", [{"round": 3}, {"round": 5}])
     driver_pace.stops_of(laps, sample.pit_stops).explain("formatted")
