@@ -205,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--test-seasons", nargs="+", type=int, default=TEST_SEASONS)
     train.add_argument("--search", action="store_true", help="choose the settings by grid search")
     train.add_argument("--circuit", **circuit)
-    train.add_argument("--partitions", type=int, default=Setup.partitions, help="tasks per fit; part of the seed")
+    train.add_argument("--partitions", type=int, default=Setup.partitions, help="least tasks per fit; part of the seed")
     train.add_argument("--max-deep-rows", type=int, default=Setup.max_deep_rows, help="rows for fully grown trees")
     predict = command("predict", _predict, "model", "gold", "output")
     predict.add_argument("--seasons", nargs="+", type=int, required=True)
