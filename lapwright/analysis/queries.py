@@ -20,7 +20,7 @@ from lapwright.domain import ENTRY, ENTRY_KEYS
 from lapwright.gold.star import Star, measured_results
 from lapwright.ml import dataset
 from lapwright.quality.profiles import column_fill
-from lapwright.runtime import materialise, workspace
+from lapwright.runtime import materialise, stage, workspace
 from lapwright.sources.files import write_report
 from lapwright.sources.tables import Silver
 
@@ -87,7 +87,8 @@ def representative_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_comparability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap times and deltas by flag and by season."""
-    return pace.comparability_summary(_study(spark, data_dir).lap_context)
+    columns = "season", "pit_stop", "collective_event", "comparable", "lap_time_seconds", "lap_delta_pct"
+    return pace.comparability_summary(stage(_study(spark, data_dir).lap_context.select(*columns)))
 
 
 def pace_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,8 @@ def pace_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_trimmed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap times, deltas and stop durations per season, trimmed at their overall percentiles."""
     study = _study(spark, data_dir)
-    return pace.trimmed_summary(study.silver.laps, study.silver.pit_stops, study.lap_context)
+    deltas = stage(study.lap_context.select("season", "pace_delta_pct"))
+    return pace.trimmed_summary(study.silver.laps, study.silver.pit_stops, deltas)
 
 
 def extreme_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
