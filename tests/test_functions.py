@@ -37,6 +37,19 @@ def test_parsing(spark, parse, cases):
     assert dict(zip(cases, evaluate(spark, parse, cases))) == cases
 
 
+def test_spans_and_whole_numbers_at_the_ends_of_their_range(spark):
+    spans = {"0.001": 1, "999999999.999": 999_999_999_999, "090:09.5": 5_409_500, "1:60.0": None, ":01.0": None}
+    spans["999999999:59:59.999"] = 3_599_999_999_999_999
+    numbers = {"2147483647.0": 2**31 - 1, "2147483648": None, "-0.0": 0, "-0.5": None, "1.0E999": None}
+    assert evaluate(spark, parsing.span_millis, spans) == list(spans.values())
+    assert evaluate(spark, parsing.whole_number, numbers) == list(numbers.values())
+
+
+def test_a_whole_number_is_parsed_once(spark, capsys):
+    spark.range(1).selectExpr(parsing.whole_number("string(id)")).explain("codegen")
+    assert capsys.readouterr().out.count("Double.valueOf(") == 1
+
+
 def test_normalised_names_agree_with_unicode_decomposition(spark):
     alphabets = ["".join(map(chr, range(start, start + 256))) for start in (0xA0, 0x1E00, 0x2100, 0xFB00, 0x1D400)]
     names = ["São  Paulo ", "São\tPAULO", "ﬁnal Ｌap", "Łódź ß", "東京", "", *alphabets]

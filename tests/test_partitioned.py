@@ -77,3 +77,12 @@ def test_replacing_a_race_does_not_shuffle_its_season(spark, tmp_path):
     table.replace_partitions(laps)
     assert shuffled_rows(spark, lambda: table.replace_groups(laps.where("round = 3 AND lap < 10"), RACE)) < 100
     assert tuples(table.read()) == tuples(laps.where("round != 3 OR lap < 10"))
+
+
+def test_a_new_table_is_not_searched_for_seasons_to_empty(spark, tmp_path):
+    covering = spark.range(6).selectExpr("int(2020 + id % 3) AS season", "id AS round")
+    seasons = PartitionedTable(spark, f"{tmp_path}/table", covering.schema)
+    assert shuffled_rows(spark, lambda: seasons.replace_partitions(covering.where("round < 2"), covering)) == 0
+    assert tuples(seasons.read()) == [(2020, 0), (2021, 1)]
+    seasons.replace_partitions(covering.where("round = 3"), covering)
+    assert tuples(seasons.read()) == [(2020, 3)]
