@@ -2,6 +2,7 @@
 
 import unicodedata
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -45,6 +46,14 @@ def test_spans_and_whole_numbers_at_the_ends_of_their_range(spark):
     assert evaluate(spark, parsing.whole_number, numbers) == list(numbers.values())
 
 
+def test_lap_times_are_the_same_with_and_without_outer_spaces(spark):
+    parts = product((0, 1, 61, 999_999_999), (0, 8, 59), (0, 9, 290, 999))
+    spans = {f"{m}:{s:02d}.{millis:03d}": (m * 60 + s) * 1000 + millis for m, s, millis in parts}
+    spans |= dict.fromkeys(["1:60.000", "1:5.000", "-1:05.000", "1:05.0000", "1234567890:05.000"])
+    spans |= {f" {span} ": millis for span, millis in spans.items()}
+    assert evaluate(spark, parsing.span_millis, spans) == list(spans.values())
+
+
 def test_a_whole_number_is_parsed_once(spark, capsys):
     spark.range(1).selectExpr(parsing.whole_number("string(id)")).explain("codegen")
     assert capsys.readouterr().out.count("Double.valueOf(") == 1

@@ -1,6 +1,8 @@
 """The model queries as a user calls them: their columns, and what must hold whatever the models learn."""
 
 import math
+import threading
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -125,3 +127,22 @@ def test_scoring_new_races_with_the_saved_model(run, tiny_dir):
     assert (len(found), found.won.sum()) == (len(new_rows), new_rows.won.sum())
     assert sorted(found.missing_features) == sorted(new_rows.loc[:, "grid":"rained"].isna().sum(axis=1))
     assert_ranked_within_races(found, ["season", "round"])
+
+
+def test_the_new_races_get_their_features_while_the_model_is_trained(spark, tiny_dir, monkeypatch):
+    together = threading.Barrier(2, timeout=20)
+
+    def entries_to_score(_):
+        together.wait()
+        return spark.range(3)
+
+    model = Mock(save=lambda *_: together.wait())
+    stand_ins = {
+        "dataset": Mock(development_rows=lambda _: spark.range(1)),
+        "WinModel": Mock(train=lambda *_: model),
+        "bronze_to_gold": Mock(),
+        "win_model": Mock(entries_to_score=entries_to_score, score=lambda entries, *_: entries),
+    }
+    for name, stand_in in stand_ins.items():
+        monkeypatch.setattr(f"lapwright.plans.queries.{name}", stand_in)
+    assert QUERIES["saved_model_scoring"](spark, tiny_dir).count() == 3

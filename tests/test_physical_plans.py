@@ -33,6 +33,10 @@ def test_pace_takes_one_shuffle_and_no_join(sample, plan_of):
     assert "race_name" not in plan
 
 
+def test_laps_are_made_into_records_before_they_are_gathered(sample, plan_of):
+    assert "partial_collect_list(timing#" in plan_of(lap_baselines(sample.laps, sample.pit_stops))
+
+
 def shuffle_keys(plan):
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
     return [re.sub(r"#\d+L?", "", key) for key in keys]
