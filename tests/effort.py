@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """The rows that the jobs of ``work`` write into shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def bytes_read_per_task(spark: SparkSession, work: Callable[[], object]) -> float:
+    """What an average task reads from files, caches and shuffles, in the stage of ``work`` where that is most."""
+    return max((stage.inputBytes() + stage.shuffleReadBytes()) / stage.numTasks() for stage in _stages(spark, work))
+
+
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -20,4 +29,4 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
     known = [stage for stage in stages if context.statusTracker().getStageInfo(stage)]
     assert known
-    return sum(status.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return [status.statusStore().lastStageAttempt(stage) for stage in known]
